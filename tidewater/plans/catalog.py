@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.plans import panel
+from tidewater.plans import housing, panel
 
 JOBS = {
     "country_panel_rows": panel.country_panel_rows,
@@ -24,3 +24,20 @@ JOBS = {
     "panel_repeated_keys": panel.panel_repeated_keys,
     "malformed_count_audit": panel.malformed_count_audit,
 }
+
+JOBS.update({
+    "sale_date_standardized": housing.sale_date_standardized,
+    "missing_property_addresses": housing.missing_property_addresses,
+    "address_peer_candidates": housing.address_peer_candidates,
+    "fill_property_address": housing.fill_property_address,
+    "split_property_address": housing.split_property_address,
+    "split_owner_address": housing.split_owner_address,
+    "sold_as_vacant_counts": housing.sold_as_vacant_counts,
+    "recode_sold_as_vacant": housing.recode_sold_as_vacant,
+    "sold_as_vacant_counts_cleaned": housing.sold_as_vacant_counts_cleaned,
+    "numbered_duplicate_sales": housing.numbered_duplicate_sales,
+    "deduplicate_sales": housing.deduplicate_sales,
+    "duplicate_sale_groups": housing.duplicate_sale_groups,
+    "housing_null_profile": housing.housing_null_profile,
+    "housing_cleaning": housing.housing_cleaning,
+})
