@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.plans import housing, panel
+from tidewater.plans import housing, panel, trading
 
 JOBS = {
     "country_panel_rows": panel.country_panel_rows,
@@ -41,3 +41,27 @@ JOBS.update({
     "housing_null_profile": housing.housing_null_profile,
     "housing_cleaning": housing.housing_cleaning,
 })
+
+JOBS.update({
+    "history_closes": trading.history_closes,
+    "history_bars": trading.history_bars,
+    "bar_freshness": trading.bar_freshness,
+    "tick_mid_prices": trading.tick_mid_prices,
+    "live_bars": trading.live_bars,
+    "bar_series": trading.bar_series,
+    "ema_indicators": trading.ema_indicators,
+    "rsi_indicator": trading.rsi_indicator,
+    "macd_indicator": trading.macd_indicator,
+    "strategy_signals": trading.strategy_signals,
+    "second_confirmation": trading.second_confirmation,
+    "decision_bars": trading.decision_bars,
+    "position_orders": trading.position_orders,
+    "position_orders_second_confirm": trading.position_orders_second_confirm,
+    "order_close_out": trading.order_close_out,
+    "current_signal": trading.current_signal,
+    "bar_gap_report": trading.bar_gap_report,
+    "late_tick_audit": trading.late_tick_audit,
+    "trade_report": trading.trade_report,
+    "cumulative_pnl": trading.cumulative_pnl,
+    "order_fill_reconciliation": trading.order_fill_reconciliation,
+})
