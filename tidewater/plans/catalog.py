@@ -65,3 +65,19 @@ JOBS.update({
     "cumulative_pnl": trading.cumulative_pnl,
     "order_fill_reconciliation": trading.order_fill_reconciliation,
 })
+
+
+def _streaming_jobs():
+    from tidewater.streaming import jobs
+
+    return {
+        "stream_bars": jobs.stream_bars,
+        "stream_signals": jobs.stream_signals,
+        "stream_orders": jobs.stream_orders,
+        "trading_session": jobs.trading_session,
+        "stream_pnl": jobs.stream_pnl,
+        "stream_trade_report": jobs.stream_trade_report,
+    }
+
+
+JOBS.update(_streaming_jobs())
