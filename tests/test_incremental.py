@@ -1,7 +1,5 @@
 """Merging batches of sales gives the same table as cleaning them all at once."""
 
-import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ def test_batches_in_any_split_equal_full_clean(spark, odd_dir, tmp_path):
     for i, batch in enumerate([late_first, early, late_first.limit(50)]):
         merge_batch(spark, batch, store, f"b{i}")
     assert_same(spark_rows(read_cleaned(spark, store)), want, "incremental")
-    assert committed_batches(store) == ["b0", "b1", "b2"]
+    assert committed_batches(spark, store) == ["b0", "b1", "b2"]
 
 
 def test_later_batch_fills_and_replaces_survivor(spark, tmp_path):
@@ -40,14 +38,26 @@ def test_later_batch_fills_and_replaces_survivor(spark, tmp_path):
     assert [(r.unique_id, r.PropertySplitAddress) for r in after] == [(1, "12 ELM ST")]
 
 
-def test_resume_after_failed_commit_has_no_duplicates(spark, odd_dir, tmp_path):
+def test_resume_after_failed_commit_has_no_duplicates(spark, odd_dir, tmp_path, monkeypatch):
+    from tidewater.plans import housing_incremental as inc
+
     housing = load(spark, odd_dir, "housing")
+    first, second = housing.where("unique_id % 2 = 0"), housing.where("unique_id % 2 = 1")
     store = str(tmp_path / "store")
-    merge_batch(spark, housing, store, "b0")
-    # Losing the commit marker is what a failure between replacing the
-    # buckets and writing the marker leaves behind.
-    shutil.rmtree(os.path.join(store, "commits", "b0"))
-    merge_batch(spark, housing, store, "b0")
-    merge_batch(spark, housing, store, "b0")
+    merge_batch(spark, first, store, "b0")
+
+    def fail(self, path, text):
+        raise OSError("simulated failure before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(inc._Files, "write_text", fail)
+        try:
+            merge_batch(spark, second, store, "b1")
+        except OSError:
+            pass
+    assert committed_batches(spark, store) == ["b0"]
+    assert read_cleaned(spark, store).count() == clean(first).count()
+    merge_batch(spark, second, store, "b1")
+    merge_batch(spark, second, store, "b1")
     out = read_cleaned(spark, store)
     assert out.count() == out.select("unique_id").distinct().count() == clean(housing).count()

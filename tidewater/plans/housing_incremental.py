@@ -2,84 +2,138 @@
 
 Filling and de-duplication only ever compare sales of the same parcel, so
 the cleaned rows of a parcel depend on that parcel's raw rows alone.  The
-store therefore keeps two copies bucketed by a hash of the parcel:
-
-* ``raw/bucket=k``   - the distinct raw rows received so far;
-* ``clean/bucket=k`` - the cleaned rows of those parcels.
-
-Merging a batch recomputes only the buckets it touches.  The new contents
-are first written to ``staging/<batch>``; then the touched buckets of both
-copies are replaced with a dynamic partition overwrite (all other buckets
-are left as they are), and a commit marker is written.  A batch whose
-marker exists is skipped, and a batch that failed after staging resumes by
-redoing the replacement from the staged files, so no batch is ever applied
-twice or half.  Rows a batch stops from surviving disappear with their
-bucket's old contents; rows whose fill changes are rewritten.
+store keeps raw and cleaned rows in buckets by a hash of the parcel, and a
+batch recomputes only the buckets it touches.
+
+Layout below ``location``:
+
+* ``versions/<batch>-<attempt>/raw/bucket=k`` and ``.../clean/bucket=k`` -
+  the new contents of each bucket the batch touched (the distinct raw rows
+  received so far, and their cleaned rows);
+* ``manifest/<seq>.json`` - one file per merged batch naming, for each
+  touched bucket, the version folder that is now current.
+
+A bucket's current version is the one named by the latest manifest file
+that mentions it.  Writing the manifest file is the commit: a batch whose id
+is already in the manifest is skipped, and a batch that failed before its
+manifest file was written is simply merged again into a fresh attempt
+folder.  Nothing is overwritten or deleted, so a failure at any point leaves
+the previous state readable and no batch is applied twice.  Rows that stop
+surviving vanish with the old version of their bucket; rows whose fill
+changes appear rewritten in the new one.  One writer at a time.
 """
 
 from __future__ import annotations
 
-import os
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.plans.housing import PARCEL, clean
-from tidewater.session import local_path
 
 BUCKET = "bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def _write_buckets(df: DataFrame, target: str, dynamic: bool = False) -> None:
-    writer = df.sortWithinPartitions(BUCKET).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(target)
-
-
-def _replace_buckets(staged: DataFrame, target: str) -> None:
-    _write_buckets(staged, target, dynamic=True)
+class _Files:
+    """Small driver-side file operations through the cluster file system."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        p = self.jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.conf), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return fs.exists(p)
+
+    def children(self, path: str) -> list[str]:
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        fs, p = self._path(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+
+def _manifest(files: _Files, location: str) -> tuple[dict[int, str], set[str], int]:
+    """Current version per bucket, merged batch ids, and the next sequence."""
+    current, batches = {}, set()
+    names = [n for n in files.children(f"{location}/manifest") if n.endswith(".json")]
+    for name in names:
+        entry = json.loads(files.read_text(f"{location}/manifest/{name}"))
+        batches.add(entry["batch"])
+        current.update({int(k): v for k, v in entry["buckets"].items()})
+    return current, batches, len(names)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, location: str, batch_id: str,
                 buckets: int = 16) -> None:
     """Merge one batch of whole raw rows into the store at ``location``."""
-    done = f"{location}/commits/{batch_id}"
-    if _exists(spark, done):
+    files = _Files(spark)
+    current, merged, seq = _manifest(files, location)
+    if batch_id in merged:
         return
-    stage = f"{location}/staging/{batch_id}"
-    raw_path, clean_path = f"{location}/raw", f"{location}/clean"
-    if not _exists(spark, f"{stage}/clean/_SUCCESS"):
-        new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(PARCEL), F.lit(buckets)))
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        rows = new
-        if _exists(spark, raw_path):
-            old = spark.read.schema(new.schema).parquet(raw_path).where(
-                F.col(BUCKET).isin(touched))
-            rows = old.unionByName(new)
-        rows = rows.dropDuplicates(["unique_id"])
-        _write_buckets(rows, f"{stage}/raw")
-        staged_raw = spark.read.parquet(f"{stage}/raw")
-        cleaned = clean(staged_raw)
-        _write_buckets(cleaned, f"{stage}/clean")
-    _replace_buckets(spark.read.parquet(f"{stage}/raw"), raw_path)
-    _replace_buckets(spark.read.parquet(f"{stage}/clean"), clean_path)
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite").parquet(done)
+    version = f"{location}/versions/{batch_id}-{uuid.uuid4().hex}"
+    new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(PARCEL), F.lit(buckets)).cast("int"))
+    touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+    rows = new
+    old_paths = [f"{current[b]}/raw/{BUCKET}={b}" for b in touched if b in current]
+    if old_paths:
+        old = _read_buckets(spark, batch.schema, old_paths)
+        rows = old.unionByName(new)
+    rows = rows.dropDuplicates(["unique_id"])
+    rows.write.partitionBy(BUCKET).parquet(f"{version}/raw")
+    staged = spark.read.parquet(f"{version}/raw")
+    clean(staged).write.partitionBy(BUCKET).parquet(f"{version}/clean")
+    entry = {"batch": batch_id, "buckets": {str(b): version for b in touched}}
+    files.write_text(f"{location}/manifest/{seq:010d}.json", json.dumps(entry))
+
+
+def _read_buckets(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
+    """Rows of the given ``<version>/raw/bucket=k`` folders with their bucket
+    column; one scan per version folder."""
+    by_base: dict[str, list[str]] = {}
+    for p in paths:
+        by_base.setdefault(p.rsplit("/", 1)[0], []).append(p)
+    with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    frames = [spark.read.schema(with_bucket).option("basePath", base).parquet(*group)
+              for base, group in sorted(by_base.items())]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def read_cleaned(spark: SparkSession, location: str) -> DataFrame:
     """The cleaned table as the merged batches left it."""
-    return spark.read.parquet(f"{location}/clean").drop(BUCKET)
+    current, _, _ = _manifest(_Files(spark), location)
+    paths = [f"{v}/clean/{BUCKET}={b}" for b, v in sorted(current.items())]
+    return spark.read.parquet(*paths)
 
 
-def committed_batches(location: str) -> list[str]:
-    """Batch ids already merged into a store on a local or mounted path."""
-    path = local_path(f"{location}/commits")
-    return sorted(os.listdir(path)) if os.path.isdir(path) else []
+def committed_batches(spark: SparkSession, location: str) -> list[str]:
+    """Ids of the batches merged into the store, in commit order."""
+    files = _Files(spark)
+    names = [n for n in files.children(f"{location}/manifest") if n.endswith(".json")]
+    return [json.loads(files.read_text(f"{location}/manifest/{n}"))["batch"] for n in names]
