@@ -5,14 +5,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
 from tidewater.operators import bars as B
 from tidewater.operators.pnl import cumulative_pnl, trade_report
 from tidewater.plans import trading
-from tidewater.sources import TICKS, load
+from tidewater.sources import load
 from tidewater.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -31,7 +30,7 @@ def _arrival_sorted(path):
 
 
 def _batch_bars(ticks):
-    ontime = B.flag_late_ticks(ticks).where(~F.col("is_late")).drop("is_late", "is_copy")
+    ontime = B.flag_late_ticks(ticks).where(~F.col("is_late")).drop("is_late")
     return trading.live_bar_rows(ontime)
 
 

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import bucket_end, bucket_start_micros, interval_micros, mid_price, shift
-from tidewater.functions._cols import as_col
+from tidewater.functions import bucket_end, bucket_start_micros, interval_micros, mid_price
+from tidewater.operators.scan import blocked_running
 
 FIVE_MINUTES = dt.timedelta(minutes=5)
 
@@ -135,34 +135,20 @@ def splice_history(history: DataFrame, live: DataFrame, by: Sequence[str],
 
 def flag_late_ticks(ticks: DataFrame, by: str = "instrument", every: dt.timedelta = FIVE_MINUTES,
                     block: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
-    """Flag ticks that arrive after their bar has closed.
+    """Flag ticks that arrive after their bar has closed (``is_late``).
 
     Arrival order is ``(received_at, tick_id)``.  A tick is late when an
     earlier-arriving tick of the same instrument has ``ts`` at or after the
-    end of this tick's bucket.  Adds ``is_late`` and ``is_copy`` (a repeated
-    delivery of a tick already seen).
-
-    The running maximum of ``ts`` in arrival order is a prefix scan.  It is
-    computed in arrival-time blocks: a window inside each
-    ``(instrument, block)`` gives the maximum of earlier ticks in the block,
-    and a window over the per-block maxima (one row per block) carries the
-    maximum of all earlier blocks in.  A busy instrument is thus spread over
-    as many tasks as it has blocks.
+    end of this tick's bucket.  The maximum ``ts`` of earlier arrivals is a
+    blocked running maximum over arrival-time blocks, so a busy instrument
+    is spread over as many tasks as it has blocks.  A repeated delivery of a
+    tick (an identical row) gets the same flag as the first one.
     """
-    blk = bucket_start_micros("received_at", block)
-    t = ticks.withColumn("_block", blk)
-    w = (Window.partitionBy(by, "_block").orderBy("received_at", "tick_id"))
-    t = t.withColumns({
-        "_in_block": F.max("ts").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        "is_copy": F.coalesce(F.lag("tick_id").over(w) == F.col("tick_id"), F.lit(False)),
-    })
-    blocks = t.groupBy(by, "_block").agg(F.max("ts").alias("_block_max"))
-    carry = blocks.withColumn("_carry", F.max("_block_max").over(
-        Window.partitionBy(by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
-    t = t.join(carry.select(by, "_block", "_carry"), [by, "_block"], "left")
-    seen = F.greatest(F.col("_carry"), F.col("_in_block"))
-    late = F.coalesce(seen >= bucket_end("ts", every), F.lit(False))
-    return t.withColumn("is_late", late).drop("_block", "_in_block", "_carry")
+    seen = blocked_running(ticks, [by], ["received_at", "tick_id"],
+                           bucket_start_micros("received_at", block), "ts", "_seen", "max",
+                           inclusive=False)
+    late = F.coalesce(F.col("_seen") >= bucket_end("ts", every), F.lit(False))
+    return seen.withColumn("is_late", late).drop("_seen")
 
 
 def gap_runs(bars: DataFrame, by: Sequence[str], time: str = "bar_end",
@@ -184,5 +170,5 @@ def gap_runs(bars: DataFrame, by: Sequence[str], time: str = "bar_end",
 
 __all__ = [
     "FIVE_MINUTES", "drop_open_bar", "fill_gaps", "flag_late_ticks", "freshness", "gap_runs",
-    "history_closes", "latest", "prepare_ticks", "resample_last", "shift", "splice_history",
+    "history_closes", "latest", "prepare_ticks", "resample_last", "splice_history",
 ]

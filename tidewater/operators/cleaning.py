@@ -22,7 +22,7 @@ from tidewater.functions import (
     part_from_right,
     recode,
 )
-from tidewater.functions._cols import as_col
+from tidewater.operators.scan import blocked_row_number
 
 YES_NO = {"Y": "Yes", "N": "No"}
 
@@ -138,12 +138,23 @@ def null_profile(df: DataFrame) -> DataFrame:
                                                      F.col("row_count").cast("double")))
 
 
+ID_BLOCK = 1 << 20
+
+
 def number_duplicates(df: DataFrame, keys: Sequence[str], order: str,
-                      name: str = "row_num") -> DataFrame:
+                      name: str = "row_num", block: int | None = ID_BLOCK) -> DataFrame:
     """Number the rows of each group of equal ``keys`` (NULL equals NULL)
-    1, 2, ... in ascending ``order``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    return df.withColumn(name, F.row_number().over(w))
+    1, 2, ... in ascending ``order`` (a unique id).
+
+    With ``block`` the numbering is a blocked scan over id ranges of that
+    width, so a group holding a large share of all rows is numbered by many
+    tasks; ``block=None`` uses one plain window per group.
+    """
+    if block is None:
+        w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+        return df.withColumn(name, F.row_number().over(w))
+    blk = F.col(order) - F.pmod(F.col(order), F.lit(block))
+    return blocked_row_number(df, keys, order, blk, name)
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -153,7 +164,7 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     ``dropDuplicates``; the planner turns the ``= 1`` filter into a per-group
     limit that runs before the shuffle.
     """
-    numbered = number_duplicates(df, keys, order, "_row_num")
+    numbered = number_duplicates(df, keys, order, "_row_num", block=None)
     return numbered.where(F.col("_row_num") == 1).drop("_row_num")
 
 

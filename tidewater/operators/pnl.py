@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import read_money
+from tidewater.functions import bucket_start_micros, read_money
+from tidewater.operators.scan import blocked_running
 
 
 def trade_report(fills: DataFrame, by: Sequence[str] = ("instrument",),
-                 order: Sequence[str] = ("time", "fill_id")) -> DataFrame:
+                 order: Sequence[str] = ("time", "fill_id"),
+                 block: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """One row per fill with its parsed P&L and the running total per series.
 
     Amounts are summed as exact decimals and reported as doubles, so the
-    running total and the grand total agree to the last digit.
+    running total and the grand total agree to the last digit.  The running
+    sum is a blocked scan over ``block``-long spans of fill time, so a busy
+    series is summed by many tasks.
     """
-    w = (Window.partitionBy(*by).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     parsed = fills.withColumn("_pl", read_money("pl"))
-    return parsed.select(
+    running = blocked_running(parsed, list(by), list(order),
+                              bucket_start_micros(order[0], block), "_pl", "_cum")
+    return running.select(
         "fill_id", *by, "time", "action", "units", "price",
-        F.col("_pl").cast("double").alias("pl"),
-        F.sum("_pl").over(w).cast("double").alias("cum_pl"))
+        F.col("_pl").cast("double").alias("pl"), F.col("_cum").cast("double").alias("cum_pl"))
 
 
 def cumulative_pnl(fills: DataFrame, by: Sequence[str] = ("instrument",)) -> DataFrame:

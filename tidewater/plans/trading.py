@@ -217,10 +217,11 @@ def late_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks arriving after their bar closed, per instrument."""
     (ticks,) = _tables(spark, folder, "ticks")
     flagged = B.flag_late_ticks(ticks.select("tick_id", "instrument", "ts", "received_at"),
-                                "instrument", EVERY).where(~F.col("is_copy"))
+                                "instrument", EVERY)
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1e6)
     out = flagged.groupBy(*BY).agg(
-        F.count(F.lit(1)).alias("ticks"), F.count_if("is_late").alias("late_ticks"),
+        F.count_distinct("tick_id").alias("ticks"),
+        F.count_distinct(F.when(F.col("is_late"), F.col("tick_id"))).alias("late_ticks"),
         F.max(F.when(F.col("is_late"), delay)).alias("max_delay_seconds"))
     return out.select("instrument", "ticks", "late_ticks",
                       (F.col("late_ticks") / F.col("ticks")).alias("late_share"),
