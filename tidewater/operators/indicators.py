@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidewater.session import ship_package
+
 
 @dataclass
 class Ema:
@@ -192,6 +194,7 @@ def with_indicators(bars: DataFrame, by: Sequence[str], order: str = "bar_end",
                               columns=names, dtype="float64")
         return pd.concat([pdf, values], axis=1)
 
+    ship_package(bars.sparkSession)
     return bars.groupBy(*by).applyInPandas(run, schema=out_schema)
 
 

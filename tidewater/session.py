@@ -80,3 +80,30 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Grouped pandas functions and streaming state functions run in executor
+    Python processes, which import this package.  When it is not installed
+    there, a zip of it is added with ``addPyFile`` (once per application), so
+    Spark distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    key = "spark.tidewater.shippedFor"
+    if spark.conf.get(key, None) == sc.applicationId:
+        return
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidewater-pkg-")
+    archive = os.path.join(folder, "tidewater.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(package):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    spark.conf.set(key, sc.applicationId)

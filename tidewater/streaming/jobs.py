@@ -27,7 +27,7 @@ from tidewater.operators import signals as S
 from tidewater.operators.indicators import IndicatorState
 from tidewater.operators.pnl import cumulative_pnl
 from tidewater.plans import trading
-from tidewater.session import run_dir
+from tidewater.session import run_dir, ship_package
 from tidewater.sources import FILLS, TICKS, load, read_stream, write_table
 from tidewater.streaming.engine import SIGNAL_SPEC, SeriesState, from_micros, to_micros
 
@@ -129,6 +129,7 @@ def seed_states(history_bars: DataFrame) -> DataFrame:
                              "seed": [json.dumps(state.to_state())],
                              "last_hist_end": [pdf["bar_end"].max()]})
 
+    ship_package(history_bars.sparkSession)
     return history_bars.groupBy("instrument").applyInPandas(fn, schema=SEED_SCHEMA)
 
 
@@ -144,6 +145,7 @@ def series_stream(ticks: DataFrame, mode: str, seeds: DataFrame | None = None,
     """Apply the per-instrument state: ``mode`` is ``'bars'``, ``'signals'``
     or ``'orders'``.  For the last two, ``seeds`` (a static table) is joined
     to the stream so that each instrument starts from its history."""
+    ship_package(ticks.sparkSession)
     schema = {"bars": BAR_SCHEMA, "signals": SIGNAL_SCHEMA, "orders": ORDER_SCHEMA}[mode]
     if mode != "bars":
         if seeds is None:
@@ -249,6 +251,7 @@ def run_stream_trade_report(spark: SparkSession, source: str, checkpoint: str |
     """One report row per fill as it arrives, with the running P&L; the
     running total is the only state per instrument."""
     checkpoint, sink = _locations(spark, "stream_trade_report", checkpoint, sink)
+    ship_package(spark)
     fills = read_stream(spark, source, FILLS, max_files_per_trigger=max_files_per_trigger)
     rows = fills.withColumn("_pl", read_money("pl").cast("string")).groupBy(
         "instrument").applyInPandasWithState(_report_fn, REPORT_SCHEMA, "cum string", "append",
