@@ -173,3 +173,32 @@ def test_series_plan_reduces_ticks_before_python(spark, sf001):
     python_at = plan.find("FlatMapGroupsInPandas")
     assert python_at >= 0 and plan.find("HashAggregate", python_at) > python_at \
         or plan.find("SortAggregate", python_at) > python_at
+
+
+def test_align_and_wrappers(spark):
+    from tidewater.operators.indicators import ema, macd, rsi
+
+    bars = _series(spark, range(1, 41))
+    joined = B.align(ema(bars, ["instrument"], (3,)), macd(bars, ["instrument"]).drop("close"),
+                     ["instrument"])
+    assert joined.count() == 40 and {"EMA_3", "MACD_LINE"} <= set(joined.columns)
+    assert rsi(bars, ["instrument"], 3).where("RSI_3 IS NOT NULL").count() == 37
+
+
+def test_strategy_is_replaceable(spark):
+    bars = _series(spark, range(1, 11)).withColumn("source", F.lit("live"))
+    out = trading.apply_strategy(bars, lambda df: df.withColumn("FIRST_CONFIRM", F.lit(1)))
+    assert {r.FIRST_CONFIRM for r in out.collect()} == {1}
+
+
+def test_report_lines_and_text_functions(spark):
+    from tidewater.functions import parse_time, text_length
+
+    rows = [(1, "A", at(9, 0), "GOING LONG", 10_000, 1.1, "12.5")]
+    lines = pnl.report_lines(pnl.trade_report(spark.createDataFrame(rows, FILLS))).collect()[0]
+    assert lines.headline.endswith("| GOING LONG") and "Cum P&L = 12.5" in lines.detail
+    df = spark.createDataFrame([("ab  ", "2024-01-02T09:00:10.123456789Z"), (" a", "junk")],
+                               "s string, t string")
+    got = df.select(text_length("s").alias("n"), parse_time("t").alias("ts")).collect()
+    assert [r.n for r in got] == [2, 2]
+    assert got[0].ts == dt.datetime(2024, 1, 2, 9, 0, 10, 123456) and got[1].ts is None

@@ -18,6 +18,7 @@ from tidewater.functions.text import (
     name_parts,
     part_from_right,
     recode,
+    text_length,
 )
 from tidewater.functions.time import (
     bucket_end,
@@ -25,6 +26,7 @@ from tidewater.functions.time import (
     calendar_day,
     day_start,
     interval_micros,
+    parse_time,
     shift,
 )
 
@@ -33,5 +35,5 @@ __all__ = [
     "before_first", "bucket_end", "bucket_start_micros", "calendar_day", "day_start",
     "interval_micros", "is_readable_count", "mid_price", "name_parts",
     "part_from_right", "percent", "ratio", "read_count", "read_money", "recode",
-    "shift",
+    "parse_time", "shift", "text_length",
 ]

@@ -60,3 +60,8 @@ def recode(c, mapping: Mapping[str, str]) -> Column:
         cond = key == F.lit(src.upper())
         out = F.when(cond, F.lit(dst)) if out is None else out.when(cond, F.lit(dst))
     return c if out is None else out.otherwise(c)
+
+
+def text_length(s) -> Column:
+    """Length ignoring trailing spaces, as a fixed-width text length is counted."""
+    return F.length(F.rtrim(as_col(s)))

@@ -42,3 +42,11 @@ def bucket_end(ts, every: dt.timedelta) -> Column:
 def shift(ts, delta: dt.timedelta) -> Column:
     """``ts + delta`` for a fixed duration."""
     return F.timestamp_micros(F.unix_micros(as_col(ts)) + F.lit(interval_micros(delta)))
+
+
+def parse_time(text, fmt: str | None = None) -> Column:
+    """Parse quote times given as text (ISO 8601 by default) to a timestamp;
+    a time without zone is read as UTC in a UTC session, unreadable text is
+    NULL, and digits beyond microseconds are cut."""
+    c = as_col(text)
+    return F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)

@@ -168,7 +168,12 @@ def gap_runs(bars: DataFrame, by: Sequence[str], time: str = "bar_end",
                                                        F.col("live_bars").cast("double")))
 
 
+def align(left: DataFrame, right: DataFrame, by: Sequence[str], time: str = "bar_end") -> DataFrame:
+    """Inner join of two per-bar frames on the series key and bar time."""
+    return left.join(right, [*by, time], "inner")
+
+
 __all__ = [
-    "FIVE_MINUTES", "drop_open_bar", "fill_gaps", "flag_late_ticks", "freshness", "gap_runs",
+    "FIVE_MINUTES", "align", "drop_open_bar", "fill_gaps", "flag_late_ticks", "freshness", "gap_runs",
     "history_closes", "latest", "prepare_ticks", "resample_last", "splice_history",
 ]

@@ -198,5 +198,23 @@ def with_indicators(bars: DataFrame, by: Sequence[str], order: str = "bar_end",
     return bars.groupBy(*by).applyInPandas(run, schema=out_schema)
 
 
-__all__ = ["Ema", "IndicatorSpec", "IndicatorState", "Macd", "Rsi", "indicator_values",
+def ema(bars: DataFrame, by: Sequence[str], lengths: Sequence[int] = (5, 10, 20),
+        order: str = "bar_end", value: str = "close") -> DataFrame:
+    """Add ``EMA_<n>`` for each length."""
+    return with_indicators(bars, by, order, value, IndicatorSpec(tuple(lengths), None, None))
+
+
+def rsi(bars: DataFrame, by: Sequence[str], length: int = 14, order: str = "bar_end",
+        value: str = "close") -> DataFrame:
+    """Add ``RSI_<length>``."""
+    return with_indicators(bars, by, order, value, IndicatorSpec((), length, None))
+
+
+def macd(bars: DataFrame, by: Sequence[str], fast: int = 12, slow: int = 26, signal: int = 9,
+         order: str = "bar_end", value: str = "close") -> DataFrame:
+    """Add ``MACD_LINE``, ``MACD_HISTOGRAM`` and ``MACD_SIGNAL_LINE``."""
+    return with_indicators(bars, by, order, value, IndicatorSpec((), None, (fast, slow, signal)))
+
+
+__all__ = ["Ema", "ema", "macd", "rsi", "IndicatorSpec", "IndicatorState", "Macd", "Rsi", "indicator_values",
            "with_indicators"]

@@ -38,4 +38,15 @@ def cumulative_pnl(fills: DataFrame, by: Sequence[str] = ("instrument",)) -> Dat
         F.sum(pl).cast("double").alias("total_pl"), F.max("time").alias("last_fill_time"))
 
 
-__all__ = ["cumulative_pnl", "trade_report"]
+def report_lines(report: DataFrame) -> DataFrame:
+    """The trade report as two text lines per fill: time and action, then
+    units, price, P&L and cumulative P&L."""
+    head = F.format_string("%s | %s", F.col("time").cast("string"), F.col("action"))
+    body = F.format_string("%s | units = %d | price = %s | P&L = %s | Cum P&L = %s",
+                           F.col("time").cast("string"), F.col("units"),
+                           F.col("price").cast("string"), F.col("pl").cast("string"),
+                           F.col("cum_pl").cast("string"))
+    return report.select("fill_id", "instrument", head.alias("headline"), body.alias("detail"))
+
+
+__all__ = ["cumulative_pnl", "report_lines", "trade_report"]

@@ -69,6 +69,14 @@ def signal_rows(series: DataFrame, spec: IndicatorSpec = SPEC) -> DataFrame:
     }).withColumn("FIRST_CONFIRM", S.confirm("EMA_SIGNAL", "RSI_SIGNAL"))
 
 
+def apply_strategy(series: DataFrame, strategy=None) -> DataFrame:
+    """Run a strategy, a ``DataFrame -> DataFrame`` step that adds a target
+    position column, over a bar series; the default is :func:`signal_rows`
+    (EMA trend confirmed by RSI momentum).  Strategies that need a
+    recurrence can use :func:`with_indicators` or their own grouped pass."""
+    return series.transform(strategy or signal_rows)
+
+
 def second_confirm_rows(signals: DataFrame) -> DataFrame:
     return signals.withColumn("MACD_CROSS", S.macd_side("MACD_LINE", "MACD_SIGNAL_LINE")) \
         .withColumn("SEC_CONFIRM", S.confirm("FIRST_CONFIRM", "MACD_CROSS"))
@@ -90,7 +98,7 @@ def _tables(spark, folder, *names):
 
 def _signals(spark, folder, spec: IndicatorSpec = SPEC) -> DataFrame:
     candles, ticks = _tables(spark, folder, "candles", "ticks")
-    return signal_rows(series_rows(candles, ticks), spec)
+    return apply_strategy(series_rows(candles, ticks), lambda s: signal_rows(s, spec))
 
 
 # ---------------------------------------------------------------- jobs
