@@ -109,4 +109,14 @@ def test_trading_session_flattens_every_instrument(spark, odd_dir, tmp_path):
                                       load(spark, odd_dir, "candles"), str(tmp_path / "s"))
     sums = orders.groupBy("instrument").agg(F.sum("units").alias("u")).collect()
     assert sums and all(r.u == 0 for r in sums)
-    assert spark.read.parquet(str(tmp_path / "s" / "freshness")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "s" / "freshness" / "0")).count() > 0
+
+
+def test_session_rerun_adds_no_second_close_out(spark, odd_dir, tmp_path):
+    src = os.path.join(odd_dir, "ticks.parque[t]")
+    candles = load(spark, odd_dir, "candles")
+    first = jobs.run_trading_session(spark, src, candles, str(tmp_path / "s"))
+    again = jobs.run_trading_session(spark, src, candles, str(tmp_path / "s"))
+    assert again.count() == first.count()
+    assert again.where(F.col("bar_end").isNull()).count() == first.where(
+        F.col("bar_end").isNull()).count()

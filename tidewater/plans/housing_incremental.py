@@ -33,49 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.plans.housing import PARCEL, clean
+from tidewater.sources.files import Files as _Files
 
 BUCKET = "bucket"
 
 
-class _Files:
-    """Small driver-side file operations through the cluster file system."""
-
-    def __init__(self, spark: SparkSession):
-        self.jvm = spark.sparkContext._jvm
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        p = self.jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return fs.exists(p)
-
-    def children(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-    def read_text(self, path: str) -> str:
-        fs, p = self._path(path)
-        stream = fs.open(p)
-        try:
-            reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return "\n".join(iter(reader.readLine, None))
-        finally:
-            stream.close()
-
-    def write_text(self, path: str, text: str) -> None:
-        fs, p = self._path(path)
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-
 def _manifest(files: _Files, location: str) -> tuple[dict[int, str], set[str], int]:
     """Current version per bucket, merged batch ids, and the next sequence."""
     current, batches = {}, set()

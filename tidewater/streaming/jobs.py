@@ -28,7 +28,8 @@ from tidewater.operators.indicators import IndicatorState
 from tidewater.operators.pnl import cumulative_pnl
 from tidewater.plans import trading
 from tidewater.session import run_dir, ship_package
-from tidewater.sources import FILLS, TICKS, load, read_stream, write_table
+from tidewater.sources import FILLS, TICKS, load, read_stream
+from tidewater.sources.files import Files
 from tidewater.streaming.engine import SIGNAL_SPEC, SeriesState, from_micros, to_micros
 
 STATE_SCHEMA = "state string"
@@ -203,14 +204,31 @@ def run_trading_session(spark: SparkSession, source: str, candles: DataFrame,
     end rewrites so reruns never duplicate it."""
     location = location or run_dir(spark, "trading_session")
     hist = trading.history_bar_rows(candles)
-    write_table(trading.B.freshness(hist, trading.BY, trading.AS_OF, trading.EVERY),
-                f"{location}/freshness")
+    files = Files(spark)
+    runs = files.children_numbers(f"{location}/freshness")
+    fresh = trading.B.freshness(hist, trading.BY, trading.AS_OF, trading.EVERY)
+    fresh.write.parquet(f"{location}/freshness/{runs[-1] + 1 if runs else 0}")
     streamed = run_stream_orders(spark, source, candles, f"{location}/checkpoint",
                                  f"{location}/orders/stream", max_files_per_trigger)
     closing = S.close_out(streamed, trading.BY, trading.UNITS).select(
         "instrument", F.lit(None).cast("timestamp").alias("bar_end"), "action", "units",
         F.lit(0).alias("position"))
-    closed = write_table(closing, f"{location}/orders/close_out")
+    done = files.children_numbers(f"{location}/checkpoint/commits")
+    last = done[-1] if done else -1
+    closing.write.mode("ignore").parquet(f"{location}/orders/close_out/{last}")
+    return read_orders(spark, location)
+
+
+def read_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The session's orders table: every streamed order, then the close-out
+    written when the stream last stopped.  Each close-out is keyed by the
+    last stream batch it follows, so ending a session again without new
+    quotes finds it in place instead of adding a second one."""
+    streamed = _read_sink(spark, f"{location}/orders/stream", ORDER_SCHEMA)
+    ends = Files(spark).children_numbers(f"{location}/orders/close_out")
+    if not ends:
+        return streamed
+    closed = spark.read.schema(ORDER_SCHEMA).parquet(f"{location}/orders/close_out/{ends[-1]}")
     return streamed.unionByName(closed)
 
 
@@ -272,20 +290,28 @@ def run_stream_pnl(spark: SparkSession, source: str, checkpoint: str | None = No
     """Cumulative P&L per instrument kept current as fills stream in.
 
     A streaming aggregation holds one row per instrument in the state store;
-    each micro-batch publishes the complete, updated totals by rewriting
-    ``target``, so a replayed batch rewrites the same rows and no fill counts
-    twice."""
+    each micro-batch publishes the complete, updated totals as
+    ``<target>/<batch id>``.  A replayed batch finds its folder in place and
+    writes nothing, so no fill counts twice; readers take the latest batch."""
     checkpoint, target = _locations(spark, "stream_pnl", checkpoint, target)
     fills = read_stream(spark, source, FILLS, max_files_per_trigger=max_files_per_trigger)
     totals = cumulative_pnl(fills)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("ignore").parquet(f"{target}/{batch_id}")
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(PNL_SCHEMA).parquet(target)
+    return read_pnl(spark, target)
+
+
+def read_pnl(spark: SparkSession, target: str) -> DataFrame:
+    """The latest published P&L totals."""
+    batches = Files(spark).children_numbers(target)
+    if not batches:
+        return spark.createDataFrame([], PNL_SCHEMA)
+    return spark.read.schema(PNL_SCHEMA).parquet(f"{target}/{batches[-1]}")
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
