@@ -145,3 +145,12 @@ def test_panel_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
     assert "Python" not in plan and "CartesianProduct" not in plan
     assert "IsNotNull(continent)" in plan
     assert "new_cases_smoothed" not in plan
+
+
+def test_staging_overflow_is_null(spark, tmp_path):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("v", T.DecimalType(18, 0))])
+    df = spark.createDataFrame([(9_000_000_000_000_000_000,), (5,)], "v long")
+    got = sorted(r.v is None for r in temp_table(spark, df, "t_over", schema,
+                                                  str(tmp_path / "o")).collect())
+    assert got == [False, True]

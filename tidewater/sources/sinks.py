@@ -32,13 +32,15 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rename columns by position to ``schema``'s names and cast to its types.
 
     This is an ``INSERT INTO t SELECT ...``: the query's columns fill the
-    declared columns in order, each converted to the declared type.
+    declared columns in order, each converted to the declared type.  A value
+    the declared type cannot hold (an overflow) becomes NULL rather than
+    failing the whole load.
     """
     if len(df.columns) != len(schema.fields):
         raise ValueError(
             f"{len(df.columns)} columns cannot fill {len(schema.fields)} declared columns")
     return df.select(*[
-        F.col(f"`{src}`").cast(field.dataType).alias(field.name)
+        F.col(f"`{src}`").try_cast(field.dataType).alias(field.name)
         for src, field in zip(df.columns, schema.fields)
     ])
 
