@@ -65,13 +65,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, location: str, batch_id:
         old = _read_buckets(spark, batch.schema, old_paths)
         rows = old.unionByName(new)
     rows = rows.dropDuplicates(["unique_id"])
-    rows.write.partitionBy(BUCKET).parquet(f"{version}/raw")
+    _write_buckets(rows, f"{version}/raw")
     staged = spark.read.parquet(f"{version}/raw")
-    clean(staged).write.partitionBy(BUCKET).parquet(f"{version}/clean")
+    _write_buckets(clean(staged), f"{version}/clean")
     entry = {"batch": batch_id, "buckets": {str(b): version for b in touched}}
     files.write_text(f"{location}/manifest/{seq:010d}.json", json.dumps(entry))
 
 
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Write rows into ``bucket=k`` folders.  The rebalance hint lets adaptive
+    execution cluster rows by bucket into reasonably sized output partitions
+    (coalescing small ones, splitting a skewed bucket), which keeps the file
+    count near one per bucket without sending a hot bucket to one task."""
+    df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+
+
 def _read_buckets(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
     """Rows of the given ``<version>/raw/bucket=k`` folders with their bucket
     column; one scan per version folder."""

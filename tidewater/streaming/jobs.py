@@ -134,6 +134,17 @@ def seed_states(history_bars: DataFrame) -> DataFrame:
     return history_bars.groupBy("instrument").applyInPandas(fn, schema=SEED_SCHEMA)
 
 
+def stored_seeds(spark: SparkSession, candles: DataFrame, checkpoint: str) -> DataFrame:
+    """Seed states written once next to the checkpoint and read back.
+
+    The stream-static join would otherwise recompute the history bars in
+    every micro-batch; storing them also makes a restart resume from the
+    same warm start.  An existing seed table is kept (``ignore`` mode)."""
+    path = f"{checkpoint.rstrip('/')}-seeds"
+    seed_states(trading.history_bar_rows(candles)).write.mode("ignore").parquet(path)
+    return spark.read.schema(SEED_SCHEMA).parquet(path)
+
+
 def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Quotes from ``source`` as a stream, reduced to what the bar state needs."""
     ticks = read_stream(spark, source, TICKS, max_files_per_trigger=max_files_per_trigger)
@@ -172,7 +183,7 @@ def run_stream_signals(spark: SparkSession, source: str, candles: DataFrame,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Indicators and signals at every streamed bar, warm-started from history."""
     checkpoint, sink = _locations(spark, "stream_signals", checkpoint, sink)
-    seeds = seed_states(trading.history_bar_rows(candles))
+    seeds = stored_seeds(spark, candles, checkpoint)
     rows = series_stream(tick_stream(spark, source, max_files_per_trigger), "signals", seeds)
     _run(rows, checkpoint, sink)
     out = _read_sink(spark, sink, SIGNAL_SCHEMA)
@@ -188,7 +199,7 @@ def run_stream_orders(spark: SparkSession, source: str, candles: DataFrame,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders appended whenever the confirmed signal moves the position."""
     checkpoint, sink = _locations(spark, "stream_orders", checkpoint, sink)
-    seeds = seed_states(trading.history_bar_rows(candles))
+    seeds = stored_seeds(spark, candles, checkpoint)
     rows = series_stream(tick_stream(spark, source, max_files_per_trigger), "orders", seeds)
     _run(rows, checkpoint, sink)
     return _read_sink(spark, sink, ORDER_SCHEMA)
