@@ -1,4 +1,4 @@
-"""Panel operators on small hand-built tables."""
+"""Panel operators on small hand-built tables (locations and counts are made up)."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Bars, indicators, signals, orders and P&L on hand-built series."""
+"""Bars, indicators, signals, orders and P&L on hand-built series (quotes and fills are made up)."""
 
 import datetime as dt
 import random

@@ -1,4 +1,4 @@
-"""Streamed results equal batch results, across micro-batches and restarts."""
+"""Streamed results equal batch results, across micro-batches and restarts (the hand-built quotes are made up)."""
 
 import datetime as dt
 import os
