@@ -23,6 +23,7 @@ JOBS = {
     "unmatched_vaccination_rows": panel.unmatched_vaccination_rows,
     "panel_repeated_keys": panel.panel_repeated_keys,
     "malformed_count_audit": panel.malformed_count_audit,
+    "rolling_weekly_cases": panel.rolling_weekly_cases,
 }
 
 JOBS.update({
@@ -40,6 +41,7 @@ JOBS.update({
     "duplicate_sale_groups": housing.duplicate_sale_groups,
     "housing_null_profile": housing.housing_null_profile,
     "housing_cleaning": housing.housing_cleaning,
+    "sale_price_summary": housing.sale_price_summary,
 })
 
 JOBS.update({
@@ -64,6 +66,7 @@ JOBS.update({
     "trade_report": trading.trade_report,
     "cumulative_pnl": trading.cumulative_pnl,
     "order_fill_reconciliation": trading.order_fill_reconciliation,
+    "daily_realised_pnl": trading.daily_realised_pnl,
 })
 
 

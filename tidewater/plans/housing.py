@@ -15,6 +15,7 @@ of the de-duplication keys and so create new duplicates:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning as C
 from tidewater.session import table_dir
@@ -129,3 +130,14 @@ def housing_cleaning(spark: SparkSession, folder: str, target: str | None = None
     and the written table read back."""
     return write_table(clean(_housing(spark, folder)),
                        target or table_dir(spark, "housing_cleaning"))
+
+
+def sale_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sales per land use and sale year: count, total, average,
+    lowest and highest price.  Uses the cleaned rows (repeats removed)."""
+    cleaned = clean(_housing(spark, folder))
+    return (cleaned.groupBy("land_use", F.year("SaleDateConverted").alias("sale_year"))
+            .agg(F.count(F.lit(1)).alias("sales"), F.sum("sale_price").alias("total_price"),
+                 F.avg("sale_price").alias("avg_price"), F.min("sale_price").alias("min_price"),
+                 F.max("sale_price").alias("max_price"))
+            .orderBy("land_use", "sale_year"))

@@ -8,7 +8,7 @@ streaming code can reuse them on any input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -247,3 +247,18 @@ def malformed_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
     return P.text_count_audit(deaths, "deaths", COUNT_COLUMNS["deaths"]).unionByName(
         P.text_count_audit(vaccinations, "vaccinations", COUNT_COLUMNS["vaccinations"]))
+
+
+def rolling_weekly_cases(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Per location and report day: new cases and their average and sum over
+    the ``days`` calendar days ending that day (missing days and NULLs are
+    skipped), the usual smoothing of a noisy daily series.  Repeated
+    location-day rows are copies and count once."""
+    (deaths,) = _tables(spark, folder, "deaths")
+    daily = deaths.select("location", "date", "new_cases").dropDuplicates(KEYS)
+    w = (Window.partitionBy("location").orderBy(F.unix_date("date"))
+         .rangeBetween(-(days - 1), Window.currentRow))
+    return (daily.withColumns({
+        "new_cases_7d_avg": F.avg("new_cases").over(w),
+        "new_cases_7d_sum": F.sum("new_cases").over(w)})
+        .orderBy(*KEYS))

@@ -18,7 +18,7 @@ from tidewater.operators import bars as B
 from tidewater.operators import pnl
 from tidewater.operators import signals as S
 from tidewater.operators.indicators import IndicatorSpec, with_indicators
-from tidewater.functions import bucket_end
+from tidewater.functions import bucket_end, read_money
 from tidewater.sources import load
 
 AS_OF = dt.datetime(2025, 3, 9, 22, 18, tzinfo=dt.timezone.utc)
@@ -276,3 +276,16 @@ def order_fill_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
               .otherwise(F.lit("mismatched")))
     return both.select("instrument", "bar_end", "order_action", "order_units", "fill_id",
                        "fill_time", "fill_action", "fill_units", status.alias("status"))
+
+
+def daily_realised_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Per instrument and UTC day of the fill: fills, readable P&L values,
+    their exact total, and the numbers of winning and losing fills."""
+    (fills,) = _tables(spark, folder, "fills")
+    pl = read_money("pl")
+    return (fills.groupBy("instrument", F.to_date("time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("fills"), F.count(pl).alias("pl_values"),
+                 F.sum(pl).cast("double").alias("total_pl"),
+                 F.count_if(pl > 0).alias("winning_fills"),
+                 F.count_if(pl < 0).alias("losing_fills"))
+            .orderBy("instrument", "day"))
