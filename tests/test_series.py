@@ -202,3 +202,15 @@ def test_report_lines_and_text_functions(spark):
     got = df.select(text_length("s").alias("n"), parse_time("t").alias("ts")).collect()
     assert [r.n for r in got] == [2, 2]
     assert got[0].ts == dt.datetime(2024, 1, 2, 9, 0, 10, 123456) and got[1].ts is None
+
+
+def test_jobs_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from tests.compare import spark_rows
+
+    want = spark_rows(trading.live_bars(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(trading.live_bars(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

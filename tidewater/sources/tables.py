@@ -29,8 +29,18 @@ def read_table(spark: SparkSession, source: str, schema: T.StructType | None = N
     return reader.load(source)
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run the session in UTC.  Calendar days of instants, and the timestamps
+    exchanged with pandas code, follow the session time zone; the jobs define
+    days and bars in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder`` with its declared schema."""
+    """Read raw table ``name`` from ``folder`` with its declared schema (in a
+    UTC session, see :func:`use_utc`)."""
+    use_utc(spark)
     return read_table(spark, table_path(folder, name), SCHEMAS.get(name))
 
 
@@ -40,8 +50,9 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
 
     New files dropped into ``source`` become new micro-batches; with
     ``max_files_per_trigger`` each micro-batch takes at most that many files,
-    which bounds the work of one batch.
+    which bounds the work of one batch.  The session is switched to UTC.
     """
+    use_utc(spark)
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
