@@ -120,3 +120,10 @@ def test_session_rerun_adds_no_second_close_out(spark, odd_dir, tmp_path):
     assert again.count() == first.count()
     assert again.where(F.col("bar_end").isNull()).count() == first.where(
         F.col("bar_end").isNull()).count()
+
+
+def test_empty_stream_gives_empty_results(spark, tmp_path):
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    out = jobs.run_stream_bars(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
+    assert out.count() == 0 and out.columns == ["instrument", "bar_end", "close", "is_filled"]

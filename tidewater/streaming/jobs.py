@@ -69,6 +69,9 @@ def _run(df: DataFrame, checkpoint: str, sink: str, fmt: str = "parquet") -> Non
 
 
 def _read_sink(spark, sink, schema):
+    """Rows committed to a file sink; empty when the stream has written none."""
+    if not Files(spark).exists(sink):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(sink)
 
 
