@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import is_readable_count, percent, read_count
+from tidewater.functions import is_readable_count, percent
 from tidewater.functions._cols import as_col
 
 
@@ -147,6 +147,5 @@ def text_count_audit(df: DataFrame, table_name: str, columns: Sequence[str]) ->
 
 __all__ = [
     "countries", "join_panels", "max_by_row", "peak_by", "peak_rate_by",
-    "read_count", "repeated_keys", "running_total", "text_count_audit", "totals",
-    "unmatched_rows",
+    "repeated_keys", "running_total", "text_count_audit", "totals", "unmatched_rows",
 ]
