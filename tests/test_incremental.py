@@ -1,5 +1,7 @@
 """Merging batches of sales gives the same table as cleaning them all at once."""
 
+import os
+
 
 from pyspark.sql import functions as F
 
@@ -61,3 +63,15 @@ def test_resume_after_failed_commit_has_no_duplicates(spark, odd_dir, tmp_path,
     merge_batch(spark, second, store, "b1")
     out = read_cleaned(spark, store)
     assert out.count() == out.select("unique_id").distinct().count() == clean(housing).count()
+
+
+def test_repeated_batch_rewrites_nothing(spark, odd_dir, tmp_path):
+    import json
+
+    housing = load(spark, odd_dir, "housing")
+    store = str(tmp_path / "store")
+    merge_batch(spark, housing, store, "b0")
+    merge_batch(spark, housing.limit(300), store, "b1")
+    with open(os.path.join(store, "manifest", "0000000001.json")) as f:
+        assert json.load(f)["buckets"] == {}
+    assert read_cleaned(spark, store).count() == clean(housing).count()

@@ -58,20 +58,31 @@ def merge_batch(spark: SparkSession, batch: DataFrame, location: str, batch_id:
         return
     version = f"{location}/versions/{batch_id}-{uuid.uuid4().hex}"
     new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(PARCEL), F.lit(buckets)).cast("int"))
-    touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-    rows = new
+    touched = _buckets_of(new)
     old_paths = [f"{current[b]}/raw/{BUCKET}={b}" for b in touched if b in current]
-    if old_paths:
-        old = _read_buckets(spark, batch.schema, old_paths)
-        rows = old.unionByName(new)
-    rows = rows.dropDuplicates(["unique_id"])
-    _write_buckets(rows, f"{version}/raw")
-    staged = spark.read.parquet(f"{version}/raw")
-    _write_buckets(clean(staged), f"{version}/clean")
-    entry = {"batch": batch_id, "buckets": {str(b): version for b in touched}}
+    old = _read_buckets(spark, batch.schema, old_paths) if old_paths else None
+    if old is not None:
+        # Rows already received change nothing; only buckets with new sales
+        # are recomputed.
+        new = new.join(old.select("unique_id"), ["unique_id"], "left_anti")
+        touched = _buckets_of(new)
+    entry = {"batch": batch_id, "buckets": {}}
+    if touched:
+        rows = new
+        if old is not None:
+            rows = old.where(F.col(BUCKET).isin(touched)).unionByName(new)
+        _write_buckets(rows.dropDuplicates(["unique_id"]), f"{version}/raw")
+        staged = spark.read.parquet(f"{version}/raw")
+        _write_buckets(clean(staged), f"{version}/clean")
+        entry["buckets"] = {str(b): version for b in touched}
     files.write_text(f"{location}/manifest/{seq:010d}.json", json.dumps(entry))
 
 
+def _buckets_of(df: DataFrame) -> list[int]:
+    """The distinct buckets of a batch (at most ``buckets`` values)."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
 def _write_buckets(df: DataFrame, path: str) -> None:
     """Write rows into ``bucket=k`` folders.  The rebalance hint lets adaptive
     execution cluster rows by bucket into reasonably sized output partitions
