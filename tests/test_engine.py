@@ -12,13 +12,13 @@ STEP = 300_000_000  # five minutes in microseconds
 T0 = 1_741_600_000_000_000
 
 
-def brute_force_bars(ticks: pd.DataFrame):
+def brute_force_bars(ticks: pd.DataFrame, delay: int = 0):
     """Late ticks by an explicit prefix maximum over arrival order, then the
     last priced tick per bucket, silent buckets filled, open bar dropped."""
     t = ticks.sort_values(["received_at", "tick_id"], kind="stable").reset_index(drop=True)
     ts = t["ts"].to_numpy()
     be = (ts // STEP + 1) * STEP
-    late = [i > 0 and ts[:i].max() >= be[i] for i in range(len(t))]
+    late = [i > 0 and ts[:i].max() >= be[i] + delay for i in range(len(t))]
     keep = t[~np.array(late, dtype=bool) & t["mid"].notna()].copy()
     if keep.empty:
         return []
@@ -45,24 +45,28 @@ ticks_strategy = st.lists(
     min_size=1, max_size=60)
 
 
-@settings(max_examples=80, deadline=None)
-@given(ticks_strategy, st.lists(st.integers(1, 59), max_size=4))
-def test_batches_and_restarts_do_not_change_bars(raw, cuts):
+@settings(max_examples=120, deadline=None)
+@given(ticks_strategy, st.lists(st.integers(1, 59), max_size=4),
+       st.sampled_from([0, STEP // 2, STEP, 3 * STEP]))
+def test_batches_and_restarts_do_not_change_bars(raw, cuts, delay):
     rows = []
-    for i, (offset, delay, mid) in enumerate(raw):
+    for i, (offset, lag, mid) in enumerate(raw):
         ts = T0 + offset
-        rows.append((i + 1, ts, ts + delay, mid))
+        rows.append((i + 1, ts, ts + lag, mid))
     frame = as_frame(rows)
     arrival = frame.sort_values(["received_at", "tick_id"], kind="stable").reset_index(drop=True)
     bounds = sorted({c for c in cuts if c < len(arrival)})
-    state, got = SeriesState(STEP), []
+    state, got = SeriesState(STEP, delay=delay), []
     for lo, hi in zip([0, *bounds], [*bounds, len(arrival)]):
         got += state.advance(arrival.iloc[lo:hi])
         state = SeriesState.from_json(state.to_json())
     want = brute_force_bars(frame.assign(ts=frame["ts"].astype("int64"),
-                                         received_at=frame["received_at"].astype("int64")))
-    assert [(b, round(c, 12), f, d) for b, c, f, d in got] == \
-        [(b, round(c, 12), f, d) for b, c, f, d in want]
+                                         received_at=frame["received_at"].astype("int64")), delay)
+    got = [(b, round(c, 12), f, d) for b, c, f, d in got]
+    want = [(b, round(c, 12), f, d) for b, c, f, d in want]
+    # With an allowed delay the last bars wait for later quotes, so a finite
+    # stream has emitted a prefix of the batch bars; with none, all of them.
+    assert got == want if delay == 0 else got == want[:len(got)]
 
 
 def test_replayed_tick_changes_nothing():
@@ -71,3 +75,12 @@ def test_replayed_tick_changes_nothing():
     once = SeriesState(STEP).advance(as_frame(rows))
     twice = SeriesState(STEP).advance(as_frame(rows + [rows[1]]))
     assert once == twice and len(once) == 2
+
+
+def test_delay_keeps_slightly_late_ticks_and_waits():
+    rows = [(1, T0 + 10, T0 + 10, 1.0), (2, T0 + STEP + 10, T0 + STEP + 10, 2.0),
+            (3, T0 + 20, T0 + STEP + 20, 5.0), (4, T0 + 3 * STEP, T0 + 3 * STEP, 3.0)]
+    strict = SeriesState(STEP).advance(as_frame(rows))
+    lenient = SeriesState(STEP, delay=STEP).advance(as_frame(rows))
+    assert strict[0][1] == 1.0
+    assert lenient[0][1] == 5.0

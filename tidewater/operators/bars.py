@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import bucket_end, bucket_start_micros, interval_micros, mid_price
+from tidewater.functions import bucket_end, bucket_start_micros, interval_micros, mid_price, shift
 from tidewater.operators.scan import blocked_running
 
 FIVE_MINUTES = dt.timedelta(minutes=5)
@@ -134,12 +134,13 @@ def splice_history(history: DataFrame, live: DataFrame, by: Sequence[str],
 
 
 def flag_late_ticks(ticks: DataFrame, by: str = "instrument", every: dt.timedelta = FIVE_MINUTES,
-                    block: dt.timedelta = dt.timedelta(minutes=1)) -> DataFrame:
+                    block: dt.timedelta = dt.timedelta(minutes=1),
+                    delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Flag ticks that arrive after their bar has closed (``is_late``).
 
     Arrival order is ``(received_at, tick_id)``.  A tick is late when an
     earlier-arriving tick of the same instrument has ``ts`` at or after the
-    end of this tick's bucket.  The maximum ``ts`` of earlier arrivals is a
+    end of this tick's bucket plus the allowed ``delay``.  The maximum ``ts`` of earlier arrivals is a
     blocked running maximum over arrival-time blocks, so a busy instrument
     is spread over as many tasks as it has blocks.  A repeated delivery of a
     tick (an identical row) gets the same flag as the first one.
@@ -147,7 +148,7 @@ def flag_late_ticks(ticks: DataFrame, by: str = "instrument", every: dt.timedelt
     seen = blocked_running(ticks, [by], ["received_at", "tick_id"],
                            bucket_start_micros("received_at", block), "ts", "_seen", "max",
                            inclusive=False)
-    late = F.coalesce(F.col("_seen") >= bucket_end("ts", every), F.lit(False))
+    late = F.coalesce(F.col("_seen") >= shift(bucket_end("ts", every), delay), F.lit(False))
     return seen.withColumn("is_late", late).drop("_seen")
 
 

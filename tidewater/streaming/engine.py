@@ -9,11 +9,13 @@ and the history cut-off.  No tick or bar history is kept.
 Rules, applied in arrival order ``(received_at, tick_id)``:
 
 * A tick is late when an earlier-arriving tick of the same instrument had a
-  ``ts`` at or after the end of this tick's bucket; late ticks are dropped.
-* A bar is emitted once, when a priced tick opens a later bucket; the
-  buckets in between are emitted as filled bars carrying the close forward,
-  and the last of them (the bar just before the new bucket) is a decision
-  bar.  The open bar is never emitted.
+  ``ts`` at or after the end of this tick's bucket plus the allowed
+  ``delay`` (zero by default); late ticks are dropped.
+* A bar is emitted once, when a priced tick opens a later bucket (and, with
+  an allowed ``delay``, once the time seen has passed the end of every
+  bucket up to that one by ``delay``); the buckets in between are emitted as
+  filled bars carrying the close forward, and the last of them (the bar just
+  before the new bucket) is a decision bar.  The open bar is never emitted.
 * With indicators, only bars later than the instrument's last history bar
   extend the warm-started series; decision bars among them move the
   position.
@@ -22,7 +24,7 @@ Rules, applied in arrival order ``(received_at, tick_id)``:
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -59,11 +61,9 @@ def confirmed_signal(values: list[float | None], spec: IndicatorSpec = SIGNAL_SP
 @dataclass
 class SeriesState:
     step: int
+    delay: int = 0
     max_ts: int = NO_TIME
-    open_be: int | None = None
-    open_ts: int = NO_TIME
-    open_tid: int = NO_TIME
-    open_close: float | None = None
+    pending: list = field(default_factory=list)
     last_hist_be: int | None = None
     indicators: list | None = None
     position: int = 0
@@ -79,7 +79,14 @@ class SeriesState:
     # ------------------------------------------------------------ bars
     def advance(self, ticks: pd.DataFrame) -> list[tuple[int, float, bool, bool]]:
         """Feed new ticks (columns tick_id, ts, received_at, mid); return the
-        bars closed by them as ``(bar_end_us, close, is_filled, is_decision)``."""
+        bars closed by them as ``(bar_end_us, close, is_filled, is_decision)``.
+
+        ``pending`` holds the buckets with ticks that are not emitted yet, as
+        ``[bar_end, close, ts, tick_id]``.  A tick is late when an earlier
+        arrival had ``ts >= bar_end + delay``; a bucket is closed once the
+        latest time seen reaches its end plus ``delay``.  A pending bucket is
+        emitted, with the filled buckets after it, when it and every bucket
+        before the next pending one are closed."""
         if ticks.empty:
             return []
         ticks = ticks.sort_values(["received_at", "tick_id"], kind="stable")
@@ -90,25 +97,26 @@ class SeriesState:
         running = np.maximum.accumulate(ts)
         seen = np.concatenate([[self.max_ts], np.maximum(running[:-1], self.max_ts)])
         self.max_ts = int(max(self.max_ts, running[-1]))
-        keep = (seen < be) & ~np.isnan(mid)
-        if not keep.any():
-            return []
-        kept = pd.DataFrame({"be": be[keep], "ts": ts[keep], "tid": tid[keep], "mid": mid[keep]})
-        last = kept.sort_values(["be", "ts", "tid"], kind="stable").groupby("be", sort=True).tail(1)
-        real = list(zip(last["be"].tolist(), last["mid"].tolist(), last["ts"].tolist(),
-                        last["tid"].tolist()))
-        if self.open_be is not None:
-            b, c, t, i = real[0]
-            if b == self.open_be:
-                if (self.open_ts, self.open_tid) > (t, i):
-                    real[0] = (b, self.open_close, self.open_ts, self.open_tid)
-            else:
-                real.insert(0, (self.open_be, self.open_close, self.open_ts, self.open_tid))
+        keep = (seen < be + self.delay) & ~np.isnan(mid)
+        buckets = {int(b[0]): list(b) for b in self.pending}
+        if keep.any():
+            kept = pd.DataFrame({"be": be[keep], "ts": ts[keep], "tid": tid[keep], "mid": mid[keep]})
+            last = kept.sort_values(["be", "ts", "tid"], kind="stable").groupby("be").tail(1)
+            for b, c, t, i in zip(last["be"].tolist(), last["mid"].tolist(), last["ts"].tolist(),
+                                  last["tid"].tolist()):
+                old = buckets.get(b)
+                if old is None or (t, i) > (old[2], old[3]):
+                    buckets[b] = [b, c, t, i]
+        real = [buckets[b] for b in sorted(buckets)]
         out = []
-        for (b, c, _, _), (nb, _, _, _) in zip(real, real[1:]):
+        while len(real) >= 2:
+            (b, c, _, _), nb = real[0], real[1][0]
+            if self.max_ts < b + self.delay or self.max_ts < nb - self.step + self.delay:
+                break
             for bar in range(b, nb, self.step):
                 out.append((bar, c, bar != b, bar + self.step == nb))
-        self.open_be, self.open_close, self.open_ts, self.open_tid = real[-1]
+            real.pop(0)
+        self.pending = real
         return out
 
     # ------------------------------------------------------------ signals

@@ -77,12 +77,13 @@ def _read_sink(spark, sink, schema):
 
 # ---------------------------------------------------------------- state functions
 
-def _series_fn(mode: str, every: dt.timedelta, units: int):
-    step = interval_micros(every)
+def _series_fn(mode: str, every: dt.timedelta, units: int, delay: dt.timedelta):
+    step, allowed = interval_micros(every), interval_micros(delay)
 
     def fn(key, batches, state):
         instrument = key[0]
-        st = SeriesState.from_json(state.get[0]) if state.exists else SeriesState(step)
+        st = (SeriesState.from_json(state.get[0]) if state.exists
+              else SeriesState(step, delay=allowed))
         frames = list(batches)
         ticks = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
         if mode != "bars" and not st.seeded:
@@ -156,10 +157,12 @@ def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def series_stream(ticks: DataFrame, mode: str, seeds: DataFrame | None = None,
-                  every: dt.timedelta = trading.EVERY, units: int = trading.UNITS) -> DataFrame:
+                  every: dt.timedelta = trading.EVERY, units: int = trading.UNITS,
+                  delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Apply the per-instrument state: ``mode`` is ``'bars'``, ``'signals'``
     or ``'orders'``.  For the last two, ``seeds`` (a static table) is joined
-    to the stream so that each instrument starts from its history."""
+    to the stream so that each instrument starts from its history.  ``delay``
+    is how long after a bar's end its ticks are still accepted."""
     ship_package(ticks.sparkSession)
     schema = {"bars": BAR_SCHEMA, "signals": SIGNAL_SCHEMA, "orders": ORDER_SCHEMA}[mode]
     if mode != "bars":
@@ -167,17 +170,20 @@ def series_stream(ticks: DataFrame, mode: str, seeds: DataFrame | None = None,
             seeds = ticks.sparkSession.createDataFrame([], SEED_SCHEMA)
         ticks = ticks.join(seeds, ["instrument"], "left")
     return ticks.groupBy("instrument").applyInPandasWithState(
-        _series_fn(mode, every, units), schema, STATE_SCHEMA, "append",
+        _series_fn(mode, every, units, delay), schema, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
 
 # ---------------------------------------------------------------- quote jobs
 
 def run_stream_bars(spark: SparkSession, source: str, checkpoint: str | None = None,
-                    sink: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Closed, gap-filled bars from a quote stream, each emitted once."""
+                    sink: str | None = None, max_files_per_trigger: int | None = None,
+                    delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Closed, gap-filled bars from a quote stream, each emitted once; ticks
+    arriving more than ``delay`` after their bar closed are dropped."""
     checkpoint, sink = _locations(spark, "stream_bars", checkpoint, sink)
-    _run(series_stream(tick_stream(spark, source, max_files_per_trigger), "bars"), checkpoint, sink)
+    rows = series_stream(tick_stream(spark, source, max_files_per_trigger), "bars", delay=delay)
+    _run(rows, checkpoint, sink)
     return _read_sink(spark, sink, BAR_SCHEMA)
 
 
