@@ -78,11 +78,25 @@ def close_out(orders: DataFrame, by: Sequence[str], units: int = 10_000,
 
 def with_close_out(orders: DataFrame, by: Sequence[str], units: int = 10_000,
                    time: str = "bar_end") -> DataFrame:
-    """Orders followed by their close-out rows (time NULL, position 0)."""
-    closing = close_out(orders, by, units, time).select(
-        *by, F.lit(None).cast("timestamp").alias(time), "action", "units",
-        F.lit(0).alias("position"))
-    return orders.unionByName(closing)
+    """Orders followed by their close-out rows (time NULL, position 0).
+
+    One window marks each series' last order; that row expands into itself
+    and, when it leaves a position open, the neutralising order.  The
+    orders are computed once, with no union of two copies of the plan.
+    """
+    marked = orders.withColumn(
+        "_last", F.lead(time).over(Window.partitionBy(*by).orderBy(time)).isNull())
+    last = F.col("_last")
+    order_row = F.struct(F.col(time).alias(time), F.col("action").alias("action"),
+                         F.col("units").alias("units"), F.col("position").alias("position"))
+    closing = F.struct(F.lit(None).cast("timestamp").alias(time),
+                       F.lit(ACTIONS[0]).alias("action"),
+                       (-F.col("position").cast("bigint") * F.lit(units)).alias("units"),
+                       F.lit(0).alias("position"))
+    rows = F.array(order_row, F.when(last & (F.col("position") != 0), closing))
+    expanded = marked.select(*by, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_o"))
+    return expanded.select(*by, *[F.col(f"_o.{c}").alias(c)
+                                  for c in (time, "action", "units", "position")])
 
 
 __all__ = ["ACTIONS", "action_label", "close_out", "confirm", "final_positions", "macd_side",
