@@ -154,3 +154,17 @@ def test_staging_overflow_is_null(spark, tmp_path):
     got = sorted(r.v is None for r in temp_table(spark, df, "t_over", schema,
                                                   str(tmp_path / "o")).collect())
     assert got == [False, True]
+
+
+def test_running_total_of_join_equals_total_over_joined_rows(spark):
+    left = deaths_df(spark)
+    left = P.countries(left.unionByName(left.where(F.col("location") == "Alpha States")))
+    right = vacc_df(spark)
+    a = P.running_total_of_join(left, right, ["location", "date"], ["location"], "date",
+                                read_count("new_vaccinations"), "t")
+    joined = P.join_panels(left, right, ["location", "date"]).withColumn(
+        "_n", read_count("new_vaccinations"))
+    b = P.running_total(joined, ["location"], "date", "_n", "t").drop("_n")
+    cols = ["location", "date", "new_vaccinations", "t"]
+    assert sorted(map(tuple, a.select(cols).collect()), key=str) == \
+        sorted(map(tuple, b.select(cols).collect()), key=str)

@@ -52,6 +52,29 @@ def running_total(df: DataFrame, by: Sequence[str], order: str, value, name: str
     return df.join(running, keys, "left")
 
 
+def running_total_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                          by: Sequence[str], order: str, value, name: str) -> DataFrame:
+    """Inner equi-join of ``left`` and ``right`` on ``keys``, with the running
+    total of ``value`` (a column of ``right``) over the joined rows, as
+    :func:`running_total` would add it.
+
+    The daily totals are taken from the two sides before the join: over
+    the joined rows of one key, the sum of ``value`` is the sum over the
+    right rows times the number of left rows.  Both sides are reduced with
+    combining aggregates, so the big join runs once, for the output rows.
+    """
+    keys = list(keys)
+    value = as_col(value)
+    left_n = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_left_rows"))
+    right_sum = right.groupBy(*keys).agg(F.sum(value).alias("_right_sum"))
+    daily = left_n.join(right_sum, keys, "inner").select(
+        *keys, (F.col("_right_sum") * F.col("_left_rows")).alias(name))
+    w = (Window.partitionBy(*by).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = daily.withColumn(name, F.sum(name).over(w))
+    return join_panels(left, right, keys).join(running, keys, "left")
+
+
 def peak_by(df: DataFrame, by: Sequence[str], value, name: str) -> DataFrame:
     """Largest ``value`` per key (NULLs ignored; NULL when none)."""
     return df.groupBy(*by).agg(F.max(as_col(value)).alias(name))
@@ -147,5 +170,6 @@ def text_count_audit(df: DataFrame, table_name: str, columns: Sequence[str]) ->
 
 __all__ = [
     "countries", "join_panels", "max_by_row", "peak_by", "peak_rate_by",
-    "repeated_keys", "running_total", "text_count_audit", "totals", "unmatched_rows",
+    "repeated_keys", "running_total", "running_total_of_join", "text_count_audit", "totals",
+    "unmatched_rows",
 ]

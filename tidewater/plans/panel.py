@@ -67,9 +67,8 @@ def rolling_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     with each location's running vaccination total."""
     left = P.countries(deaths).select("continent", "location", "date", "population")
     right = vaccinations.select("location", "date", "new_vaccinations")
-    joined = P.join_panels(left, right, KEYS).withColumn(
-        "_n", read_count("new_vaccinations"))
-    out = P.running_total(joined, ["location"], "date", "_n", "RollingPeopleVaccinated")
+    out = P.running_total_of_join(left, right, KEYS, ["location"], "date",
+                                  read_count("new_vaccinations"), "RollingPeopleVaccinated")
     return out.select("continent", "location", "date", "population", "new_vaccinations",
                       "RollingPeopleVaccinated")
 
