@@ -170,23 +170,20 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str], id_col: str,
                      kept: str = "kept_unique_id", removed: str = "removed_unique_ids") -> DataFrame:
-    """One row per group of equal ``keys`` with more than one row: its size,
-    the surviving (smallest) id and the other ids in ascending order.
+    """One row per group of equal ``keys`` (NULL equals NULL) with more than
+    one row: its size, the surviving (smallest) id and the other ids in
+    ascending order.  ``id_col`` must be unique.
 
-    Sizes and survivors come from a combining aggregate; ids are gathered
-    only for the rows of groups that really repeat.
+    One aggregate shuffles each row's keys and id once; the id list of a
+    group is, by definition, part of the result.
     """
     keys = list(keys)
-    sizes = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"),
-                                   F.min(id_col).alias(kept))
-             .where(F.col("copies") > 1))
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
-    rows = df.select(*keys, id_col).alias("l").join(sizes.alias("r"), cond, "inner")
-    gathered = rows.where(F.col(f"l.{id_col}") != F.col(f"r.{kept}")).groupBy(
-        *[F.col(f"r.{k}").alias(k) for k in keys], F.col("r.copies").alias("copies"),
-        F.col(f"r.{kept}").alias(kept)).agg(
-        F.sort_array(F.collect_list(F.col(f"l.{id_col}"))).alias(removed))
-    return gathered.select(*keys, "copies", kept, removed)
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(id_col).alias(kept),
+        F.sort_array(F.collect_list(id_col)).alias("_ids"))
+    return (grouped.where(F.col("copies") > 1)
+            .withColumn(removed, F.slice("_ids", 2, F.size("_ids") - 1))
+            .select(*keys, "copies", kept, removed))
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
