@@ -127,3 +127,17 @@ def test_empty_stream_gives_empty_results(spark, tmp_path):
     os.makedirs(src)
     out = jobs.run_stream_bars(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
     assert out.count() == 0 and out.columns == ["instrument", "bar_end", "close", "is_filled"]
+
+
+def test_stream_signals_restart_equals_one_shot(spark, odd_dir, tmp_path):
+    table = _arrival_sorted(os.path.join(odd_dir, "ticks.parquet"))
+    src, ck, sink = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    names = [f"part-{i:03d}.parquet" for i in range(3)]
+    candles = load(spark, odd_dir, "candles")
+    _write_chunks(table.slice(0, table.num_rows // 3), src, names[:1])
+    jobs.run_stream_signals(spark, src, candles, ck, sink)
+    _write_chunks(table.slice(table.num_rows // 3), src, names[1:])
+    got = jobs.run_stream_signals(spark, src, candles, ck, sink, max_files_per_trigger=1)
+    one_shot = jobs.run_stream_signals(spark, os.path.join(odd_dir, "ticks.parque[t]"), candles)
+    assert_same(spark_rows(got), spark_rows(one_shot), "stream_signals")
+    assert got.groupBy("instrument", "bar_end").count().where("count > 1").count() == 0
