@@ -141,3 +141,16 @@ def test_stream_signals_restart_equals_one_shot(spark, odd_dir, tmp_path):
     one_shot = jobs.run_stream_signals(spark, os.path.join(odd_dir, "ticks.parque[t]"), candles)
     assert_same(spark_rows(got), spark_rows(one_shot), "stream_signals")
     assert got.groupBy("instrument", "bar_end").count().where("count > 1").count() == 0
+
+
+def test_resumed_session_equals_one_session(spark, odd_dir, tmp_path):
+    table = _arrival_sorted(os.path.join(odd_dir, "ticks.parquet"))
+    src = str(tmp_path / "in")
+    candles = load(spark, odd_dir, "candles")
+    _write_chunks(table.slice(0, table.num_rows // 2), src, ["part-000.parquet"])
+    jobs.run_trading_session(spark, src, candles, str(tmp_path / "s"))
+    _write_chunks(table.slice(table.num_rows // 2), src, ["part-001.parquet"])
+    resumed = jobs.run_trading_session(spark, src, candles, str(tmp_path / "s"))
+    once = jobs.run_trading_session(spark, os.path.join(odd_dir, "ticks.parque[t]"), candles,
+                                    str(tmp_path / "once"))
+    assert_same(spark_rows(resumed), spark_rows(once), "trading_session")
