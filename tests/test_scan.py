@@ -37,3 +37,13 @@ def test_row_number_matches_window_with_null_keys(spark):
     want = df.withColumn("row_num", F.row_number().over(Window.partitionBy("k").orderBy("o")))
     assert sorted(map(tuple, got.select("k", "o", "row_num").collect()), key=str) == \
         sorted(map(tuple, want.select("k", "o", "row_num").collect()), key=str)
+
+
+def test_repeat_flag_marks_later_copies(spark):
+    rows = [("a", 1, 5), ("a", 1, 5), ("a", 2, 7), (None, 3, 1), (None, 3, 1), (None, 3, 1)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    out = blocked_running(df, ["k"], ["o"], F.lit(0), "v", "m", "max", inclusive=False,
+                          repeat_flag="copy")
+    flags = sorted((r.k is None, r.o, r.copy) for r in out.collect())
+    assert flags == [(False, 1, False), (False, 1, True), (False, 2, False),
+                     (True, 3, False), (True, 3, True), (True, 3, True)]

@@ -143,11 +143,12 @@ def flag_late_ticks(ticks: DataFrame, by: str = "instrument", every: dt.timedelt
     end of this tick's bucket plus the allowed ``delay``.  The maximum ``ts`` of earlier arrivals is a
     blocked running maximum over arrival-time blocks, so a busy instrument
     is spread over as many tasks as it has blocks.  A repeated delivery of a
-    tick (an identical row) gets the same flag as the first one.
+    tick (an identical row) gets the same flag as the first one, and is
+    marked ``is_copy``.
     """
     seen = blocked_running(ticks, [by], ["received_at", "tick_id"],
                            bucket_start_micros("received_at", block), "ts", "_seen", "max",
-                           inclusive=False)
+                           inclusive=False, repeat_flag="is_copy")
     late = F.coalesce(F.col("_seen") >= shift(bucket_end("ts", every), delay), F.lit(False))
     return seen.withColumn("is_late", late).drop("_seen")
 

@@ -30,12 +30,16 @@ def _combine(op: str, carry: Column, local: Column) -> Column:
 
 
 def blocked_running(df: DataFrame, by: Sequence[str], order: Sequence[str], block: Column,
-                    value, name: str, op: str = "sum", inclusive: bool = True) -> DataFrame:
+                    value, name: str, op: str = "sum", inclusive: bool = True,
+                    repeat_flag: str | None = None) -> DataFrame:
     """Add ``name``: the running ``op`` (``'sum'`` or ``'max'``) of ``value``
     over rows of the same ``by`` key up to this row in ``order`` (this row
     included unless ``inclusive`` is false).  NULL values are skipped and the
     result is NULL until the first value.  ``block`` must not decrease along
-    ``order`` within a key, and ``order`` must not tie."""
+    ``order`` within a key, and ``order`` must not tie, except for exact
+    repeats of a row (which then see each other as earlier rows).  With
+    ``repeat_flag``, that column is added: true on a row whose ``order``
+    values equal the previous row's, i.e. on the second and later copies."""
     agg = _AGGS[op]
     # Keys are wrapped in structs so that NULL keys group and join as equal.
     keys = [f"_key{i}" for i in range(len(by))]
@@ -45,12 +49,21 @@ def blocked_running(df: DataFrame, by: Sequence[str], order: Sequence[str], bloc
     frame = Window.partitionBy(*by, "_blk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     t = t.withColumn("_local", agg("_val").over(frame))
+    if repeat_flag:
+        w = Window.partitionBy(*by, "_blk").orderBy(*order)
+        same = [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in order]
+        first = F.lag(F.lit(1)).over(w).isNull()
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        t = t.withColumn(repeat_flag, ~first & cond)
     totals = t.groupBy(*by, "_blk").agg(agg("_val").alias("_total"))
     carry = totals.withColumn("_carry", agg("_total").over(
         Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
     t = t.join(carry.select(*by, "_blk", "_carry"), [*by, "_blk"], "left")
     return t.withColumn(name, _combine(op, F.col("_carry"), F.col("_local"))).drop(
-        "_blk", "_val", "_local", "_carry", *keys).select(*df.columns, name)
+        "_blk", "_val", "_local", "_carry", *keys).select(
+            *df.columns, name, *([repeat_flag] if repeat_flag else []))
 
 
 def blocked_row_number(df: DataFrame, by: Sequence[str], order: str, block: Column,
