@@ -61,11 +61,27 @@ def _locations(spark, job, checkpoint, sink):
     return checkpoint or f"{base}/checkpoint", sink or f"{base}/sink"
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None = None):
+    """Start a streaming query whose state has ``state_partitions`` partitions
+    (default: the cluster's default parallelism).  Spark fixes that number
+    from ``spark.sql.shuffle.partitions`` when a checkpoint is first started
+    and keeps it for the checkpoint's life; the session's own setting is
+    restored once the query has taken its copy of the configuration."""
+    key = "spark.sql.shuffle.partitions"
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(wanted))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(df: DataFrame, checkpoint: str, sink: str, fmt: str = "parquet") -> None:
-    query = (df.writeStream.format(fmt).outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", sink)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (df.writeStream.format(fmt).outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", sink)
+              .trigger(availableNow=True))
+    _start(df.sparkSession, writer).awaitTermination()
 
 
 def _read_sink(spark, sink, schema):
@@ -320,9 +336,9 @@ def run_stream_pnl(spark: SparkSession, source: str, checkpoint: str | None = No
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("ignore").parquet(f"{target}/{batch_id}")
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    _start(spark, writer).awaitTermination()
     return read_pnl(spark, target)
 
 
