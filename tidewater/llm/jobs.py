@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import archive, lines, mixing, page_text, phrases, quality, tokens, urls
+from tidewater.llm import archive, language, lines, mixing, near, page_text, phrases, quality, tokens, urls
 from tidewater.session import run_dir
 from tidewater.sources.tables import load
 
@@ -69,3 +69,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and verdict for every document."""
     return quality.rate_documents(load(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near.near_duplicates(load(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log chance of every document by a language model of the corpus."""
+    return language.score_documents(load(spark, folder, "documents"))

@@ -47,7 +47,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         key = line_key(line, 0)
                         own[key] = own.get(key, 0) + n
                 symbols = int(np.count_nonzero(_SYMBOLS[np.frombuffer(text, np.uint8)]))
-                shape = int(five[a:b - 4].min().view(np.int64)) if b - a > 4 else hash(text)
+                shape = int((five[a:b - 4].min() if b - a > 4 else words.hashes[a:b].sum(dtype=np.uint64)).view(np.int64))
                 rows.append((b - a, chars[b] - chars[a], symbols, again,
                              _repeated(three[a:b - 2], 3) if b - a > 2 else 0, shape))
                 lines.append(list(own))
