@@ -45,16 +45,16 @@ def _pivotal(part: pd.DataFrame) -> pd.DataFrame:
 
     Two rows at a time, a random amount of words moves from one to the other
     until one of them is taken or left.  The expected words of both stay equal
-    to their chances, and the sum of all words doesn't change.
+    to their chances, and the sum of all words doesn't change.  In the only
+    block of a source the last row is drawn by its chance, and what that adds
+    or lacks is made up by other rows, the largest that fit first.
     """
     part = part.sort_values(["mass", "mark"], ascending=[False, True], kind="stable", ignore_index=True)
     p, mass = part["p"].to_numpy().copy(), part["mass"].to_numpy().astype(float)
     marks = part["mark"].to_numpy().astype(np.int64).view(np.uint64)
     chance = (mix(marks ^ mix(np.roll(marks, 1))) >> np.uint64(11)) / 2.0**53
-    held = -1
-    for i in range(len(p)):
-        if not 0 < p[i] < 1:
-            continue
+    held, rounded = -1, np.flatnonzero((p > 0) & (p < 1))
+    for i in rounded:
         if held < 0:
             held = i
             continue
@@ -62,9 +62,15 @@ def _pivotal(part: pd.DataFrame) -> pd.DataFrame:
         down = min(p[held] * mass[held], (1 - p[i]) * mass[i])
         moved = up if chance[i] * (up + down) < down else -down
         first, second = p[held] + moved / mass[held], p[i] - moved / mass[i]
-        first, second = (0.0 if x < 1e-9 else 1.0 if x > 1 - 1e-9 else x for x in (first, second))
-        p[held], p[i] = first, second
-        held = held if 0 < first < 1 else i if 0 < second < 1 else -1
+        p[held], p[i] = (0.0 if x < 1e-9 else 1.0 if x > 1 - 1e-9 else x for x in (first, second))
+        held = held if 0 < p[held] < 1 else i if 0 < p[i] < 1 else -1
+    if held >= 0 and part["blocks"][0] == 1:
+        taken = float(chance[held] < p[held])
+        extra, p[held] = (taken - p[held]) * mass[held], taken
+        for i in rounded:
+            change = mass[i] if p[i] == 0 else -mass[i]
+            if i != held and abs(extra + change) < abs(extra):
+                extra, p[i] = extra + change, 1 - p[i]
     return part.assign(p=p)
 
 
@@ -78,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     rounded in pairs, first in blocks of about ``block_rows`` documents of a
     source, then the one open row of each block against those of other blocks,
     level by level, until a source has one row left.  So the words taken from a
-    source miss its target by less than one document.
+    source come as near to its target as its documents' sizes allow.
 
     Returns the columns of ``docs`` with ``size``, ``source_size``, ``target``
     (of the source) and ``copies``, which replace columns of these names.  Rows
@@ -98,24 +104,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
                     .drop("_s"), "mix_targets")
     per_source = targets.withColumnRenamed("source", "_s")
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    open_rows = (units.join(per_source, units["source"].eqNullSafe(per_source["_s"])).drop("_s")
-                 .withColumn("whole", F.floor(ratio)).withColumn("p", F.when(F.col("size") > 0, ratio - F.floor(ratio)).otherwise(0.0))
-                 .withColumn("mass", F.col("size") * F.col("rows")).withColumn("mark", F.xxhash64(*unit_key))
-                 .withColumn("block", F.pmod(F.xxhash64("mark"), F.ceil(F.col("units") / block_rows))))
-    blocks = targets.agg(F.max(F.ceil(F.col("units") / block_rows))).first()[0] or 1
+    rows = (units.join(per_source, units["source"].eqNullSafe(per_source["_s"])).drop("_s")
+            .withColumn("whole", F.floor(ratio)).withColumn("p", F.when(F.col("size") > 0, ratio - F.floor(ratio)).otherwise(0.0))
+            .withColumn("mass", F.col("size") * F.col("rows")).withColumn("mark", F.xxhash64(*unit_key))
+            .withColumn("blocks", F.ceil(F.col("units") / block_rows)))
     done = None
     while True:
-        level = stage(open_rows.groupBy("source", "block").applyInPandas(_pivotal, open_rows.schema), "mix_level")
-        settled = level.where(~F.col("p").between(1e-12, 1 - 1e-12))
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("mark"), F.col("blocks")))
+        level = stage(rows.groupBy("source", "block").applyInPandas(_pivotal, rows.schema), "mix_level")
+        is_open = (F.col("p") > 0) & (F.col("p") < 1)
+        settled = level.where(~is_open)
         done = settled if done is None else done.unionByName(settled)
-        open_rows = level.where(F.col("p").between(1e-12, 1 - 1e-12))
-        if blocks == 1:
+        rows = level.where(is_open).withColumn("blocks", F.ceil(F.col("blocks") / 1000))
+        if rows.isEmpty():
             break
-        blocks = -(-blocks // 1000)
-        open_rows = open_rows.withColumn("block", F.pmod("block", F.lit(blocks)))
-    last = F.pmod(F.xxhash64("mark", F.lit("last")), F.lit(1 << 30)) / float(1 << 30) < F.col("p")
-    done = done.unionByName(open_rows.withColumn("p", last.cast("double")))
     copies = done.select(*[F.col(c).alias(f"_{c}") for c in unit_key], "source_size", "target",
-                         (F.col("whole") + F.round("p")).cast("long").alias("copies"))
+                         (F.col("whole") + F.col("p")).cast("long").alias("copies"))
     same = [docs[c].eqNullSafe(copies[f"_{c}"]) for c in unit_key]
     return docs.join(copies, same[0] & same[1] & same[2]).drop(*[f"_{c}" for c in unit_key])
