@@ -22,8 +22,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     runs = hash_windows(words.hashes, size)
     sets = []
     for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-        short = hash_windows(words.hashes[a:b], b - a) if b > a else runs[:0]
-        sets.append(np.unique(runs[a:b - size + 1]) if b - a >= size else short)
+        sets.append(np.unique(runs[a:b - size + 1]) if b - a >= size
+                    else hash_windows(words.hashes[a:b], b - a)[:b - a])
     return sets
 
 
