@@ -122,22 +122,21 @@ def find_passages(index: DataFrame, items: DataFrame, size: int = 10, near: int
     blocks = max(1, -(-runs.count() // block_windows))
 
     def search(block: list[tuple[np.ndarray, list[str]]]):
-        rare = defaultdict(list)  # runs by first word, to skip a segment that lacks it at once
-        for terms, names in block:
-            rare[int(terms[0])].append((terms, names))
-        firsts = np.array(sorted(rare), np.uint64)
+        every, places = np.unique(np.concatenate([t for t, _ in block] or [np.zeros(0, np.uint64)]), return_inverse=True)
+        starts = np.cumsum([0, *(len(t) for t, _ in block)])[:-1]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
                     segment = Segment(row)
                     spans, names = defaultdict(list), defaultdict(set)
-                    for first in firsts[np.isin(firsts, segment.terms)] if not near else firsts:
-                        for terms, items_of in rare[int(first)]:
-                            for at in segment.phrase(terms, near).tolist():
-                                doc = int(np.searchsorted(segment.bounds, at, "right"))
-                                spans[doc].append((at, at + len(terms)))
-                                names[doc].update(items_of)
+                    here = np.isin(every, segment.terms)[places]
+                    for k in np.flatnonzero(np.logical_and.reduceat(here, starts)) if block else ():
+                        terms, items_of = block[k]  # all its words occur in the segment
+                        for at in segment.phrase(terms, near).tolist():
+                            doc = int(np.searchsorted(segment.bounds, at, "right"))
+                            spans[doc].append((at, at + len(terms)))
+                            names[doc].update(items_of)
                     docs = sorted(spans)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["segment"]] * len(docs), pa.int64()), pa.array(docs, pa.int64()),
