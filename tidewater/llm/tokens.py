@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,12 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidewater.llm.staging import schema_with
+from tidewater.llm.words import hash_words, pieces, text_bytes
 from tidewater.session import ship_package
 
-#: White space between two letters or digits, where no token can begin before and end after.
-SAFE = re.compile(r"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
-
-
 @lru_cache(maxsize=4)
 def load_counter(path: str):
     """A function from texts to their numbers of tokens, for a ``.json`` file
@@ -36,14 +32,27 @@ def load_counter(path: str):
     return lambda texts: [len(x) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def cut(text: str, most_chars: int) -> list[str]:
-    """Cut a long text at spaces between letters or digits, into parts of about
-    ``most_chars``; their token counts add up to that of the text."""
-    parts, at = [], 0
-    while len(text) - at > most_chars and (space := SAFE.search(text, at + most_chars)):
-        parts.append(text[at:space.start()])
-        at = space.end()
-    return [*parts, text[at:]]
+def count_by_words(texts: pa.Array, encode, known: dict[int, int], batch_bytes: int) -> np.ndarray:
+    """Token counts of texts whose words are encoded alone, each distinct word
+    once.  ``known`` holds the counts of words met before."""
+    words = hash_words(texts, lower=False)
+    distinct, first, where = np.unique(words.hashes, return_index=True, return_inverse=True)
+    counts = np.array([known.get(h, -1) for h in distinct.tolist()], np.int64)
+    new = np.flatnonzero(counts < 0)
+    spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+    data = words.data.tobytes()
+    found, waiting, size = [], [], 0
+    for a, b in spans:
+        waiting.append(data[a:b].decode())
+        size += b - a
+        if size >= batch_bytes:
+            found += encode(waiting)
+            waiting, size = [], 0
+    counts[new] = found + (encode(waiting) if waiting else [])
+    if len(known) > 1_000_000:  # room for the words that are common now
+        known.clear()
+    known.update(zip(distinct[new].tolist(), counts[new].tolist(), strict=True))
+    return np.diff(np.append(0, np.cumsum(counts[where]))[words.bounds])
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, batch_bytes: int = 1 << 18) -> DataFrame:
@@ -51,9 +60,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, batch_bytes
 
     ``tokenizer`` is the path of a vocabulary file that every executor has.  No
     begin, end or other special tokens are added, and texts aren't truncated.
-    Texts are encoded in batches of about ``batch_bytes`` characters and only
-    their lengths are kept.  For a word tokenizer (one that drops white space)
-    longer texts are cut at safe boundaries; others encode each text whole.
+    Texts are encoded in batches of about ``batch_bytes`` and only their lengths
+    are kept.  A tokenizer that drops white space never joins two words, so its
+    texts are cut at every white space, and a word that occurs again isn't
+    encoded again; other tokenizers encode each text whole.
 
     Returns the columns of ``docs`` but for ``text``, with ``n_bytes``,
     ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens), which replace
@@ -66,23 +76,17 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, batch_bytes
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_counter(tokenizer)
         splits = encode(["a b"])[0] == sum(encode(["a", "b"])) and encode(["a  b"])[0] == encode(["a b"])[0]
-        for batch in batches:
-            tokens, sizes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            waiting, rows, chars = [], [], 0
-            for row, text in enumerate(batch.column("text")):
-                text = text.as_py() or ""
-                sizes[row] = len(text.encode())
-                for part in cut(text, batch_bytes // 4) if splits else [text]:
-                    waiting.append(part)
-                    rows.append(row)
-                    chars += len(part)
-                    if chars >= batch_bytes:
-                        np.add.at(tokens, rows, encode(waiting))
-                        waiting, rows, chars = [], [], 0
-            if waiting:
-                np.add.at(tokens, rows, encode(waiting))
+        known: dict[int, int] = {}
+        for batch in (part for whole in batches for part in pieces(whole, "text")):
+            _, bounds = text_bytes(batch.column("text"))
+            if splits:
+                tokens = count_by_words(batch.column("text"), encode, known, batch_bytes)
+            else:
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                cuts = np.flatnonzero(np.diff(bounds[:-1] // batch_bytes, prepend=-1, append=-1))
+                tokens = np.concatenate([encode(texts[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)],
+                [*(batch.column(c) for c in keep), pa.array(np.diff(bounds)), pa.array(tokens), pa.array(tokens > limit)],
                 [*keep, "n_bytes", "n_tokens", "over_limit"])
 
     schema = schema_with(docs.select(*keep), n_bytes="long", n_tokens="long", over_limit="boolean")
