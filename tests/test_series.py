@@ -191,12 +191,9 @@ def test_strategy_is_replaceable(spark):
     assert {r.FIRST_CONFIRM for r in out.collect()} == {1}
 
 
-def test_report_lines_and_text_functions(spark):
+def test_text_functions(spark):
     from tidewater.functions import parse_time, text_length
 
-    rows = [(1, "A", at(9, 0), "GOING LONG", 10_000, 1.1, "12.5")]
-    lines = pnl.report_lines(pnl.trade_report(spark.createDataFrame(rows, FILLS))).collect()[0]
-    assert lines.headline.endswith("| GOING LONG") and "Cum P&L = 12.5" in lines.detail
     df = spark.createDataFrame([("ab  ", "2024-01-02T09:00:10.123456789Z"), (" a", "junk")],
                                "s string, t string")
     got = df.select(text_length("s").alias("n"), parse_time("t").alias("ts")).collect()

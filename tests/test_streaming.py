@@ -22,6 +22,13 @@ def _write_chunks(table: pa.Table, folder, names):
     bounds = [round(i * table.num_rows / len(names)) for i in range(len(names) + 1)]
     for name, lo, hi in zip(names, bounds, bounds[1:]):
         pq.write_table(table.slice(lo, hi - lo), os.path.join(folder, name))
+    _deliver_in_order(folder)
+
+
+def _deliver_in_order(folder):
+    """Give the files increasing modification times, by which Spark takes them."""
+    for k, name in enumerate(sorted(os.listdir(folder))):
+        os.utime(os.path.join(folder, name), (1_700_000_000 + k, 1_700_000_000 + k))
 
 
 def _arrival_sorted(path):
@@ -154,3 +161,24 @@ def test_resumed_session_equals_one_session(spark, odd_dir, tmp_path):
     once = jobs.run_trading_session(spark, os.path.join(odd_dir, "ticks.parque[t]"), candles,
                                     str(tmp_path / "once"))
     assert_same(spark_rows(resumed), spark_rows(once), "trading_session")
+
+
+def test_interrupted_writes_are_made_again(spark, odd_dir, tmp_path):
+    source, candles = os.path.join(odd_dir, "tick[s].parquet"), load(spark, odd_dir, "candles")
+    clean = spark_rows(jobs.run_trading_session(spark, source, candles, str(tmp_path / "clean")))
+    stopped = tmp_path / "stopped"
+    os.makedirs(stopped / "checkpoint-seeds" / "0")  # left by a write that was cut short
+    first = spark_rows(jobs.run_trading_session(spark, source, candles, str(stopped)))
+    assert_same(first, clean, "seeds")
+    closed = stopped / "orders" / "close_out"
+    for marker in closed.glob("*/*/_SUCCESS"):
+        marker.unlink()
+    assert_same(spark_rows(jobs.run_trading_session(spark, source, candles, str(stopped))), clean, "close-out")
+
+
+def test_replayed_pnl_batch_counts_no_fill_twice(spark, odd_dir, tmp_path):
+    source, ck, out = os.path.join(odd_dir, "fill[s].parquet"), tmp_path / "ck", tmp_path / "out"
+    first = spark_rows(jobs.run_stream_pnl(spark, source, str(ck), str(out)))
+    for name in os.listdir(ck / "commits"):  # stopped between publishing and committing
+        os.remove(ck / "commits" / name)
+    assert_same(spark_rows(jobs.run_stream_pnl(spark, source, str(ck), str(out))), first, "stream_pnl")

@@ -60,5 +60,6 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def read_ticks(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quotes as a stream, files taken in arrival order."""
+    """Quotes as a stream.  Spark takes files by modification time, so quotes
+    come in arrival order only if files are delivered with increasing times."""
     return read_stream(spark, source, SCHEMAS["ticks"], max_files_per_trigger=max_files_per_trigger)

@@ -159,10 +159,11 @@ def stored_seeds(spark: SparkSession, candles: DataFrame, checkpoint: str) -> Da
 
     The stream-static join would otherwise recompute the history bars in
     every micro-batch; storing them also makes a restart resume from the
-    same warm start.  An existing seed table is kept (``ignore`` mode)."""
-    path = f"{checkpoint.rstrip('/')}-seeds"
-    seed_states(trading.history_bar_rows(candles)).write.mode("ignore").parquet(path)
-    return spark.read.schema(SEED_SCHEMA).parquet(path)
+    same warm start.  A finished seed table is kept; one whose write was cut
+    short is written again."""
+    path, files = f"{checkpoint.rstrip('/')}-seeds", Files(spark)
+    stored = files.complete(path) or files.write_attempt(seed_states(trading.history_bar_rows(candles)), path)
+    return spark.read.schema(SEED_SCHEMA).parquet(stored)
 
 
 def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -251,7 +252,9 @@ def run_trading_session(spark: SparkSession, source: str, candles: DataFrame,
         F.lit(0).alias("position"))
     done = files.children_numbers(f"{location}/checkpoint/commits")
     last = done[-1] if done else -1
-    closing.write.mode("ignore").parquet(f"{location}/orders/close_out/{last}")
+    target = f"{location}/orders/close_out/{last}"
+    if not files.complete(target):
+        files.write_attempt(closing, target)
     return read_orders(spark, location)
 
 
@@ -261,11 +264,12 @@ def read_orders(spark: SparkSession, location: str) -> DataFrame:
     last stream batch it follows, so ending a session again without new
     quotes finds it in place instead of adding a second one."""
     streamed = _read_sink(spark, f"{location}/orders/stream", ORDER_SCHEMA)
-    ends = Files(spark).children_numbers(f"{location}/orders/close_out")
-    if not ends:
+    files = Files(spark)
+    ends = files.children_numbers(f"{location}/orders/close_out")
+    closed = files.complete(f"{location}/orders/close_out/{ends[-1]}") if ends else None
+    if not closed:
         return streamed
-    closed = spark.read.schema(ORDER_SCHEMA).parquet(f"{location}/orders/close_out/{ends[-1]}")
-    return streamed.unionByName(closed)
+    return streamed.unionByName(spark.read.schema(ORDER_SCHEMA).parquet(closed))
 
 
 # ---------------------------------------------------------------- fill jobs
@@ -327,14 +331,14 @@ def run_stream_pnl(spark: SparkSession, source: str, checkpoint: str | None = No
 
     A streaming aggregation holds one row per instrument in the state store;
     each micro-batch publishes the complete, updated totals as
-    ``<target>/<batch id>``.  A replayed batch finds its folder in place and
-    writes nothing, so no fill counts twice; readers take the latest batch."""
+    ``<target>/<batch id>``.  A replayed batch publishes the same totals once
+    more, so no fill counts twice; readers take the latest finished batch."""
     checkpoint, target = _locations(spark, "stream_pnl", checkpoint, target)
     fills = read_stream(spark, source, FILLS, max_files_per_trigger=max_files_per_trigger)
     totals = cumulative_pnl(fills)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{target}/{batch_id}")
+        Files(spark).write_attempt(batch, f"{target}/{batch_id}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -344,10 +348,12 @@ def run_stream_pnl(spark: SparkSession, source: str, checkpoint: str | None = No
 
 def read_pnl(spark: SparkSession, target: str) -> DataFrame:
     """The latest published P&L totals."""
-    batches = Files(spark).children_numbers(target)
-    if not batches:
+    files = Files(spark)
+    done = (files.complete(f"{target}/{n}") for n in reversed(files.children_numbers(target)))
+    latest = next(filter(None, done), None)
+    if not latest:
         return spark.createDataFrame([], PNL_SCHEMA)
-    return spark.read.schema(PNL_SCHEMA).parquet(f"{target}/{batches[-1]}")
+    return spark.read.schema(PNL_SCHEMA).parquet(latest)
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
