@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import read_count
 from tidewater.operators import panel as P
 from tidewater.plans import panel as jobs
-from tidewater.sources import DEATHS, VACCINATIONS, create_view, register_tables, temp_table
+from tidewater.sources import DEATHS, VACCINATIONS, temp_table
 
 D = dt.date
 
@@ -102,13 +102,22 @@ def test_unmatched_reasons(spark):
     assert out == {("World", 1, "aggregate"), ("Delta", 1, "unknown_location")}
 
 
-def test_view_is_a_stored_query(spark):
-    register_tables(spark, {"deaths": deaths_df(spark), "vaccinations": vacc_df(spark)})
-    view = create_view(spark, "PercentPopulationVaccinated", jobs.ROLLING_VIEW_SQL)
-    assert view.count() == 5
-    more = vacc_df(spark).unionByName(vacc_df(spark).where(F.col("location") == "Beta"))
-    register_tables(spark, {"vaccinations": more})
-    assert spark.table("PercentPopulationVaccinated").count() == 6
+def test_view_shows_rows_that_arrive_later(spark, tmp_path):
+    deaths_df(spark).write.parquet(f"{tmp_path}/deaths.parquet")
+    vacc_df(spark).write.parquet(f"{tmp_path}/vaccinations.parquet")
+    assert jobs.vaccination_coverage_view(spark, str(tmp_path)).count() == 5
+    more = vacc_df(spark).where(F.col("location") == "Beta")
+    more.write.mode("append").parquet(f"{tmp_path}/vaccinations.parquet")
+    rows = spark.table("PercentPopulationVaccinated").where("location = 'Beta'").collect()
+    assert [r.RollingPeopleVaccinated for r in rows] == [100, 100]
+
+
+def test_earlier_snapshot_survives_other_jobs(spark, sf001):
+    first = jobs.vaccination_coverage_snapshot(spark, sf001)
+    rows = first.count()
+    jobs.coverage_report(spark, sf001)
+    jobs.vaccination_coverage_snapshot(spark, sf001)
+    assert first.count() == rows
 
 
 def test_staging_table_is_typed_and_rerunnable(spark, tmp_path):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning as C
-from tidewater.session import table_dir
+from tidewater.session import run_dir
 from tidewater.sources import load, write_table
 
 DATE = "sale_date"
@@ -126,10 +126,10 @@ def housing_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def housing_cleaning(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Whole cleaning job: all steps, one write (replacing an earlier run),
-    and the written table read back."""
+    """Whole cleaning job: all steps, one write to a new location, and the
+    written table read back."""
     return write_table(clean(_housing(spark, folder)),
-                       target or table_dir(spark, "housing_cleaning"))
+                       target or run_dir(spark, "housing_cleaning"))
 
 
 def sale_price_summary(spark: SparkSession, folder: str) -> DataFrame:

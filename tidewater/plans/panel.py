@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from tidewater.functions import percent, read_count
 from tidewater.operators import panel as P
-from tidewater.session import table_dir
-from tidewater.sources import create_view, load, register_tables, temp_table, write_table
+from tidewater.session import run_dir
+from tidewater.sources import create_view, load, table_path, temp_table, write_table
+from tidewater.sources.tables import file_relation, use_utc
 
 KEYS = ["location", "date"]
 COUNT_COLUMNS = {
@@ -36,15 +37,15 @@ STAGING_SCHEMA = T.StructType([
 ])
 
 # The running vaccination query as stored SQL text for the view.  It names
-# the tables ``deaths`` and ``vaccinations``, so every read of the view
-# resolves them again.  It has the same shape as ``rolling_rows``: sums per
-# location and day, a running sum over those, joined back to the rows.
+# its two source tables, so every read of the view resolves them again.  It
+# has the same shape as ``rolling_rows``: sums per location and day, a running
+# sum over those, joined back to the rows.
 ROLLING_VIEW_SQL = r"""
 WITH joined AS (
   SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
          try_cast(nullif(regexp_extract(v.new_vaccinations, '^\\s*([+-]?[0-9]+)\\s*$', 1), '')
                   AS BIGINT) AS n
-  FROM deaths d JOIN vaccinations v ON d.location = v.location AND d.date = v.date
+  FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
   WHERE d.continent IS NOT NULL
 ), daily AS (
   SELECT location, date, SUM(n) AS n FROM joined GROUP BY location, date
@@ -191,22 +192,23 @@ def vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def vaccination_coverage_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage rows materialised into the typed staging table and read back."""
     deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
-    return staged_coverage(spark, deaths, vaccinations, table_dir(spark, STAGING_NAME))
+    return staged_coverage(spark, deaths, vaccinations, run_dir(spark, "vaccination_coverage_snapshot"))
 
 
 def vaccination_coverage_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The running vaccination query stored as view ``PercentPopulationVaccinated``."""
-    deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
-    register_tables(spark, {"deaths": deaths, "vaccinations": vaccinations})
-    return create_view(spark, VIEW_NAME, ROLLING_VIEW_SQL)
+    """The running vaccination query stored as view ``PercentPopulationVaccinated``.
+    The view names the tables' files, so it also shows rows that arrive later."""
+    use_utc(spark)
+    files = {name: file_relation(table_path(folder, name)) for name in ("deaths", "vaccinations")}
+    return create_view(spark, VIEW_NAME, ROLLING_VIEW_SQL.format(**files))
 
 
 def coverage_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Whole panel job: typed staging table, published coverage table and a
-    view over it.  Reruns replace the earlier output."""
+    view over it.  A rerun writes new tables and points the view to them."""
     deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
-    staged = staged_coverage(spark, deaths, vaccinations, table_dir(spark, STAGING_NAME))
-    published = write_table(staged, target or table_dir(spark, "coverage_report"))
+    staged = staged_coverage(spark, deaths, vaccinations, run_dir(spark, "coverage_report_staging"))
+    published = write_table(staged, target or run_dir(spark, "coverage_report"))
     published.createOrReplaceTempView(VIEW_NAME)
     return spark.table(VIEW_NAME)
 

@@ -19,7 +19,9 @@ from tidewater.operators import pnl
 from tidewater.operators import signals as S
 from tidewater.operators.indicators import IndicatorSpec, with_indicators
 from tidewater.functions import bucket_end, read_money
+from tidewater.session import run_dir
 from tidewater.sources import load
+from tidewater.sources.files import Files
 
 AS_OF = dt.datetime(2025, 3, 9, 22, 18, tzinfo=dt.timezone.utc)
 DAYS = 5
@@ -92,6 +94,27 @@ def orders_from(decisions: DataFrame, signal: str = "FIRST_CONFIRM",
     return S.position_changes(decisions, BY, "bar_end", signal, units)
 
 
+def end_trading(spark: SparkSession, orders: DataFrame, table: str) -> DataFrame:
+    """Store a finished session's ``orders`` at ``table``, append an order for
+    each position they leave open, and return the appended orders.
+
+    Both parts are written once: ending the same session again finds them, and
+    a part whose write was cut short is written again."""
+    files = Files(spark)
+    placed, closing = f"{table}/placed", f"{table}/close_out"
+    stored = spark.read.parquet(files.complete(placed) or files.write_attempt(orders, placed))
+    return spark.read.parquet(
+        files.complete(closing) or files.write_attempt(S.close_out(stored, BY, UNITS), closing))
+
+
+def read_session_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The orders table that :func:`end_trading` leaves: the placed orders and
+    their close-outs (``bar_end`` NULL, position 0)."""
+    placed, closing = (spark.read.parquet(Files(spark).complete(f"{table}/{part}")) for part in ("placed", "close_out"))
+    return placed.unionByName(closing.select(
+        *BY, F.lit(None).cast("timestamp").alias("bar_end"), "action", "units", F.lit(0).alias("position")))
+
+
 def _tables(spark, folder, *names):
     return [load(spark, folder, n) for n in names]
 
@@ -200,11 +223,12 @@ def position_orders_second_confirm(spark: SparkSession, folder: str) -> DataFram
     return S.with_close_out(orders, BY, UNITS)
 
 
-def order_close_out(spark: SparkSession, folder: str) -> DataFrame:
-    """One neutralising order per instrument left holding a position."""
+def order_close_out(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One neutralising order per instrument left holding a position, appended
+    to the orders table at ``target``."""
     spec = IndicatorSpec(ema_lengths=(5, 10, 20), rsi_length=14, macd=None)
     orders = orders_from(decision_rows(_signals(spark, folder, spec)))
-    return S.close_out(orders, BY, UNITS)
+    return end_trading(spark, orders, target or run_dir(spark, "orders"))
 
 
 def current_signal(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,11 +68,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """The fixed location of a published table, shared by reruns of a job."""
-    return f"{work_dir(spark)}/tidewater/tables/{name}"
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python file APIs can open the path."""
     if path.startswith("file:"):

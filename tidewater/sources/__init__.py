@@ -5,6 +5,7 @@ from tidewater.sources.sinks import (
     cast_to_schema,
     create_view,
     drop_temp_table,
+    read_published,
     register_tables,
     temp_table,
     write_table,
@@ -14,6 +15,6 @@ from tidewater.sources.tables import load, read_stream, read_table, read_ticks,
 __all__ = [
     "CANDLES", "DEATHS", "FILLS", "HOUSING", "SCHEMAS", "TICKS", "VACCINATIONS",
     "cast_to_schema", "create_view", "drop_temp_table", "load", "read_stream",
-    "read_table", "read_ticks", "register_tables", "table_path", "temp_table",
+    "read_published", "read_table", "read_ticks", "register_tables", "table_path", "temp_table",
     "write_table",
 ]

@@ -68,10 +68,10 @@ class Files:
         done = [n for n in self.children_numbers(path) if self.exists(f"{path}/{n}/_SUCCESS")]
         return f"{path}/{done[-1]}" if done else None
 
-    def write_attempt(self, df, path: str) -> str:
+    def write_attempt(self, df, path: str, partition_by=()) -> str:
         """Write ``df`` as the next attempt below ``path``.  Earlier attempts
         stay, so nothing is deleted and their readers aren't disturbed."""
         tried = self.children_numbers(path)
         target = f"{path}/{tried[-1] + 1 if tried else 0}"
-        df.write.parquet(target)
+        df.write.parquet(target, partitionBy=list(partition_by) or None)
         return target

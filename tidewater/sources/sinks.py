@@ -13,19 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.files import Files
 
-def write_table(df: DataFrame, target: str, mode: str = "overwrite",
-                partition_by: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to the path ``target`` and return the table read back.
 
-    ``mode='overwrite'`` replaces an earlier run at the same location, so a
-    rerun over unchanged input leaves identical rows and no leftovers.
+def write_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new version below ``target`` and return it read back.
+
+    Earlier versions stay, so their readers aren't disturbed and a failed run
+    leaves the last good version in place; :func:`read_published` finds it.
     """
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    return df.sparkSession.read.format(fmt).load(target)
+    spark = df.sparkSession
+    return spark.read.parquet(Files(spark).write_attempt(df, target, partition_by))
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished version that :func:`write_table` left at ``target``."""
+    newest = Files(spark).complete(target)
+    if newest is None:
+        raise FileNotFoundError(f"no finished table below {target}")
+    return spark.read.parquet(newest)
 
 
 def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -55,8 +61,8 @@ def temp_table(spark: SparkSession, df: DataFrame, name: str, schema: T.StructTy
     """Materialise ``df`` as a typed staging table and read it back.
 
     Any earlier table of the same name is dropped, the rows are cast to the
-    declared ``schema`` and written to ``location`` (replacing an earlier
-    run), and the stored copy is registered as temporary view ``name``.  The
+    declared ``schema`` and written as a new version below ``location``, and
+    the stored copy is registered as temporary view ``name``.  The
     result is a snapshot: later changes to the inputs do not reach it.
     """
     drop_temp_table(spark, name)

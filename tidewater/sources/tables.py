@@ -13,6 +13,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def file_relation(path: str, fmt: str = "parquet") -> str:
+    """The files below ``path`` as a table name for SQL text.  A stored query
+    that uses it lists the files anew on every read."""
+    return f"{fmt}.`{path.replace('`', '``')}`"
+
+
 def read_table(spark: SparkSession, source: str, schema: T.StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Scan a table by catalog name or by path.
