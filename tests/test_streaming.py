@@ -73,6 +73,7 @@ def test_late_tick_in_next_batch_changes_nothing(spark, tmp_path):
         cols = list(zip(*part))
         pq.write_table(pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)],
                                 schema=schema), f"{src}/{name}.parquet")
+        os.utime(f"{src}/{name}.parquet", (1_700_000_000 + ord(name),) * 2)  # files are read by time
     got = jobs.run_stream_bars(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"),
                                max_files_per_trigger=1).orderBy("bar_end").collect()
     assert [(r.bar_end.strftime("%H:%M"), round(r.close, 6), r.is_filled) for r in got] == [
