@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import schema_with
+from tidewater.llm.staging import schema_with, stage
 from tidewater.llm.words import pieces
 from tidewater.session import ship_package
 
@@ -137,7 +137,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     main element stay even if shared, since pages also quote and copy each
     other; parts that the markup declares to be menus, adverts, comments and
     the like go in any case (see :func:`text_lines`).  A page without a
-    neighbour keeps its other lines.
+    neighbour keeps its other lines.  Only pages with lines outside an article
+    have something to compare, so only those are paired and shuffled.
 
     Returns the columns of ``pages`` but for ``html``, with ``text`` (lines
     joined by a line feed, empty if none) and ``n_chars``, which replace columns
@@ -163,18 +164,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         return rows.mapInArrow(parse, f"{fields}, _lines {line_type}")
 
-    own = F.struct("url", "page_id")
-    ends = pages.groupBy("_folder").agg(F.min(own).alias("first"), F.max(own).alias("last"))
-    ends = ends.select(F.col("_folder").alias("_f"), F.explode(F.array("first", "last")).alias("end")).distinct()
-    near = parsed(pages.join(ends, (F.col("_folder") == F.col("_f")) & F.col("url").eqNullSafe(F.col("end.url"))
-                             & F.col("page_id").eqNullSafe(F.col("end.page_id")), "left_semi"))
+    comparable = F.exists("_lines", lambda x: x["place"] == OUTSIDE)
+    rest = stage(parsed(pages).where(comparable), "page_lines")
     outside = F.transform(F.filter("_lines", lambda x: x["place"] == OUTSIDE), lambda x: x["line"])
-    near = near.groupBy("_folder").agg(F.min(F.struct("url", "page_id", outside.alias("lines"))).alias("_first"),
-                                       F.max(F.struct("url", "page_id", outside.alias("lines"))).alias("_last"))
+    own = F.struct("url", "page_id", outside.alias("lines"))
+    near = rest.groupBy("_folder").agg(F.min(own).alias("_first"), F.max(own).alias("_last"))
     is_first = F.col("url").eqNullSafe(F.col("_first.url")) & F.col("page_id").eqNullSafe(F.col("_first.page_id"))
     alone = is_first & F.col("url").eqNullSafe(F.col("_last.url")) & F.col("page_id").eqNullSafe(F.col("_last.page_id"))
     other = F.when(alone, F.lit(None)).when(is_first, F.col("_last.lines")).otherwise(F.col("_first.lines"))
-    paired = parsed(pages).join(near, "_folder", "left").select(*keep, "_lines", other.alias("_other"))
+    paired = rest.join(near, "_folder", "left").select(*keep, "_lines", other.alias("_other"))
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,4 +187,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [*(batch.column(c) for c in keep), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 [*keep, "text", "n_chars"])
 
-    return paired.mapInArrow(difference, schema_with(pages.select(*keep), text="string", n_chars="long"))
+    compared = paired.mapInArrow(difference, schema_with(pages.select(*keep), text="string", n_chars="long"))
+    text = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")
+    complete = parsed(pages).where(~comparable).select(*keep, text.alias("text"))
+    return complete.withColumn("n_chars", F.length("text").cast("long")).unionByName(compared)
