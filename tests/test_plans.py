@@ -14,7 +14,8 @@ WRITES = {"housing_cleaning", "coverage_report", "vaccination_coverage_snapshot"
 PANDAS_ALLOWED = {"ema_indicators", "rsi_indicator", "macd_indicator", "strategy_signals",
                   "second_confirmation", "decision_bars", "position_orders",
                   "position_orders_second_confirm", "order_close_out", "current_signal",
-                  "order_fill_reconciliation"}
+                  "order_fill_reconciliation", "strategy_backtest", "strategy_parameter_sweep",
+                  "position_pnl_attribution", "house_price_index"}
 BATCH = sorted(set(JOBS) - STREAMING - WRITES)
 
 

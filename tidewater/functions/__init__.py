@@ -3,7 +3,6 @@
 from tidewater.functions.numbers import (
     DECIMAL_TEXT,
     INTEGER_TEXT,
-    MONEY_TYPE,
     is_readable_count,
     mid_price,
     percent,
@@ -31,7 +30,7 @@ from tidewater.functions.time import (
 )
 
 __all__ = [
-    "DECIMAL_TEXT", "INTEGER_TEXT", "MAX_NAME_PARTS", "MONEY_TYPE", "after_first",
+    "DECIMAL_TEXT", "INTEGER_TEXT", "MAX_NAME_PARTS", "after_first",
     "before_first", "bucket_end", "bucket_start_micros", "calendar_day", "day_start",
     "interval_micros", "is_readable_count", "mid_price", "name_parts",
     "part_from_right", "percent", "ratio", "read_count", "read_money", "recode",

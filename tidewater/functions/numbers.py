@@ -12,8 +12,6 @@ from tidewater.functions._cols import as_col
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 # A money amount stored as text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
-# Money is summed exactly as a decimal before it is reported as a double.
-MONEY_TYPE = "decimal(38,12)"
 
 
 def read_count(c) -> Column:
@@ -33,9 +31,9 @@ def is_readable_count(c) -> Column:
 
 
 def read_money(c) -> Column:
-    """Read a decimal amount stored as text as an exact decimal, else NULL."""
+    """Read a decimal amount of any length stored as text as a double, else NULL."""
     digits = F.regexp_extract(as_col(c), DECIMAL_TEXT, 1)
-    return F.nullif(digits, F.lit("")).try_cast(MONEY_TYPE)
+    return F.nullif(digits, F.lit("")).try_cast("double")
 
 
 def ratio(num, den) -> Column:

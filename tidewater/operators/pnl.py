@@ -17,17 +17,15 @@ def trade_report(fills: DataFrame, by: Sequence[str] = ("instrument",),
                  block: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """One row per fill with its parsed P&L and the running total per series.
 
-    Amounts are summed as exact decimals and reported as doubles, so the
-    running total and the grand total agree to the last digit.  The running
-    sum is a blocked scan over ``block``-long spans of fill time, so a busy
-    series is summed by many tasks.
+    The running sum is a blocked scan over ``block``-long spans of fill time,
+    so a busy series is summed by many tasks.
     """
     parsed = fills.withColumn("_pl", read_money("pl"))
     running = blocked_running(parsed, list(by), list(order),
                               bucket_start_micros(order[0], block), "_pl", "_cum")
     return running.select(
         "fill_id", *by, "time", "action", "units", "price",
-        F.col("_pl").cast("double").alias("pl"), F.col("_cum").cast("double").alias("cum_pl"))
+        F.col("_pl").alias("pl"), F.col("_cum").alias("cum_pl"))
 
 
 def cumulative_pnl(fills: DataFrame, by: Sequence[str] = ("instrument",)) -> DataFrame:
@@ -35,7 +33,7 @@ def cumulative_pnl(fills: DataFrame, by: Sequence[str] = ("instrument",)) -> Dat
     pl = read_money("pl")
     return fills.groupBy(*by).agg(
         F.count(F.lit(1)).alias("fills"), F.count(pl).alias("pl_values"),
-        F.sum(pl).cast("double").alias("total_pl"), F.max("time").alias("last_fill_time"))
+        F.sum(pl).alias("total_pl"), F.max("time").alias("last_fill_time"))
 
 
 __all__ = ["cumulative_pnl", "trade_report"]

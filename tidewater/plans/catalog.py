@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.plans import housing, panel, trading
+from tidewater.plans import accounts, housing, panel, trading
 from tidewater.streaming import jobs as streaming
 
 JOBS = {
@@ -25,6 +25,8 @@ JOBS = {
     "panel_repeated_keys": panel.panel_repeated_keys,
     "malformed_count_audit": panel.malformed_count_audit,
     "rolling_weekly_cases": panel.rolling_weekly_cases,
+    "coverage_by_continent": panel.coverage_by_continent,
+    "fatality_by_coverage": panel.fatality_by_coverage,
 }
 
 JOBS.update({
@@ -43,6 +45,7 @@ JOBS.update({
     "housing_null_profile": housing.housing_null_profile,
     "housing_cleaning": housing.housing_cleaning,
     "sale_price_summary": housing.sale_price_summary,
+    "house_price_index": housing.house_price_index,
 })
 
 JOBS.update({
@@ -68,6 +71,11 @@ JOBS.update({
     "cumulative_pnl": trading.cumulative_pnl,
     "order_fill_reconciliation": trading.order_fill_reconciliation,
     "daily_realised_pnl": trading.daily_realised_pnl,
+    "strategy_backtest": accounts.strategy_backtest,
+    "strategy_parameter_sweep": accounts.strategy_parameter_sweep,
+    "mark_to_market": accounts.mark_to_market,
+    "fill_slippage": accounts.fill_slippage,
+    "position_pnl_attribution": accounts.position_pnl_attribution,
 })
 
 

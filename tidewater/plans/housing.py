@@ -14,7 +14,9 @@ of the de-duplication keys and so create new duplicates:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning as C
@@ -141,3 +143,47 @@ def sale_price_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.avg("sale_price").alias("avg_price"), F.min("sale_price").alias("min_price"),
                  F.max("sale_price").alias("max_price"))
             .orderBy("land_use", "sale_year"))
+
+
+def _price_levels(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares price index from totals per pair of quarters (``before``,
+    ``quarter``, ``pairs``, ``growth``: the sum of log price ratios)."""
+    quarters = np.unique(pairs[["before", "quarter"]].to_numpy().ravel())
+    a, b = (np.searchsorted(quarters, pairs[c].to_numpy()) for c in ("before", "quarter"))
+    weight, growth = pairs["pairs"].to_numpy(float), pairs["growth"].to_numpy()
+    n = len(quarters)
+    links, right = np.zeros((n, n)), np.zeros(n)
+    np.add.at(links, (a, b), weight)
+    links += links.T
+    np.fill_diagonal(links, 0)
+    moved = a != b
+    np.add.at(right, b[moved], growth[moved])
+    np.add.at(right, a[moved], -growth[moved])
+    linked = np.arange(n) == 0
+    while (wider := linked | (links[linked] > 0).any(axis=0)).sum() > linked.sum():
+        linked = wider
+    rest = np.flatnonzero(linked)[1:]
+    level = np.where(linked, 0.0, np.nan)
+    normal = np.diag(links.sum(axis=1)) - links
+    level[rest] = np.linalg.solve(normal[np.ix_(rest, rest)], right[rest])
+    sales = np.bincount(b, weight, n).astype(np.int64)
+    index = pd.Series(100 * np.exp(level)).astype(object).where(linked, None)
+    return pd.DataFrame({"quarter": quarters, "repeat_sales": sales, "price_index": index})
+
+
+def house_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly price index from parcels sold more than once (100 in the first
+    quarter), so that a changing mix of properties doesn't move it.
+
+    Spark pairs the sales and adds them up per pair of quarters.  Those totals,
+    whose number depends on the years covered and not on the sales, give the
+    levels in one small least-squares problem.  A quarter that no chain of
+    repeat sales links to the first one has no index."""
+    price = F.col("sale_price")
+    sales = clean(_housing(spark, folder)).where((price > 0) & (price < float("inf")))
+    series = Window.partitionBy(PARCEL).orderBy("SaleDateConverted", ID)
+    quarter = F.trunc("SaleDateConverted", "quarter")
+    pairs = sales.select(quarter.alias("quarter"), F.lag(quarter).over(series).alias("before"),
+                         F.log(price / F.lag(price).over(series)).alias("growth")).where("before IS NOT NULL")
+    totals = pairs.groupBy("before", "quarter").agg(F.count("*").alias("pairs"), F.sum("growth").alias("growth"))
+    return totals.groupBy().applyInPandas(_price_levels, "quarter date, repeat_sales bigint, price_index double")

@@ -250,6 +250,45 @@ def malformed_count_audit(spark: SparkSession, folder: str) -> DataFrame:
         P.text_count_audit(vaccinations, "vaccinations", COUNT_COLUMNS["vaccinations"]))
 
 
+def coverage_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Vaccination coverage per continent and date on which one of its countries
+    reports; the others count with their latest total.
+
+    The latest totals are summed through their changes: a country adds what its
+    total grew by, and a running sum over the continent's dates gives the rest,
+    so no row per country and date is made up."""
+    deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
+    countries = P.countries(deaths).groupBy("location").agg(
+        F.max_by("continent", "date").alias("continent"),
+        F.max_by("population", F.when(F.col("population").isNotNull(), F.col("date"))).alias("population"))
+    countries = countries.where(F.col("population").isNotNull())
+    sizes = countries.groupBy("continent").agg(F.sum("population").alias("population"))
+    total = F.col("RollingPeopleVaccinated")
+    daily = rolling_rows(deaths, vaccinations).groupBy(*KEYS).agg(F.max(total).alias("total"))
+    before = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    growth = daily.withColumn("growth", F.col("total") - F.coalesce(F.last("total", True).over(before), F.lit(0)))
+    by_date = (growth.join(countries.select("location", "continent"), "location")
+               .groupBy("continent", "date").agg(F.sum("growth").alias("growth")))
+    so_far = Window.partitionBy("continent").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (by_date.withColumn("RollingPeopleVaccinated", F.sum("growth").over(so_far)).join(sizes, "continent")
+            .select("continent", "date", "population", "RollingPeopleVaccinated",
+                    percent("RollingPeopleVaccinated", "population").alias("PercentPopulationVaccinated")))
+
+
+def fatality_by_coverage(spark: SparkSession, folder: str, width: int = 10) -> DataFrame:
+    """Cases, deaths and deaths per case of all country days by the country's
+    vaccination coverage at the time, in bands of ``width`` percent."""
+    deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
+    coverage = coverage_rows(deaths, vaccinations).groupBy(*KEYS).agg(F.max("PercentPopulationVaccinated").alias("coverage"))
+    days = P.countries(deaths).groupBy(*KEYS).agg(
+        F.count("*").alias("rows"), F.sum("new_cases").alias("cases"), F.sum(read_count("new_deaths")).alias("deaths"))
+    so_far = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = days.join(coverage, KEYS, "left").withColumn("coverage", F.last("coverage", True).over(so_far))
+    return (latest.groupBy((F.floor(F.col("coverage") / width) * width).cast("int").alias("coverage_band"))
+            .agg(F.sum("rows").alias("country_days"), F.sum("cases").alias("TotalCases"), F.sum("deaths").alias("TotalDeaths"))
+            .withColumn("DeathPercentage", percent("TotalDeaths", "TotalCases")))
+
+
 def rolling_weekly_cases(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Per location and report day: new cases and their average and sum over
     the ``days`` calendar days ending that day (missing days and NULLs are

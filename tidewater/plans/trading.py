@@ -18,7 +18,7 @@ from tidewater.operators import bars as B
 from tidewater.operators import pnl
 from tidewater.operators import signals as S
 from tidewater.operators.indicators import IndicatorSpec, with_indicators
-from tidewater.functions import bucket_end, read_money
+from tidewater.functions import bucket_start_micros, read_money
 from tidewater.session import run_dir
 from tidewater.sources import load
 from tidewater.sources.files import Files
@@ -115,6 +115,15 @@ def read_session_orders(spark: SparkSession, table: str) -> DataFrame:
         *BY, F.lit(None).cast("timestamp").alias("bar_end"), "action", "units", F.lit(0).alias("position")))
 
 
+def fill_totals(fills: DataFrame) -> DataFrame:
+    """Fills added up per instrument and the bar whose order they answer: their
+    number, first time, total units, and action (NULL when they differ)."""
+    bar_end = F.timestamp_micros(bucket_start_micros("time", EVERY)).alias("bar_end")
+    action = F.when(F.min("action") == F.max("action"), F.min("action"))
+    return fills.groupBy(*BY, bar_end).agg(
+        F.count("*").alias("fills"), F.min("time").alias("fill_time"), action.alias("fill_action"), F.sum("units").alias("fill_units"))
+
+
 def _tables(spark, folder, *names):
     return [load(spark, folder, n) for n in names]
 
@@ -276,39 +285,36 @@ def order_fill_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     A fill answers the order of the bar whose end is the start of the fill's
     five-minute bucket (fills come just after a bar end) on the same
-    instrument.  Every order and every fill appears once: ``status`` is
-    ``'matched'`` when action and units agree, ``'mismatched'`` when they do
-    not, ``'order_without_fill'`` or ``'fill_without_order'`` otherwise.
+    instrument.  An order may be filled in parts, so the fills of a bar are
+    added up first.  ``status`` is ``'matched'`` when action and units agree,
+    ``'mismatched'`` when they do not (or the parts name different actions),
+    ``'order_without_fill'`` or ``'fill_without_order'`` otherwise.
     Close-out orders carry no bar and so never match.
     """
     spec = IndicatorSpec(ema_lengths=(5, 10, 20), rsi_length=14, macd=None)
     orders = S.with_close_out(orders_from(decision_rows(_signals(spark, folder, spec))), BY, UNITS)
     (fills,) = _tables(spark, folder, "fills")
-    f = fills.select(
-        "instrument",
-        (bucket_end("time", EVERY) - F.make_dt_interval(mins=F.lit(5))).alias("bar_end"),
-        "fill_id", F.col("time").alias("fill_time"), F.col("action").alias("fill_action"),
-        F.col("units").alias("fill_units"))
+    f = fill_totals(fills)
     o = orders.select("instrument", "bar_end", F.col("action").alias("order_action"),
                       F.col("units").alias("order_units"), F.lit(True).alias("_order"))
     both = o.join(f, ["instrument", "bar_end"], "full_outer")
     status = (F.when(F.col("_order").isNull(), F.lit("fill_without_order"))
-              .when(F.col("fill_id").isNull(), F.lit("order_without_fill"))
+              .when(F.col("fills").isNull(), F.lit("order_without_fill"))
               .when((F.col("order_action") == F.col("fill_action"))
                     & (F.col("order_units") == F.col("fill_units")), F.lit("matched"))
               .otherwise(F.lit("mismatched")))
-    return both.select("instrument", "bar_end", "order_action", "order_units", "fill_id",
+    return both.select("instrument", "bar_end", "order_action", "order_units", "fills",
                        "fill_time", "fill_action", "fill_units", status.alias("status"))
 
 
 def daily_realised_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """Per instrument and UTC day of the fill: fills, readable P&L values,
-    their exact total, and the numbers of winning and losing fills."""
+    their total, and the numbers of winning and losing fills."""
     (fills,) = _tables(spark, folder, "fills")
     pl = read_money("pl")
     return (fills.groupBy("instrument", F.to_date("time").alias("day"))
             .agg(F.count(F.lit(1)).alias("fills"), F.count(pl).alias("pl_values"),
-                 F.sum(pl).cast("double").alias("total_pl"),
+                 F.sum(pl).alias("total_pl"),
                  F.count_if(pl > 0).alias("winning_fills"),
                  F.count_if(pl < 0).alias("losing_fills"))
             .orderBy("instrument", "day"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -275,24 +274,13 @@ def read_orders(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- fill jobs
 
 def _report_fn(key, batches, state):
-    cum = Decimal(state.get[0]) if state.exists and state.get[0] is not None else None
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    pdf = pdf.sort_values(["time", "fill_id"], kind="stable")
-    running = []
-    for value in pdf["_pl"].tolist():
-        if value is not None and not (isinstance(value, float) and pd.isna(value)):
-            cum = Decimal(value) if cum is None else cum + Decimal(value)
-        running.append(None if cum is None else float(cum))
-    state.update((None if cum is None else str(cum),))
-    pl = [None if v is None or (isinstance(v, float) and pd.isna(v)) else float(v)
-          for v in pdf["_pl"].tolist()]
-    yield pd.DataFrame({
-        "fill_id": pdf["fill_id"].astype("int64"), "instrument": pdf["instrument"],
-        "time": pdf["time"], "action": pdf["action"], "units": pdf["units"].astype("int64"),
-        "price": pdf["price"].astype("float64"),
-        "pl": pd.Series(pl, dtype="float64", index=pdf.index),
-        "cum_pl": pd.Series(running, dtype="float64", index=pdf.index)})
+    before = state.get[0] if state.exists else None
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["time", "fill_id"], kind="stable")
+    pl = pdf["_pl"].astype("float64")
+    started = pl.notna().cummax() | (before is not None)
+    pdf["pl"], pdf["cum_pl"] = pl, (pl.fillna(0.0).cumsum() + (before or 0.0)).where(started)
+    state.update((float(pdf["cum_pl"].iloc[-1]) if started.iloc[-1] else None,))
+    yield pdf[REPORT_SCHEMA.names]
 
 
 REPORT_SCHEMA = T.StructType([
@@ -311,8 +299,8 @@ def run_stream_trade_report(spark: SparkSession, source: str, checkpoint: str |
     checkpoint, sink = _locations(spark, "stream_trade_report", checkpoint, sink)
     ship_package(spark)
     fills = read_stream(spark, source, FILLS, max_files_per_trigger=max_files_per_trigger)
-    rows = fills.withColumn("_pl", read_money("pl").cast("string")).groupBy(
-        "instrument").applyInPandasWithState(_report_fn, REPORT_SCHEMA, "cum string", "append",
+    rows = fills.withColumn("_pl", read_money("pl")).groupBy(
+        "instrument").applyInPandasWithState(_report_fn, REPORT_SCHEMA, "cum double", "append",
                                               GroupStateTimeout.NoTimeout)
     _run(rows, checkpoint, sink)
     return _read_sink(spark, sink, REPORT_SCHEMA)
