@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,31 +33,32 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in pieces(whole, "text"):
             words = hash_words(batch.column("text"), lower=False)
-            three, five = hash_windows(words.hashes, 3), hash_windows(words.hashes, 5)
+            three = hash_windows(words.hashes, 3)
             letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
             chars = np.concatenate([[0], np.cumsum(letters[words.ends] - letters[words.starts])])
             rows, lines, sizes = [], [], []
             for row, text in enumerate(batch.column("text")):
                 text = bytes(text.as_buffer() or b"") if text.is_valid else b""
                 a, b = words.bounds[row:row + 2]
-                seen, again, own = set(), 0, {}
+                seen, again, own, whole_text = set(), 0, {}, hashlib.blake2b(digest_size=8)
                 for line in text.split(b"\n"):
-                    if n := len(line.split()):
+                    if n := len(found := line.split()):
+                        whole_text.update(b" ".join(found).lower() + b" ")
                         again += line in seen
                         seen.add(line)
                         key = line_key(line, 0)
                         own[key] = own.get(key, 0) + n
                 symbols = int(np.count_nonzero(_SYMBOLS[np.frombuffer(text, np.uint8)]))
-                shape = int((five[a:b - 4].min() if b - a > 4 else words.hashes[a:b].sum(dtype=np.uint64)).view(np.int64))
                 rows.append((b - a, chars[b] - chars[a], symbols, again,
-                             _repeated(three[a:b - 2], 3) if b - a > 2 else 0, shape))
+                             _repeated(three[a:b - 2], 3) if b - a > 2 else 0,
+                             int.from_bytes(whole_text.digest(), "little", signed=True)))
                 lines.append(list(own))
                 sizes.append(list(own.values()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("host"),
                  *(pa.array(np.array(c, np.int64)) for c in (zip(*rows, strict=True))),
                  pa.array(lines, pa.list_(pa.binary())), pa.array(sizes, pa.list_(pa.int64()))],
-                ["doc_id", "host", *MEASURES, "shape", "lines", "line_words"])
+                ["doc_id", "host", *MEASURES, "text_key", "lines", "line_words"])
 
 
 def rate_documents(docs: DataFrame, host: str = "source", least_words: int = 50, most_repeated: int = 50,
@@ -70,9 +72,9 @@ def rate_documents(docs: DataFrame, host: str = "source", least_words: int = 50,
     documents and more than ``most_line_share`` of all documents of the host
     hold it (without outer white space and letter case), and a document is
     rejected when less than ``least_left`` of its words remain without such
-    lines.  Copies count as one document here (they share the smallest hash of
-    their five-word windows), so that much copied documents aren't taken for
-    boilerplate; duplicate removal deals with those.
+    lines.  Copies, which hold the same words in the same order apart from
+    letter case, count as one document here, so that much copied documents
+    aren't taken for boilerplate; duplicate removal deals with those.
 
     Returns ``doc_id``, the host column, the counts ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``,
@@ -81,14 +83,14 @@ def rate_documents(docs: DataFrame, host: str = "source", least_words: int = 50,
     """
     ship_package(docs.sparkSession)
     ids, hosts = docs.schema["doc_id"].dataType.simpleString(), docs.schema[host].dataType.simpleString()
-    counts = ", ".join(f"{c} bigint" for c in [*MEASURES, "shape"])
+    counts = ", ".join(f"{c} bigint" for c in [*MEASURES, "text_key"])
     rated = stage(docs.select("doc_id", F.col(host).alias("host"), "text").mapInArrow(
         _measure, f"doc_id {ids}, host {hosts}, {counts}, lines array<binary>, line_words array<bigint>")
         .withColumn("row", F.monotonically_increasing_id()), "document_measures")
-    sizes = rated.groupBy("host").agg(F.count_distinct("shape").alias("host_docs"))
-    lines = rated.select("row", "host", "shape", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    lines = lines.select("row", "host", "shape", "line.lines", "line.line_words")
-    frequent = (lines.groupBy("host", "lines").agg(F.count_distinct("shape").alias("docs"))
+    sizes = rated.groupBy("host").agg(F.count_distinct("text_key").alias("host_docs"))
+    lines = rated.select("row", "host", "text_key", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    lines = lines.select("row", "host", "text_key", "line.lines", "line.line_words")
+    frequent = (lines.groupBy("host", "lines").agg(F.count_distinct("text_key").alias("docs"))
                 .where(F.col("docs") > least_line_docs))
     frequent = (frequent.join(sizes.withColumnRenamed("host", "_h"), F.col("host").eqNullSafe(F.col("_h")))
                 .where(F.col("docs") > F.col("host_docs") * most_line_share)
