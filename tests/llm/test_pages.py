@@ -27,6 +27,18 @@ def test_main_text(pages):
                    8: "just text <b> <p", None: ("long " * 50_000).strip()}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='no-sidebar'><div class=menu>Home</div><article>Short</article></div><p>Much more text than that", "Short\nMuch more text than that"),
+    ("<form id=f><div id='with-header'><div class=nav>Home</div><p>The whole story</div></form>", "The whole story"),
+    ("<main><div class='has-sidebar'><p>The whole story</p><aside>Ad</aside></div></main>", "The whole story"),
+    ("<article>Post</article><div id=comments><article>A long reply to it</article></div>", "Post"),
+    ("<article>The story</article><form>Mail</form><div class=sidebar><article>Teaser</article></div>", "The story"),
+    ("<p>The whole story<div class=sidebar><aside><article>Teaser</article></aside></div>", "The whole story"),
+])
+def test_blocks_around_the_whole_text_are_kept(page, text):
+    assert "\n".join(line for line, _ in page_text.text_lines(page)) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     import random
 

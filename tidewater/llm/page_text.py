@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ _AROUND_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|reply|share|sharing|sidebar|signup|social|"
     r"sponsor(?:ed)?|subscribe|widget)(?:[^a-z]|$)", re.IGNORECASE)
+#: Names of parts that may be longer than the text they go with.
+_REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|replies|reply)(?:[^a-z]|$)", re.IGNORECASE)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,6 +37,18 @@ _SPACES = re.compile(f"[{_SPACE}]+")
 OUTSIDE, ARTICLE = 0, 1
 
 
+@dataclass
+class _Block:
+    """A form or named element, and how much text it holds."""
+
+    at: int
+    before: int  # characters of text before it
+    replies: bool
+    size: int | None = None
+    main: bool = False
+    article: bool = False
+
+
 def text_lines(page: str) -> list[tuple[str, int]]:
     """The lines of text of a page, each with its place.
 
@@ -41,12 +56,29 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     space turned into single spaces.  Text that the markup declares to be a
     menu, header, footer, sidebar, notice, advert, form, comment or the like is
     left out.  The place is ARTICLE inside an article or main element.
+
+    Forms and names such as ``no-sidebar`` also stand around whole pages.  So a
+    form or named block stays if it holds the main element, most of the page's
+    text (comments and the like only if no article is outside such blocks), or
+    an article when there is none outside.
     """
+    lines, blocks, size = _read_lines(page, frozenset())
+    spoken = any(place == ARTICLE for _, place in lines)
+    kept = frozenset(x.at for x in blocks if x.main or x.article and not spoken
+                     or 2 * x.size > size and not (x.replies and spoken))
+    return _read_lines(page, kept)[0] if kept else lines
+
+
+def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]], list[_Block], int]:
+    """The lines of a page without the parts around its text, the forms and
+    named blocks among those parts, and the characters of text in all.  Blocks
+    that begin at a place in ``kept`` aren't such parts."""
     lines: list[tuple[str, int]] = []
     words: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, around the text, within an article
+    open_tags: list[tuple[str, bool, bool, _Block | None]] = []  # name, around the text, within an article
+    blocks: list[_Block] = []
     around = article = 0
-    at = 0
+    at = size = 0
 
     def close_line():
         if words:
@@ -56,8 +88,11 @@ def text_lines(page: str) -> list[tuple[str, int]]:
                 lines.append((line, ARTICLE if article else OUTSIDE))
 
     for mark in _MARKUP.finditer(page):
-        if not around and mark.start() > at:
-            words.append(page[at:mark.start()])
+        if mark.start() > at:
+            text = page[at:mark.start()]
+            size += len(text.strip(_SPACE))
+            if not around:
+                words.append(text)
         at = mark.end()
         name = (mark[3] or "").lower()
         if not name:
@@ -70,25 +105,44 @@ def text_lines(page: str) -> list[tuple[str, int]]:
                 close_line() if any(x[1] or x[2] for x in open_tags[place:]) else None
                 around -= sum(x[1] for x in open_tags[place:])
                 article -= sum(x[2] for x in open_tags[place:])
+                for *_, block in open_tags[place:]:
+                    if block:
+                        block.size = size - block.before
                 del open_tags[place:]
         elif name not in _VOID and not mark[4].endswith("/"):
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
-                around -= open_tags[-1][1]
-                open_tags.pop()
+                *_, block = last = open_tags.pop()
+                around -= last[1]
+                if block:
+                    block.size = size - block.before
             main = name in ("article", "main")
             named = " ".join(_NAMES.findall(mark[4]))
-            out = name not in ("html", "body") and not main and (
-                name in _AROUND and not (name == "header" and article) or bool(_AROUND_NAMES.search(named))
-                or bool(_HIDDEN.search(mark[4])))
+            around_tag = name in _AROUND and not (name == "header" and article)
+            hidden = bool(_HIDDEN.search(mark[4]))
+            out = (name not in ("html", "body") and not main and mark.start() not in kept
+                   and (around_tag or hidden or bool(_AROUND_NAMES.search(named))))
+            block = None
             if out:
                 close_line()
-            open_tags.append((name, out, main))
+                if not hidden and (name == "form" or not around_tag):
+                    block = _Block(mark.start(), size, bool(_REPLIES.search(named)))
+                    blocks.append(block)
+            elif main and around and all(x[3] for x in open_tags if x[1]):
+                for *_, outer in open_tags:
+                    if outer:
+                        outer.main |= name == "main"
+                        outer.article = True
+            open_tags.append((name, out, main, block))
             around += out
             article += main
+    size += len(page[at:].strip(_SPACE))
     if not around:
         words.append(page[at:])
     close_line()
-    return lines
+    for block in blocks:
+        if block.size is None:
+            block.size = size - block.before
+    return lines, blocks, size
 
 
 def shared_lines(left: list[str], right: list[str]) -> set[int]:
