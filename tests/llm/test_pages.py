@@ -39,6 +39,17 @@ def test_blocks_around_the_whole_text_are_kept(page, text):
     assert "\n".join(line for line, _ in page_text.text_lines(page)) == text
 
 
+def test_pages_are_compared_with_the_nearest_of_their_host(spark):
+    other = "<body><div>Shop</div><div>{}</div><p>{}</p><div>Terms</div>"
+    rows = [(k, f"http://a.org/en/{k}/", PLAIN.format(f"Head {k}", f"story {k}")) for k in range(10, 30)]
+    rows += [(k, f"http://a.org/shop/{k}?x=/", other.format(f"Head {k}", f"story {k}")) for k in range(30, 40)]
+    rows += [(40, "http://b.org/only/one", PLAIN.format("Head 40", "story 40"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    want = {k: f"Head {k}\nstory {k}" for k in range(10, 40)} | {40: "Our site\nHead 40\nstory 40\nAll rights reserved"}
+    for block in (200, 4):
+        assert {r.page_id: r.text for r in page_text.extract_text(pages, block=block).collect()} == want
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     import random
 

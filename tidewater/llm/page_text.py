@@ -181,27 +181,43 @@ def shared_lines(left: list[str], right: list[str]) -> set[int]:
     return found
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def _in_order(pages: DataFrame) -> DataFrame:
+    """Number the pages of all hosts by host and path, in ``_place``."""
+    order = ["_host", "_path", "url", "_row"]
+    ranked = stage(pages.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("_place", F.monotonically_increasing_id()), "page_order")
+    part = F.shiftright("_place", 33)
+    sizes = {r.part: r.n for r in ranked.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect()}
+    before = [0]
+    for k in range(max(sizes, default=0)):
+        before.append(before[-1] + sizes.get(k, 0))
+    starts = F.array(*(F.lit(n).cast("long") for n in before))
+    return ranked.withColumn("_place", starts[part.cast("int")] + F.col("_place").bitwiseAND(F.lit(2**33 - 1)))
+
+
+def extract_text(pages: DataFrame, block: int = 200, reach: int = 3) -> DataFrame:
     """Extract the main text of each page (``page_id``, ``url``, ``html``).
 
-    Each page is paired with a near one by URL: a page of the same host and
-    folder, the one with the first or the last path there.  The text lines of
-    both are aligned by a longest common subsequence, and the lines that they
-    share are deleted as part of the site's frame.  Lines within an article or
+    The pages of a host are ordered by path, and each is paired with the nearest
+    one in that order, of up to ``reach`` on either side, that shares lines with
+    it.  The text lines of both are aligned by a longest common subsequence, and
+    the lines that they share are deleted as part of the site's frame.  Lines within an article or
     main element stay even if shared, since pages also quote and copy each
     other; parts that the markup declares to be menus, adverts, comments and
     the like go in any case (see :func:`text_lines`).  A page without a
     neighbour keeps its other lines.  Only pages with lines outside an article
-    have something to compare, so only those are paired and shuffled.
+    have something to compare, so only those are paired and shuffled.  They are
+    compared in ranges of ``block`` pages, which overlap by ``reach``, so neither
+    a large host nor the edge of a range changes a page's partner.
 
     Returns the columns of ``pages`` but for ``html``, with ``text`` (lines
     joined by a line feed, empty if none) and ``n_chars``, which replace columns
-    of these names.  A null html is an empty page; null urls share a folder.
+    of these names.  A null html is an empty page; null urls share a host.
     """
     ship_package(pages.sparkSession)
     keep = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    folder = F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^(?:[^/?#]*://)?([^?#]*/)?", 1)
-    pages = pages.select(*keep, "html", F.lower(folder).alias("_folder"))
+    address = lambda part: F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^(?:[^/?#]*://)?([^/?#]*)([^?#]*?)/?(?:[?#].*)?$", part)
+    pages = pages.select(*keep, "html", F.lower(address(1)).alias("_host"), address(2).alias("_path"))
     line_type = "array<struct<line:string,place:int>>"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,33 +225,46 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for batch in pieces(whole, "html"):
                 lines = [[{"line": a, "place": b} for a, b in text_lines(page or "")] for page in batch.column("html").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in [*keep, "_folder"]),
+                    [*(batch.column(c) for c in [*keep, "_host", "_path"]),
                      pa.array(lines, pa.list_(pa.struct([("line", pa.string()), ("place", pa.int32())])))],
-                    [*keep, "_folder", "_lines"])
+                    [*keep, "_host", "_path", "_lines"])
 
     def parsed(rows: DataFrame) -> DataFrame:
-        schema = rows.select(*keep, "_folder").schema
+        schema = rows.select(*keep, "_host", "_path").schema
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         return rows.mapInArrow(parse, f"{fields}, _lines {line_type}")
 
     comparable = F.exists("_lines", lambda x: x["place"] == OUTSIDE)
-    rest = stage(parsed(pages).where(comparable), "page_lines")
+    rest = stage(parsed(pages).where(comparable).withColumn("_row", F.monotonically_increasing_id()), "page_lines")
     outside = F.transform(F.filter("_lines", lambda x: x["place"] == OUTSIDE), lambda x: x["line"])
-    own = F.struct("url", "page_id", outside.alias("lines"))
-    near = rest.groupBy("_folder").agg(F.min(own).alias("_first"), F.max(own).alias("_last"))
-    is_first = F.col("url").eqNullSafe(F.col("_first.url")) & F.col("page_id").eqNullSafe(F.col("_first.page_id"))
-    alone = is_first & F.col("url").eqNullSafe(F.col("_last.url")) & F.col("page_id").eqNullSafe(F.col("_last.page_id"))
-    other = F.when(alone, F.lit(None)).when(is_first, F.col("_last.lines")).otherwise(F.col("_first.lines"))
-    paired = rest.join(near, "_folder", "left").select(*keep, "_lines", other.alias("_other"))
+    near = _in_order(rest.select("_host", "_path", "url", "_row")).select("_row", "_place")
+    ranges = F.array_distinct(F.array(*(F.floor((F.col("_place") + k) / block) for k in (-reach, 0, reach))))
+    dealt = (rest.select("_row", "_host", outside.alias("_outside")).join(near, "_row")
+             .withColumn("_range", F.explode(ranges)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        """Find the lines that each page of a range shares with its partner."""
+        rows, found = sorted(table.to_pylist(), key=lambda x: x["_place"]), []
+        for k, page in enumerate(rows):
+            if page["_place"] // block != page["_range"]:
+                continue
+            for at in (k + side * step for step in range(1, reach + 1) for side in (-1, 1)):
+                if 0 <= at < len(rows) and rows[at]["_host"] == page["_host"]:
+                    if shared := shared_lines(page["_outside"], rows[at]["_outside"]):
+                        found.append({"_row": page["_row"], "_shared": sorted(shared)})
+                        break
+        return pa.Table.from_pylist(found, pa.schema([("_row", pa.int64()), ("_shared", pa.list_(pa.int32()))]))
+
+    shared = dealt.groupBy("_range").applyInArrow(compare, "_row long, _shared array<int>")
+    paired = rest.join(shared, "_row", "left").select(*keep, "_lines", "_shared")
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for lines, near_lines in zip(batch.column("_lines"), batch.column("_other"), strict=True):
+            for lines, shared_places in zip(batch.column("_lines"), batch.column("_shared"), strict=True):
                 lines = lines.as_py()
                 outer = [k for k, x in enumerate(lines) if x["place"] == OUTSIDE]
-                gone = shared_lines([lines[k]["line"] for k in outer], near_lines.as_py() or []) if outer else ()
-                gone = {outer[k] for k in gone}
+                gone = {outer[k] for k in shared_places.as_py() or ()}
                 texts.append("\n".join(x["line"] for k, x in enumerate(lines) if k not in gone))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
