@@ -50,6 +50,16 @@ def test_pages_are_compared_with_the_nearest_of_their_host(spark):
         assert {r.page_id: r.text for r in page_text.extract_text(pages, block=block).collect()} == want
 
 
+def test_copies_keep_their_text(spark):
+    page = PLAIN.format("One", "story")
+    rows = [(1, "http://a.org/825", page), (2, "http://a.org/825?page=2", page), (3, "http://a.org/826", page + "<p>More")]
+    rows += [(10 + k, f"http://b.org/1?page={k}", page) for k in range(9)] + [(20, "http://b.org/2", PLAIN.format("Two", "tale"))]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    whole = "Our site\nOne\nstory\nAll rights reserved"
+    want = {1: whole, 2: whole, 3: whole + "\nMore", 20: "Two\ntale"} | {10 + k: "One\nstory" for k in range(9)}
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     import random
 

@@ -200,7 +200,9 @@ def extract_text(pages: DataFrame, block: int = 200, reach: int = 3) -> DataFram
 
     The pages of a host are ordered by path, and each is paired with the nearest
     one in that order, of up to ``reach`` on either side, that shares lines with
-    it.  The text lines of both are aligned by a longest common subsequence, and
+    it.  Pages of equal text count as one there, and both pages of a pair must
+    have text besides the shared lines, so a copy doesn't lose its whole text to
+    the other.  The text lines of both are aligned by a longest common subsequence, and
     the lines that they share are deleted as part of the site's frame.  Lines within an article or
     main element stay even if shared, since pages also quote and copy each
     other; parts that the markup declares to be menus, adverts, comments and
@@ -235,11 +237,16 @@ def extract_text(pages: DataFrame, block: int = 200, reach: int = 3) -> DataFram
         return rows.mapInArrow(parse, f"{fields}, _lines {line_type}")
 
     comparable = F.exists("_lines", lambda x: x["place"] == OUTSIDE)
-    rest = stage(parsed(pages).where(comparable).withColumn("_row", F.monotonically_increasing_id()), "page_lines")
+    placed = F.transform("_lines", lambda x: F.concat_ws("\t", x["line"], x["place"].cast("string")))
+    text_key = F.sha2(F.concat_ws("\n", "_host", placed), 256)
+    rest = stage(parsed(pages).where(comparable).withColumn("_row", F.monotonically_increasing_id())
+                 .withColumn("_key", text_key), "page_lines")
     outside = F.transform(F.filter("_lines", lambda x: x["place"] == OUTSIDE), lambda x: x["line"])
-    near = _in_order(rest.select("_host", "_path", "url", "_row")).select("_row", "_place")
+    texts = rest.groupBy("_key").agg(F.min(F.struct("_host", "_path", "url", "_row")).alias("first")).select("first.*")
+    near = _in_order(texts).select("_row", "_place")
     ranges = F.array_distinct(F.array(*(F.floor((F.col("_place") + k) / block) for k in (-reach, 0, reach))))
-    dealt = (rest.select("_row", "_host", outside.alias("_outside")).join(near, "_row")
+    article = F.exists("_lines", lambda x: x["place"] == ARTICLE)
+    dealt = (rest.select("_row", "_key", "_host", outside.alias("_outside"), article.alias("_article")).join(near, "_row")
              .withColumn("_range", F.explode(ranges)))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -250,13 +257,14 @@ def extract_text(pages: DataFrame, block: int = 200, reach: int = 3) -> DataFram
                 continue
             for at in (k + side * step for step in range(1, reach + 1) for side in (-1, 1)):
                 if 0 <= at < len(rows) and rows[at]["_host"] == page["_host"]:
-                    if shared := shared_lines(page["_outside"], rows[at]["_outside"]):
-                        found.append({"_row": page["_row"], "_shared": sorted(shared)})
+                    shared = shared_lines(page["_outside"], rows[at]["_outside"])
+                    if shared and all(x["_article"] or len(x["_outside"]) > len(shared) for x in (page, rows[at])):
+                        found.append({"_key": page["_key"], "_shared": sorted(shared)})
                         break
-        return pa.Table.from_pylist(found, pa.schema([("_row", pa.int64()), ("_shared", pa.list_(pa.int32()))]))
+        return pa.Table.from_pylist(found, pa.schema([("_key", pa.string()), ("_shared", pa.list_(pa.int32()))]))
 
-    shared = dealt.groupBy("_range").applyInArrow(compare, "_row long, _shared array<int>")
-    paired = rest.join(shared, "_row", "left").select(*keep, "_lines", "_shared")
+    shared = dealt.groupBy("_range").applyInArrow(compare, "_key string, _shared array<int>")
+    paired = rest.join(shared, "_key", "left").select(*keep, "_lines", "_shared")
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
