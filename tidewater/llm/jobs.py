@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import archive, language, lines, mixing, near, page_text, phrases, quality, tokens, urls
+from tidewater.llm import alignment, archive, language, lattice, lines, mixing, near, page_text, phrases, quality, tokens, urls, variants
 from tidewater.session import run_dir
 from tidewater.sources.tables import load
 
@@ -79,3 +79,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log chance of every document by a language model of the corpus."""
     return language.score_documents(load(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str, byte_level: str | None = None, sentence_piece: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, by default
+    ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names."""
+    byte_level = byte_level or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    sentence_piece = sentence_piece or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokens(load(spark, folder, "documents"), byte_level, sentence_piece)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of the corpus, after one character was
+    taken from about every 31st distinct word of a document."""
+    return variants.group_variants(variants.count_words(load(spark, folder, "documents"), slip=31))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding."""
+    return lattice.near_vectors(load(spark, folder, "embeddings"))

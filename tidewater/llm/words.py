@@ -78,10 +78,12 @@ def hash_words(column: pa.Array, alphabet: np.ndarray = NOT_SPACE, lower: bool =
     first[offsets[full]] = inside[1:-1][offsets[full]]
     last[offsets[full + 1] - 1] = inside[1:-1][offsets[full + 1] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(_hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each byte range of ``data``, which must go on for eight
+    bytes after the last one."""
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     left = ends - starts
     hashes = left.astype(np.uint64) * _ODD
