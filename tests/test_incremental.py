@@ -1,12 +1,10 @@
 """Merging batches of sales gives the same table as cleaning them all at once."""
 
-import os
-
-
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
 from tidewater.plans.housing import clean
+from tidewater.plans import housing_incremental as inc
 from tidewater.plans.housing_incremental import committed_batches, merge_batch, read_cleaned
 from tidewater.sources import load
 
@@ -41,8 +39,6 @@ def test_later_batch_fills_and_replaces_survivor(spark, tmp_path):
 
 
 def test_resume_after_failed_commit_has_no_duplicates(spark, odd_dir, tmp_path, monkeypatch):
-    from tidewater.plans import housing_incremental as inc
-
     housing = load(spark, odd_dir, "housing")
     first, second = housing.where("unique_id % 2 = 0"), housing.where("unique_id % 2 = 1")
     store = str(tmp_path / "store")
@@ -52,7 +48,7 @@ def test_resume_after_failed_commit_has_no_duplicates(spark, odd_dir, tmp_path,
         raise OSError("simulated failure before the commit")
 
     with monkeypatch.context() as m:
-        m.setattr(inc._Files, "write_text", fail)
+        m.setattr(inc.Files, "write_text", fail)
         try:
             merge_batch(spark, second, store, "b1")
         except OSError:
@@ -65,13 +61,69 @@ def test_resume_after_failed_commit_has_no_duplicates(spark, odd_dir, tmp_path,
     assert out.count() == out.select("unique_id").distinct().count() == clean(housing).count()
 
 
-def test_repeated_batch_rewrites_nothing(spark, odd_dir, tmp_path):
-    import json
+def written(store):
+    """Rows in each version folder, raw and changed."""
+    import pyarrow.dataset as ds
 
+    return {v.name: tuple(ds.dataset(v / part, format="parquet").count_rows() if (v / part).exists() else 0 for part in ("raw", "changes"))
+            for v in (store / "versions").iterdir()}
+
+
+def test_repeated_batch_writes_nothing(spark, odd_dir, tmp_path):
     housing = load(spark, odd_dir, "housing")
-    store = str(tmp_path / "store")
-    merge_batch(spark, housing, store, "b0")
-    merge_batch(spark, housing.limit(300), store, "b1")
-    with open(os.path.join(store, "manifest", "0000000001.json")) as f:
-        assert json.load(f)["buckets"] == {}
-    assert read_cleaned(spark, store).count() == clean(housing).count()
+    merge_batch(spark, housing, str(tmp_path), "b0")
+    before = written(tmp_path)
+    merge_batch(spark, housing.limit(300), str(tmp_path), "b1")
+    after = written(tmp_path)
+    assert [after[v] for v in after if v not in before] in ([], [(0, 0)])
+    assert read_cleaned(spark, str(tmp_path)).count() == clean(housing).count()
+
+
+def test_small_batch_writes_only_rows_of_its_parcels(spark, data_dir, tmp_path):
+    housing = load(spark, f"{data_dir}/sf0.01", "housing")
+    late = housing.orderBy(F.xxhash64("unique_id")).limit(100).cache()
+    early = housing.join(late.select("unique_id"), "unique_id", "left_anti").select(housing.columns)
+    merge_batch(spark, early, str(tmp_path), "early")
+    before = written(tmp_path)
+    merge_batch(spark, late, str(tmp_path), "late")
+    (raw, changed), = (n for v, n in written(tmp_path).items() if v not in before)
+    of_parcels = housing.join(late.select("parcel_id").distinct(), "parcel_id", "left_semi").count()
+    assert raw == 100 and 90 < changed <= of_parcels < 1000
+    assert_same(spark_rows(read_cleaned(spark, str(tmp_path))), spark_rows(clean(housing)), "after the small batch")
+
+
+def test_index_names_only_files_that_can_hold_a_parcel():
+    entries = [{"version": "v1", "raw": [["a", 0, 9], ["b", 10, 19]]}, {"version": "v2", "raw": [["c", 5, 12]]}]
+    assert inc.files_with(entries, {3}) == ["v1/raw/a"]
+    assert inc.files_with(entries, {11, 40}) == ["v1/raw/b", "v2/raw/c"]
+    assert inc.files_with(entries, {30}) == []
+
+
+def test_batches_in_one_pass_equal_single_merges(spark, odd_dir, tmp_path):
+    housing = load(spark, odd_dir, "housing").withColumn("batch", F.concat(F.lit("b"), F.pmod(F.xxhash64("unique_id"), F.lit(5))))
+    whole, single = str(tmp_path / "whole"), str(tmp_path / "single")
+    inc.merge_batches(spark, housing, whole)
+    for k in range(5):
+        merge_batch(spark, housing.where(F.col("batch") == f"b{k}").drop("batch"), single, f"b{k}")
+        if k == 2:
+            inc.compact(spark, single)
+    feeds = [inc.read_changes(spark, store) for store in (whole, single)]
+    assert_same(*(spark_rows(f) for f in feeds), "changes")
+    assert {r.change for r in feeds[0].select("change").distinct().collect()} == {"insert", "update", "delete"}
+    want = spark_rows(clean(housing.drop("batch")))
+    for store in (whole, single):
+        assert_same(spark_rows(read_cleaned(spark, store)), want, store)
+    inc.merge_batches(spark, housing, single)
+    assert committed_batches(spark, single) == [f"b{k}" for k in range(5)]
+
+
+def test_changes_applied_in_turn_give_the_cleaned_table(spark, odd_dir):
+    feed = inc.housing_change_feed(spark, odd_dir)
+    table = {}
+    for row in sorted(feed.collect(), key=lambda r: r.month):
+        assert (row.change == "insert") == (row.unique_id not in table)
+        table[row.unique_id] = tuple(row)[2:]
+        if row.change == "delete":
+            del table[row.unique_id]
+    want = clean(load(spark, odd_dir, "housing")).select(feed.columns[2:])
+    assert {r[0]: tuple(r) for r in want.collect()} == table

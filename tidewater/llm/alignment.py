@@ -166,7 +166,7 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def load_aligner(byte_level: str, sentence_piece: str, most: int = 300_000) -> Aligner:
+def load_aligner(byte_level: str, sentence_piece: str, most: int = 150_000) -> Aligner:
     return Aligner(byte_level, sentence_piece, most)
 
 
@@ -248,7 +248,7 @@ def align_tokens(docs: DataFrame, byte_level: str, sentence_piece: str, fan_in:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = load_aligner(byte_level, sentence_piece), TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(part for whole in batches for part in pieces(whole, "text", 1 << 23)):
+        for number, batch in enumerate(part for whole in batches for part in pieces(whole, "text", 1 << 22)):
             data, starts, ends, owner = cut_texts(batch.column("text"))
             place = aligner.places(data, starts, ends)
             kinds, which = np.unique(place, return_inverse=True)

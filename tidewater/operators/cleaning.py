@@ -67,9 +67,11 @@ def peer_candidates(df: DataFrame, by: str, id_col: str, name: str,
     return pairs.withColumn(proposed, F.coalesce(F.col(f"a_{name}"), F.col(f"b_{name}")))
 
 
-def fill_from_peers(df: DataFrame, by: str, name: str) -> DataFrame:
+def fill_from_peers(df: DataFrame, by: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Fill NULL ``name`` from the smallest non-NULL value among the other rows
-    of the same ``by`` key; the row count never changes.
+    of the same ``by`` key; the row count never changes.  ``within`` names
+    columns without NULLs that keep rows apart: each combination of their
+    values is filled as a table of its own.
 
     Donor values are reduced to one row per key with a combining aggregate,
     and only the rows that need a value are joined to them.  Every other row
@@ -77,8 +79,8 @@ def fill_from_peers(df: DataFrame, by: str, name: str) -> DataFrame:
     """
     needs = F.col(name).isNull() & F.col(by).isNotNull()
     donors = (df.where(F.col(by).isNotNull() & F.col(name).isNotNull())
-              .groupBy(by).agg(F.min(name).alias("_donor")))
-    filled = (df.where(needs).join(donors, [by], "left")
+              .groupBy(by, *within).agg(F.min(name).alias("_donor")))
+    filled = (df.where(needs).join(donors, [by, *within], "left")
               .withColumn(name, F.coalesce(F.col(name), F.col("_donor")))
               .select(*df.columns))
     kept = df.where(F.col(name).isNotNull() | F.col(by).isNull())

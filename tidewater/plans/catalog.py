@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.plans import accounts, housing, panel, trading
+from tidewater.plans import accounts, housing, housing_incremental, panel, trading
 from tidewater.streaming import jobs as streaming
 
 JOBS = {
@@ -46,6 +46,7 @@ JOBS.update({
     "housing_cleaning": housing.housing_cleaning,
     "sale_price_summary": housing.sale_price_summary,
     "house_price_index": housing.house_price_index,
+    "housing_change_feed": housing_incremental.housing_change_feed,
 })
 
 JOBS.update({

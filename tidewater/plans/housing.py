@@ -14,6 +14,8 @@ of the de-duplication keys and so create new duplicates:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,18 +39,19 @@ DROPPED = [OWNER, "tax_district", ADDRESS, DATE]
 
 # ---------------------------------------------------------------- building blocks
 
-def repaired(df: DataFrame) -> DataFrame:
+def repaired(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Steps 1 and 2: dates at midnight and property addresses filled."""
-    return C.fill_from_peers(C.standardize_dates(df, DATE, "SaleDateConverted"), PARCEL, ADDRESS)
+    return C.fill_from_peers(C.standardize_dates(df, DATE, "SaleDateConverted"), PARCEL, ADDRESS, within)
 
 
-def clean(df: DataFrame) -> DataFrame:
-    """Steps 1-7 without the write: one lazy chain the planner can fuse."""
-    out = repaired(df)
+def clean(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Steps 1-7 without the write: one lazy chain the planner can fuse.  Rows
+    that differ in the columns ``within`` are cleaned as separate tables."""
+    out = repaired(df, within)
     out = C.split_first(out, ADDRESS, PROPERTY_PARTS)
     out = C.split_from_right(out, OWNER, OWNER_PARTS)
     out = C.recode_column(out, FLAG)
-    out = C.deduplicate(out, SALE_KEYS, ID)
+    out = C.deduplicate(out, [*SALE_KEYS, *within], ID)
     return C.drop_columns(out, *DROPPED)
 
 

@@ -1,26 +1,23 @@
-"""Incremental cleaning: merge batches of raw sales into the cleaned table.
-
-Filling and de-duplication only ever compare sales of the same parcel, so
-the cleaned rows of a parcel depend on that parcel's raw rows alone.  The
-store keeps raw and cleaned rows in buckets by a hash of the parcel, and a
-batch recomputes only the buckets it touches.
-
-Layout below ``location``:
-
-* ``versions/<batch>-<attempt>/raw/bucket=k`` and ``.../clean/bucket=k`` -
-  the new contents of each bucket the batch touched (the distinct raw rows
-  received so far, and their cleaned rows);
-* ``manifest/<seq>.json`` - one file per merged batch naming, for each
-  touched bucket, the version folder that is now current.
-
-A bucket's current version is the one named by the latest manifest file
-that mentions it.  Writing the manifest file is the commit: a batch whose id
-is already in the manifest is skipped, and a batch that failed before its
-manifest file was written is simply merged again into a fresh attempt
-folder.  Nothing is overwritten or deleted, so a failure at any point leaves
-the previous state readable and no batch is applied twice.  Rows that stop
-surviving vanish with the old version of their bucket; rows whose fill
-changes appear rewritten in the new one.  One writer at a time.
+"""Incremental cleaning: keep the cleaned sales table current as batches of
+raw sales arrive, at a cost that follows the batch.
+
+Filling and de-duplication only ever compare sales of the same parcel, so a
+batch can only change cleaned rows of its own parcels.  The store below
+``location`` therefore grows by what a batch brings and changes:
+
+* ``versions/<n>/raw`` - the raw rows that were new, sorted by ``slot``, a
+  hash of the parcel;
+* ``versions/<n>/changes`` - the cleaned rows that they added, changed or
+  removed: the table's log;
+* ``manifest/<seq>.json`` - the commit of one merge: its batches, its version
+  folder, and the range of slots in each raw file.  This is the index by which
+  the next merge finds the files that can hold its parcels.
+
+The cleaned table is the last state of each row in the log.  :func:`compact`
+writes it and the raw rows out anew, so that later reads and merges meet few
+files.  Nothing is overwritten or deleted: a merge that failed before its
+manifest file was written left no trace in the table and is simply run again,
+and a batch whose id is in the manifest is skipped.  One writer at a time.
 """
 
 from __future__ import annotations
@@ -28,93 +25,163 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidewater.plans.housing import PARCEL, clean
-from tidewater.sources.files import Files as _Files
+from tidewater.operators.cleaning import deduplicate
+from tidewater.plans.housing import DATE, ID, PARCEL, clean
+from tidewater.session import run_dir
+from tidewater.sources import load
+from tidewater.sources.files import Files
 
-BUCKET = "bucket"
+SLOTS = 1 << 16
+BATCH, SEQ = "batch", "batch_seq"
 
 
-def _manifest(files: _Files, location: str) -> tuple[dict[int, str], set[str], int]:
-    """Current version per bucket, merged batch ids, and the next sequence."""
-    current, batches = {}, set()
+def _entries(spark: SparkSession, location: str) -> list[dict]:
+    """The committed merges and compactions, in order."""
+    files = Files(spark)
     names = [n for n in files.children(f"{location}/manifest") if n.endswith(".json")]
-    for name in names:
-        entry = json.loads(files.read_text(f"{location}/manifest/{name}"))
-        batches.add(entry["batch"])
-        current.update({int(k): v for k, v in entry["buckets"].items()})
-    return current, batches, len(names)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, location: str, batch_id: str,
-                buckets: int = 16) -> None:
+    return [json.loads(files.read_text(f"{location}/manifest/{n}")) for n in names]
+
+
+def _current(entries: list[dict]) -> list[dict]:
+    """The entries that make up the table: from the last compaction on."""
+    last = max((k for k, e in enumerate(entries) if e["compacted"]), default=0)
+    return entries[last:]
+
+
+def files_with(entries: list[dict], slots: set[int]) -> list[str]:
+    """The raw files whose range of slots holds one of ``slots``."""
+    return [f"{e['version']}/raw/{name}" for e in entries for name, low, high in e["raw"]
+            if any(low <= s <= high for s in slots)]
+
+
+def _write_raw(rows: DataFrame, version: str) -> list[list]:
+    """Write raw rows in order of their slots; the range of each file."""
+    path = f"{version}/raw"
+    rows.repartitionByRange("slot").sortWithinPartitions("slot").write.parquet(path)
+    found = rows.sparkSession.read.schema(rows.schema).parquet(path).groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.min("slot").alias("low"), F.max("slot").alias("high"))
+    return sorted([r.name, r.low, r.high] for r in found.collect())
+
+
+def _commit(spark: SparkSession, location: str, number: int, entry: dict) -> None:
+    Files(spark).write_text(f"{location}/manifest/{number:010d}.json", json.dumps(entry))
+
+
+def row_changes(new: DataFrame, known: DataFrame) -> DataFrame:
+    """What each batch does to the cleaned table.
+
+    ``new`` holds raw rows with the number of their batch (``batch_seq``),
+    ``known`` all earlier raw rows of the same parcels.  A parcel is cleaned as
+    it stood after each batch that brought it sales, all states in one pass;
+    then each row's states are compared in turn.
+
+    Returns a row for each batch and sale that it added, changed or removed:
+    ``batch_seq``, ``change`` (``insert``, ``update``, ``delete``) and the
+    cleaned columns, for a delete the last ones.
+    """
+    rows = known.withColumn(SEQ, F.lit(-1).cast("long")).unionByName(new)
+    moments = rows.select(F.col(PARCEL).alias("_parcel"), F.col(SEQ).alias("_moment")).distinct()
+    same = F.col(PARCEL).eqNullSafe(F.col("_parcel")) & (F.col(SEQ) <= F.col("_moment"))
+    states = rows.join(moments, same).drop("_parcel", SEQ)
+    cleaned = clean(states, ["_moment"])
+    names = [c for c in cleaned.columns if c not in ("_moment", "slot")]
+    cleaned = cleaned.select("_moment", ID, F.struct(*names).alias("_row"))
+    turn = Window.partitionBy(ID).orderBy("_moment")
+    steps = states.select("_moment", ID).join(cleaned, ["_moment", ID], "left").withColumn("_before", F.lag("_row").over(turn))
+    change = (F.when(F.col("_before").isNull(), "insert").when(F.col("_row").isNull(), "delete").otherwise("update"))
+    steps = steps.where((F.col("_moment") >= 0) & ~F.col("_row").eqNullSafe(F.col("_before")))
+    return steps.select(F.col("_moment").alias(SEQ), change.alias("change"), F.inline(F.array(F.coalesce("_row", "_before"))))
+
+
+def merge_batches(spark: SparkSession, rows: DataFrame, location: str) -> None:
+    """Merge whole raw rows, each with the id of its ``batch``, into the store.
+
+    Batches take effect in ascending order of their ids (text), as if each had
+    been merged by itself, but in one pass.  Batches merged before are skipped,
+    and so are sales received before."""
+    entries = _entries(spark, location)
+    merged = {b for e in entries for b in e["batches"]}
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64(PARCEL), F.lit(SLOTS)).cast("int"))
+    if merged:
+        rows = rows.where(~F.col(BATCH).isin(*merged))
+    seen = rows.agg(F.sort_array(F.collect_set(BATCH)).alias("batches"), F.collect_set("slot").alias("slots")).first()
+    if not seen.batches:
+        return
+    numbers = F.create_map(*(F.lit(x) for k, b in enumerate(seen.batches) for x in (b, len(merged) + k)))
+    rows = deduplicate(rows.withColumn(SEQ, numbers[F.col(BATCH)].cast("long")).drop(BATCH), [ID], SEQ)
+    version = f"{location}/versions/{uuid.uuid4().hex}"
+    paths = files_with(_current(entries), set(seen.slots))
+    stored = rows.drop(SEQ).schema
+    known = spark.read.schema(stored).parquet(*paths) if paths else spark.createDataFrame([], stored)
+    if paths:
+        rows = rows.join(known.select(ID), [ID], "left_anti").select(rows.columns)
+    raw = _write_raw(rows, version)
+    if raw:
+        new = spark.read.schema(rows.schema).parquet(f"{version}/raw")
+        parcels = new.select(F.col(PARCEL).alias("_parcel")).distinct()
+        known = known.join(parcels, F.col(PARCEL).eqNullSafe(F.col("_parcel")), "left_semi")
+        row_changes(new, known).write.parquet(f"{version}/changes")
+    _commit(spark, location, len(entries), {"batches": seen.batches, "version": version, "raw": raw, "compacted": False})
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, location: str, batch_id: str) -> None:
     """Merge one batch of whole raw rows into the store at ``location``."""
-    files = _Files(spark)
-    current, merged, seq = _manifest(files, location)
-    if batch_id in merged:
+    if batch_id in committed_batches(spark, location):
         return
-    version = f"{location}/versions/{batch_id}-{uuid.uuid4().hex}"
-    new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(PARCEL), F.lit(buckets)).cast("int"))
-    touched = _buckets_of(new)
-    old_paths = [f"{current[b]}/raw/{BUCKET}={b}" for b in touched if b in current]
-    old = _read_buckets(spark, batch.schema, old_paths) if old_paths else None
-    if old is not None:
-        # Rows already received change nothing; only buckets with new sales
-        # are recomputed.
-        new = new.join(old.select("unique_id"), ["unique_id"], "left_anti")
-        touched = _buckets_of(new)
-    entry = {"batch": batch_id, "buckets": {}}
-    if touched:
-        rows = new
-        if old is not None:
-            rows = old.where(F.col(BUCKET).isin(touched)).unionByName(new)
-        _write_buckets(rows.dropDuplicates(["unique_id"]), f"{version}/raw")
-        staged = spark.read.parquet(f"{version}/raw")
-        _write_buckets(clean(staged), f"{version}/clean")
-        entry["buckets"] = {str(b): version for b in touched}
-    files.write_text(f"{location}/manifest/{seq:010d}.json", json.dumps(entry))
-
-
-def _buckets_of(df: DataFrame) -> list[int]:
-    """The distinct buckets of a batch (at most ``buckets`` values)."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
-
-
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Write rows into ``bucket=k`` folders.  The rebalance hint lets adaptive
-    execution cluster rows by bucket into reasonably sized output partitions
-    (coalescing small ones, splitting a skewed bucket), which keeps the file
-    count near one per bucket without sending a hot bucket to one task."""
-    df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
-
-
-def _read_buckets(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
-    """Rows of the given ``<version>/raw/bucket=k`` folders with their bucket
-    column; one scan per version folder."""
-    by_base: dict[str, list[str]] = {}
-    for p in paths:
-        by_base.setdefault(p.rsplit("/", 1)[0], []).append(p)
-    with_bucket = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    frames = [spark.read.schema(with_bucket).option("basePath", base).parquet(*group)
-              for base, group in sorted(by_base.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if batch.isEmpty():
+        entries = _entries(spark, location)
+        _commit(spark, location, len(entries), {"batches": [batch_id], "version": "", "raw": [], "compacted": False})
+        return
+    merge_batches(spark, batch.withColumn(BATCH, F.lit(batch_id)), location)
+
+
+def _log(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    return spark.read.parquet(*(f"{e['version']}/changes" for e in entries if e["raw"]))
 
 
 def read_cleaned(spark: SparkSession, location: str) -> DataFrame:
-    """The cleaned table as the merged batches left it."""
-    current, _, _ = _manifest(_Files(spark), location)
-    paths = [f"{v}/clean/{BUCKET}={b}" for b, v in sorted(current.items())]
-    return spark.read.parquet(*paths)
+    """The cleaned table as the merged batches left it: the last state of each
+    row that wasn't removed."""
+    log = _log(spark, _current(_entries(spark, location)))
+    names = [c for c in log.columns if c not in (SEQ, "change")]
+    last = log.groupBy(ID).agg(F.max_by(F.struct("change", *names), SEQ).alias("_last"))
+    return last.where("_last.change <> 'delete'").select(*(f"_last.{c}" for c in names))
+
+
+def read_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Every row that a batch added, changed or removed: ``batch``, ``change``
+    and the cleaned columns."""
+    entries = [e for e in _entries(spark, location) if not e["compacted"]]
+    ids = F.array(*(F.lit(b) for e in entries for b in e["batches"]))
+    log = _log(spark, entries)
+    return log.select(F.get(ids, F.col(SEQ).cast("int")).alias(BATCH), *(c for c in log.columns if c != SEQ))
+
+
+def compact(spark: SparkSession, location: str) -> None:
+    """Write the raw rows and the cleaned table out anew, in order."""
+    entries = _entries(spark, location)
+    current = [e for e in _current(entries) if e["raw"]]
+    if not current:
+        return
+    version = f"{location}/versions/{uuid.uuid4().hex}"
+    raw = _write_raw(spark.read.parquet(*(f"{e['version']}/raw" for e in current)).drop(SEQ), version)
+    table = read_cleaned(spark, location)
+    table.select(F.lit(-1).cast("long").alias(SEQ), F.lit("insert").alias("change"), "*").write.parquet(f"{version}/changes")
+    _commit(spark, location, len(entries), {"batches": [], "version": version, "raw": raw, "compacted": True})
 
 
 def committed_batches(spark: SparkSession, location: str) -> list[str]:
-    """Ids of the batches merged into the store, in commit order."""
-    files = _Files(spark)
-    names = [n for n in files.children(f"{location}/manifest") if n.endswith(".json")]
-    return [json.loads(files.read_text(f"{location}/manifest/{n}"))["batch"] for n in names]
+    """Ids of the batches merged into the store, in the order they took effect."""
+    return [b for e in _entries(spark, location) for b in e["batches"]]
+
+
+def housing_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the cleaned table that each month's new sales added, changed or removed."""
+    location = run_dir(spark, "housing_change_feed")
+    month = F.date_format(F.trunc(DATE, "month"), "yyyy-MM-dd")
+    merge_batches(spark, load(spark, folder, "housing").withColumn(BATCH, month), location)
+    changes = read_changes(spark, location)
+    return changes.select(F.to_date(BATCH).alias("month"), *(c for c in changes.columns if c != BATCH))
