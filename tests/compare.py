@@ -25,9 +25,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -38,7 +38,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    """Order of rows; numbers count to nine digits, so that rounding errors don't change it."""
+    return tuple((x is None, str(type(x)), f"{x:.9g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _equal(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_equal, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-11)
+    return a == b
 
 
 def canonical(rows):
@@ -56,4 +65,4 @@ def duck_rows(con, sql):
 def assert_same(got, want, label=""):
     assert len(got) == len(want), f"{label}: {len(got)} rows, expected {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"{label}: row {i} differs:\n  got  {a}\n  want {b}"
+        assert _equal(a, b), f"{label}: row {i} differs:\n  got  {a}\n  want {b}"

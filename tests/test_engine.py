@@ -1,86 +1,58 @@
-"""The streaming state machine against a brute-force computation on random
-(made-up) quote sequences cut into random micro-batches."""
+"""Bars from random (made-up) quotes cut into random micro-batches equal those of a plain computation."""
 
-import numpy as np
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import datetime as dt
+import random
 
-from tidewater.streaming.engine import SeriesState
-
-STEP = 300_000_000  # five minutes in microseconds
-T0 = 1_741_600_000_000_000
+import pytest
+from pyspark.sql import functions as F
 
+from tidewater.streaming import engine
 
-def brute_force_bars(ticks: pd.DataFrame, delay: int = 0):
-    """Late ticks by an explicit prefix maximum over arrival order, then the
-    last priced tick per bucket, silent buckets filled, open bar dropped."""
-    t = ticks.sort_values(["received_at", "tick_id"], kind="stable").reset_index(drop=True)
-    ts = t["ts"].to_numpy()
-    be = (ts // STEP + 1) * STEP
-    late = [i > 0 and ts[:i].max() >= be[i] + delay for i in range(len(t))]
-    keep = t[~np.array(late, dtype=bool) & t["mid"].notna()].copy()
-    if keep.empty:
-        return []
-    keep["be"] = (keep["ts"] // STEP + 1) * STEP
-    last = keep.sort_values(["be", "ts", "tick_id"]).groupby("be").tail(1).sort_values("be")
-    real = list(zip(last["be"], last["mid"]))
-    out = []
-    for (b, c), (nb, _) in zip(real, real[1:]):
-        for bar in range(b, nb, STEP):
-            out.append((bar, c, bar != b, bar + STEP == nb))
+STEP = 300_000_000  # five minutes in microseconds
+START = 1_741_600_200_000_000
+TICKS = "instrument string, tick_id long, ts long, received_at long, mid double"
+
+
+def plain_bars(ticks, delay):
+    """Late ticks by the highest time before them, then the last priced tick per
+    bucket, silent buckets filled, and the bars closed by the end."""
+    ticks, seen, last = sorted(ticks, key=lambda t: (t[3], t[1])), 0, {}
+    for _, number, ts, _, mid in ticks:
+        end = (ts // STEP + 1) * STEP
+        if seen < end + delay and mid is not None:
+            last[end] = max(last.get(end, (0, 0, 0)), (ts, number, mid))
+        seen = max(seen, ts)
+    ends, out = sorted(last), []
+    for end, following in zip(ends, ends[1:]):
+        if seen < following - STEP + delay:
+            break
+        out += [(bar, last[end][2], bar != end, bar + STEP == following) for bar in range(end, following, STEP)]
     return out
 
 
-def as_frame(rows):
-    df = pd.DataFrame(rows, columns=["tick_id", "ts", "received_at", "mid"])
-    df["ts"] = df["ts"].astype("int64").astype("datetime64[us]")
-    df["received_at"] = df["received_at"].astype("int64").astype("datetime64[us]")
-    return df
-
-
-ticks_strategy = st.lists(
-    st.tuples(st.integers(0, 40 * STEP), st.integers(0, 2 * STEP),
-              st.one_of(st.none(), st.floats(1.0, 2.0))),
-    min_size=1, max_size=60)
-
-
-@settings(max_examples=120, deadline=None)
-@given(ticks_strategy, st.lists(st.integers(1, 59), max_size=4),
-       st.sampled_from([0, STEP // 2, STEP, 3 * STEP]))
-def test_batches_and_restarts_do_not_change_bars(raw, cuts, delay):
-    rows = []
-    for i, (offset, lag, mid) in enumerate(raw):
-        ts = T0 + offset
-        rows.append((i + 1, ts, ts + lag, mid))
-    frame = as_frame(rows)
-    arrival = frame.sort_values(["received_at", "tick_id"], kind="stable").reset_index(drop=True)
-    bounds = sorted({c for c in cuts if c < len(arrival)})
-    state, got = SeriesState(STEP, delay=delay), []
-    for lo, hi in zip([0, *bounds], [*bounds, len(arrival)]):
-        got += state.advance(arrival.iloc[lo:hi])
-        state = SeriesState.from_json(state.to_json())
-    want = brute_force_bars(frame.assign(ts=frame["ts"].astype("int64"),
-                                         received_at=frame["received_at"].astype("int64")), delay)
-    got = [(b, round(c, 12), f, d) for b, c, f, d in got]
-    want = [(b, round(c, 12), f, d) for b, c, f, d in want]
-    # With an allowed delay the last bars wait for later quotes, so a finite
-    # stream has emitted a prefix of the batch bars; with none, all of them.
-    assert got == want if delay == 0 else got == want[:len(got)]
-
-
-def test_replayed_tick_changes_nothing():
-    rows = [(1, T0 + 10, T0 + 10, 1.0), (2, T0 + STEP + 5, T0 + STEP + 5, 2.0),
-            (3, T0 + 2 * STEP + 1, T0 + 2 * STEP + 1, 3.0)]
-    once = SeriesState(STEP).advance(as_frame(rows))
-    twice = SeriesState(STEP).advance(as_frame(rows + [rows[1]]))
-    assert once == twice and len(once) == 2
+def streamed_bars(spark, ticks, cuts, delay):
+    ticks = sorted(ticks, key=lambda t: (t[3], t[1]))
+    open_bars, out = spark.createDataFrame([], engine.OPEN_BARS), []
+    for low, high in zip([0, *cuts], [*cuts, len(ticks)]):
+        batch = spark.createDataFrame(ticks[low:high], TICKS)
+        batch = batch.withColumns({c: F.timestamp_micros(c) for c in ("ts", "received_at")})
+        rows = engine.advance_bars(batch, open_bars, [dt.timedelta(minutes=5)], dt.timedelta(microseconds=delay)).collect()
+        open_bars = spark.createDataFrame(rows, engine.OPEN_BARS)
+        found = engine.emitted_bars(open_bars, dt.timedelta(minutes=5)).withColumn("bar_end", F.unix_micros("bar_end"))
+        out += [(r.instrument, (r.bar_end, r.close, r.is_filled, r.is_decision)) for r in found.collect()]
+    return out
 
 
-def test_delay_keeps_slightly_late_ticks_and_waits():
-    rows = [(1, T0 + 10, T0 + 10, 1.0), (2, T0 + STEP + 10, T0 + STEP + 10, 2.0),
-            (3, T0 + 20, T0 + STEP + 20, 5.0), (4, T0 + 3 * STEP, T0 + 3 * STEP, 3.0)]
-    strict = SeriesState(STEP).advance(as_frame(rows))
-    lenient = SeriesState(STEP, delay=STEP).advance(as_frame(rows))
-    assert strict[0][1] == 1.0
-    assert lenient[0][1] == 5.0
+@pytest.mark.parametrize("delay", [0, STEP // 2, 3 * STEP])
+def test_batches_do_not_change_bars(spark, delay):
+    rng, ticks = random.Random(delay), []
+    for name in ("A", "B", "C", "D", "E", "F"):
+        for k in range(rng.choice([1, 5, 60])):
+            ts = START + rng.randrange(40 * STEP)
+            ticks.append((name, len(ticks), ts, ts + rng.choice([0, 0, rng.randrange(2 * STEP)]), rng.choice([None, *[rng.uniform(1, 2)] * 4])))
+    ticks.append(("G", len(ticks), START, START, None))
+    ticks += rng.sample(ticks, 5)  # replays
+    for cuts in ([], sorted(rng.sample(range(len(ticks)), 3))):
+        got = streamed_bars(spark, ticks, cuts, delay)
+        for name in "ABCDEFG":
+            assert sorted(bar for k, bar in got if k == name) == plain_bars([t for t in ticks if t[0] == name], delay)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tests.compare import spark_rows
+from tests.compare import assert_same, spark_rows
 from tidewater.plans import housing, panel, trading
 from tidewater.sources import load
 
@@ -21,4 +21,4 @@ def test_coverage_cleaning_and_bars_ignore_input_order(spark, odd_dir):
         (trading.live_bar_rows(ticks), trading.live_bar_rows(_scrambled(ticks, 4))),
     ]
     for plain, scrambled in pairs:
-        assert spark_rows(plain) == spark_rows(scrambled)
+        assert_same(spark_rows(scrambled), spark_rows(plain))

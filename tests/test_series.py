@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import bars as B
 from tidewater.operators import pnl
 from tidewater.operators import signals as S
-from tidewater.operators.indicators import IndicatorSpec, indicator_values, with_indicators
+from tests.recurrences import indicator_values
+from tidewater.operators.indicators import IndicatorSpec, with_indicators
 from tidewater.plans import trading
 from tidewater.sources import CANDLES, FILLS, TICKS
 
@@ -167,12 +168,10 @@ def test_trade_report_running_total(spark):
     assert (tot.fills, tot.pl_values, tot.total_pl) == (6, 4, 9.25)
 
 
-def test_series_plan_reduces_ticks_before_python(spark, sf001):
+def test_series_plan_stays_in_built_in_functions(spark, sf001):
     plan = trading.strategy_signals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
-    python_at = plan.find("FlatMapGroupsInPandas")
-    assert python_at >= 0 and plan.find("HashAggregate", python_at) > python_at \
-        or plan.find("SortAggregate", python_at) > python_at
+    assert "InPandas" not in plan and "InArrow" not in plan and "PythonUDF" not in plan
 
 
 def test_align_and_wrappers(spark):
@@ -211,3 +210,27 @@ def test_jobs_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_blocked_sums_equal_the_recurrences_also_when_continued(spark):
+    import random
+
+    rng, rows, series = random.Random(2), [], {}
+    for name, bars in (("long", 1500), ("short", 3), ("block", 256), ("over", 257), (None, 700), ("flat", 600), ("some", 30)):
+        x, series[name] = 100.0, []
+        for i in range(bars):
+            x += 0 if name == "flat" else rng.choice([0, 0, rng.gauss(0, 0.1)])
+            series[name].append(x)
+            rows.append((name, i, x))
+    df = spark.createDataFrame(rows, "name string, bar_end long, close double").repartition(4)
+    for spec in (IndicatorSpec(), IndicatorSpec((1, 2, 50, 300), 1, (5, 35, 5)), IndicatorSpec((5,), None, None)):
+        first = with_indicators(df.where("bar_end < 290"), ["name"], spec=spec, state="state")
+        ends = first.groupBy(F.col("name").alias("_series")).agg(F.max_by("state", "bar_end").alias("start"))
+        rest = df.where("bar_end >= 290").join(ends, F.expr("name <=> _series"), "left").drop("_series")
+        rest = with_indicators(rest, ["name"], spec=spec, start="start").drop("start")
+        for found in (with_indicators(df, ["name"], spec=spec), first.drop("state").unionByName(rest)):
+            got = {(r.name, r.bar_end): list(r)[3:] for r in found.collect()}
+            assert len(got) == len(rows)
+            for name, closes in series.items():
+                for i, want in enumerate(indicator_values(closes, spec)):
+                    assert got[name, i] == [None if w is None else pytest.approx(w, rel=1e-9, abs=1e-9) for w in want]

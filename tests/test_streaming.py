@@ -117,7 +117,7 @@ def test_trading_session_flattens_every_instrument(spark, odd_dir, tmp_path):
                                       load(spark, odd_dir, "candles"), str(tmp_path / "s"))
     sums = orders.groupBy("instrument").agg(F.sum("units").alias("u")).collect()
     assert sums and all(r.u == 0 for r in sums)
-    assert spark.read.parquet(str(tmp_path / "s" / "freshness" / "0")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "s" / "freshness" / "300" / "0")).count() > 0
 
 
 def test_session_rerun_adds_no_second_close_out(spark, odd_dir, tmp_path):
@@ -183,3 +183,27 @@ def test_replayed_pnl_batch_counts_no_fill_twice(spark, odd_dir, tmp_path):
     for name in os.listdir(ck / "commits"):  # stopped between publishing and committing
         os.remove(ck / "commits" / name)
     assert_same(spark_rows(jobs.run_stream_pnl(spark, source, str(ck), str(out))), first, "stream_pnl")
+
+
+def test_strategies_of_one_session_do_not_affect_each_other(spark, odd_dir, tmp_path):
+    table = _arrival_sorted(os.path.join(odd_dir, "ticks.parquet"))
+    src, candles = str(tmp_path / "in"), load(spark, odd_dir, "candles")
+    _write_chunks(table.slice(0, table.num_rows // 2), src, ["part-000.parquet"])
+    jobs.run_trading_session(spark, src, candles, str(tmp_path / "s"), strategies=jobs.STRATEGIES)
+    _write_chunks(table.slice(table.num_rows // 2), src, ["part-001.parquet"])
+    together = jobs.run_trading_session(spark, src, candles, str(tmp_path / "s"), strategies=jobs.STRATEGIES)
+    units = together.groupBy("strategy", "instrument").agg(F.sum("units").alias("u")).collect()
+    assert len({r.strategy for r in units}) == 4 and all(r.u == 0 for r in units)
+    for strategy in jobs.STRATEGIES[2:3]:
+        alone = jobs.run_trading_session(spark, os.path.join(odd_dir, "ticks.parque[t]"), candles, strategies=[strategy])
+        assert_same(spark_rows(alone), spark_rows(together.where(F.col("strategy") == strategy.name)), strategy.name)
+
+
+def test_second_confirmation_trades_in_the_stream_as_in_batch(spark, odd_dir):
+    ticks = load(spark, odd_dir, "ticks")
+    late = B.flag_late_ticks(ticks).where("is_late").select("instrument").distinct()
+    got = jobs.run_stream_orders(spark, os.path.join(odd_dir, "ticks.parque[t]"), load(spark, odd_dir, "candles"),
+                                 strategies=[trading.Strategy(spec=trading.SPEC, target="SEC_CONFIRM")])
+    want = trading.position_orders_second_confirm(spark, odd_dir).where("bar_end is not null")
+    clean = [df.join(late, "instrument", "left_anti") for df in (got.drop("strategy"), want)]
+    assert_same(*(spark_rows(df) for df in clean), "second confirmation")

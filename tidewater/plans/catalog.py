@@ -85,6 +85,7 @@ JOBS.update({
     "stream_signals": streaming.stream_signals,
     "stream_orders": streaming.stream_orders,
     "trading_session": streaming.trading_session,
+    "multi_strategy_session": streaming.multi_strategy_session,
     "stream_pnl": streaming.stream_pnl,
     "stream_trade_report": streaming.stream_trade_report,
 })

@@ -10,6 +10,8 @@ orders of 10,000 units.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,17 +62,20 @@ def series_rows(candles: DataFrame, ticks: DataFrame, live: DataFrame | None = N
     return B.splice_history(hist, live, BY)
 
 
-def signal_rows(series: DataFrame, spec: IndicatorSpec = SPEC) -> DataFrame:
-    """Series with indicators and the trend, momentum and confirmed signals."""
-    feats = with_indicators(series, BY, "bar_end", "close", spec)
+def add_signals(bars: DataFrame, spec: IndicatorSpec = SPEC) -> DataFrame:
+    """The trend, momentum and confirmed signals of bars with indicators."""
     ema = [f"EMA_{n}" for n in spec.ema_lengths]
-    rsi = f"RSI_{spec.rsi_length}"
-    return feats.withColumns({
+    return bars.withColumns({
         "EMA_SIGNAL": S.trend_signal(*ema),
-        "RSI_SIGNAL": S.threshold_signal(rsi, 50.0),
+        "RSI_SIGNAL": S.threshold_signal(f"RSI_{spec.rsi_length}", 50.0),
     }).withColumn("FIRST_CONFIRM", S.confirm("EMA_SIGNAL", "RSI_SIGNAL"))
 
 
+def signal_rows(series: DataFrame, spec: IndicatorSpec = SPEC) -> DataFrame:
+    """Series with indicators and the trend, momentum and confirmed signals."""
+    return add_signals(with_indicators(series, BY, "bar_end", "close", spec), spec)
+
+
 def apply_strategy(series: DataFrame, strategy=None) -> DataFrame:
     """Run a strategy, a ``DataFrame -> DataFrame`` step that adds a target
     position column, over a bar series; the default is :func:`signal_rows`
@@ -84,6 +89,27 @@ def second_confirm_rows(signals: DataFrame) -> DataFrame:
         .withColumn("SEC_CONFIRM", S.confirm("FIRST_CONFIRM", "MACD_CROSS"))
 
 
+@dataclass(frozen=True)
+class Strategy:
+    """How to trade a bar series: its bar length, indicators and order size,
+    and ``signals``, a ``DataFrame -> DataFrame`` step that adds signal columns to
+    bars with indicators, of which ``target`` is the position to hold.  Batch
+    and streaming jobs take the same strategies."""
+
+    name: str = "basic"
+    every: dt.timedelta = EVERY
+    spec: IndicatorSpec = IndicatorSpec(ema_lengths=(5, 10, 20), rsi_length=14, macd=None)
+    target: str = "FIRST_CONFIRM"
+    units: int = UNITS
+    signals: Callable[[DataFrame], DataFrame] | None = None
+
+    def add_target(self, bars: DataFrame) -> DataFrame:
+        if self.signals:
+            return self.signals(bars)
+        bars = add_signals(bars, self.spec)
+        return second_confirm_rows(bars) if self.spec.macd else bars
+
+
 def decision_rows(signals: DataFrame) -> DataFrame:
     return signals.where((F.col("source") == "live") & F.col("is_decision"))
 

@@ -1,154 +1,127 @@
-"""Per-instrument streaming state: ticks to closed bars, indicators, orders.
+"""What one micro-batch does: quotes to closed bars, bars to signals and orders.
 
-One instance of :class:`SeriesState` lives in Spark's state store per
-instrument (serialised as a JSON string) and is advanced once per
-micro-batch with that instrument's new ticks.  Its size is constant: the
-running maximum tick time, the open bar, the indicator states, the position
-and the history cut-off.  No tick or bar history is kept.
+Every step is a DataFrame step over the whole micro-batch.  Late quotes are
+found by a blocked scan and bars by a combining aggregate keyed by instrument
+and bucket, so a busy instrument is spread over many tasks.  Between batches
+only small tables remain: the open bars, and one row of state per strategy and
+instrument.
 
 Rules, applied in arrival order ``(received_at, tick_id)``:
 
 * A tick is late when an earlier-arriving tick of the same instrument had a
-  ``ts`` at or after the end of this tick's bucket plus the allowed
-  ``delay`` (zero by default); late ticks are dropped.
-* A bar is emitted once, when a priced tick opens a later bucket (and, with
-  an allowed ``delay``, once the time seen has passed the end of every
-  bucket up to that one by ``delay``); the buckets in between are emitted as
-  filled bars carrying the close forward, and the last of them (the bar just
-  before the new bucket) is a decision bar.  The open bar is never emitted.
-* With indicators, only bars later than the instrument's last history bar
-  extend the warm-started series; decision bars among them move the
-  position.
+  ``ts`` at or after the end of this tick's bucket plus the allowed ``delay``;
+  late ticks are dropped.
+* A bar is emitted once, when a priced tick has opened a later bucket and the
+  time seen has passed that bucket's start by ``delay``.  The buckets in between
+  are emitted as filled bars with the same close, and the last of them is a
+  decision bar.  The open bar is never emitted.
+* Only bars later than an instrument's last history bar extend its series.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
-
-import numpy as np
-import pandas as pd
-
-from tidewater.operators.indicators import IndicatorSpec, IndicatorState
-from tidewater.operators.signals import ACTIONS
-
-NO_TIME = np.iinfo(np.int64).min
-SIGNAL_SPEC = IndicatorSpec(ema_lengths=(5, 10, 20), rsi_length=14, macd=None)
-
-
-def to_micros(values) -> np.ndarray:
-    """Epoch microseconds of a pandas datetime column (naive UTC or aware)."""
-    s = pd.Series(values)
-    if isinstance(s.dtype, pd.DatetimeTZDtype):
-        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-    return s.to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
-def from_micros(values) -> pd.Series:
-    return pd.Series(np.asarray(values, dtype=np.int64).astype("datetime64[us]"))
-
-
-def confirmed_signal(values: list[float | None], spec: IndicatorSpec = SIGNAL_SPEC) -> int:
-    """FIRST_CONFIRM from EMA 5/10/20 and RSI 14, with the batch rules: a
-    missing indicator compares false, ties give -1."""
-    e5, e10, e20, rsi = values[0], values[1], values[2], values[3]
-    trend = 1 if (e5 is not None and e10 is not None and e20 is not None
-                  and e5 > e10 and e5 > e20) else -1
-    momentum = 1 if (rsi is not None and rsi > 50.0) else -1
-    return trend if trend == momentum else 0
-
-
-@dataclass
-class SeriesState:
-    step: int
-    delay: int = 0
-    max_ts: int = NO_TIME
-    pending: list = field(default_factory=list)
-    last_hist_be: int | None = None
-    indicators: list | None = None
-    position: int = 0
-    seeded: bool = False
-
-    def to_json(self) -> str:
-        return json.dumps(self.__dict__)
-
-    @classmethod
-    def from_json(cls, text: str) -> "SeriesState":
-        return cls(**json.loads(text))
-
-    # ------------------------------------------------------------ bars
-    def advance(self, ticks: pd.DataFrame) -> list[tuple[int, float, bool, bool]]:
-        """Feed new ticks (columns tick_id, ts, received_at, mid); return the
-        bars closed by them as ``(bar_end_us, close, is_filled, is_decision)``.
-
-        ``pending`` holds the buckets with ticks that are not emitted yet, as
-        ``[bar_end, close, ts, tick_id]``.  A tick is late when an earlier
-        arrival had ``ts >= bar_end + delay``; a bucket is closed once the
-        latest time seen reaches its end plus ``delay``.  A pending bucket is
-        emitted, with the filled buckets after it, when it and every bucket
-        before the next pending one are closed."""
-        if ticks.empty:
-            return []
-        ticks = ticks.sort_values(["received_at", "tick_id"], kind="stable")
-        ts = to_micros(ticks["ts"])
-        tid = ticks["tick_id"].to_numpy(dtype=np.int64)
-        mid = ticks["mid"].to_numpy(dtype=float, na_value=np.nan)
-        be = (np.floor_divide(ts, self.step) + 1) * self.step
-        running = np.maximum.accumulate(ts)
-        seen = np.concatenate([[self.max_ts], np.maximum(running[:-1], self.max_ts)])
-        self.max_ts = int(max(self.max_ts, running[-1]))
-        keep = (seen < be + self.delay) & ~np.isnan(mid)
-        buckets = {int(b[0]): list(b) for b in self.pending}
-        if keep.any():
-            kept = pd.DataFrame({"be": be[keep], "ts": ts[keep], "tid": tid[keep], "mid": mid[keep]})
-            last = kept.sort_values(["be", "ts", "tid"], kind="stable").groupby("be").tail(1)
-            for b, c, t, i in zip(last["be"].tolist(), last["mid"].tolist(), last["ts"].tolist(),
-                                  last["tid"].tolist()):
-                old = buckets.get(b)
-                if old is None or (t, i) > (old[2], old[3]):
-                    buckets[b] = [b, c, t, i]
-        real = [buckets[b] for b in sorted(buckets)]
-        out = []
-        while len(real) >= 2:
-            (b, c, _, _), nb = real[0], real[1][0]
-            if self.max_ts < b + self.delay or self.max_ts < nb - self.step + self.delay:
-                break
-            for bar in range(b, nb, self.step):
-                out.append((bar, c, bar != b, bar + self.step == nb))
-            real.pop(0)
-        self.pending = real
-        return out
-
-    # ------------------------------------------------------------ signals
-    def seed(self, indicators: list | None, last_hist_be: int | None) -> None:
-        """Start the indicator series from the state history left behind."""
-        if not self.seeded:
-            self.indicators = indicators
-            self.last_hist_be = last_hist_be
-            self.seeded = True
-
-    def extend(self, bars, spec: IndicatorSpec = SIGNAL_SPEC):
-        """Indicator values for closed bars later than the history cut-off:
-        ``(bar_end_us, close, is_filled, is_decision, values)``."""
-        state = (IndicatorState.from_state(spec, self.indicators) if self.indicators
-                 else IndicatorState(spec))
-        out = []
-        for bar_end, close, filled, decision in bars:
-            if self.last_hist_be is not None and bar_end <= self.last_hist_be:
-                continue
-            out.append((bar_end, close, filled, decision, state.update(float(close))))
-        self.indicators = state.to_state()
-        return out
-
-    def trade(self, rows, units: int):
-        """Orders for the decision bars among indicator rows:
-        ``(bar_end_us, action, units, position)``."""
-        orders = []
-        for bar_end, _, _, decision, values in rows:
-            if not decision:
-                continue
-            target = confirmed_signal(values)
-            if target != self.position:
-                orders.append((bar_end, ACTIONS[target], (target - self.position) * units, target))
-                self.position = target
-        return orders
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidewater.functions import bucket_end, bucket_start_micros, interval_micros, shift
+from tidewater.operators import bars as B
+from tidewater.operators import signals as S
+from tidewater.operators.indicators import STATE, with_indicators
+from tidewater.operators.scan import blocked_running
+from tidewater.plans.trading import BY, Strategy
+
+NONE = dt.timedelta(0)
+#: Bars with quotes since they were last emitted; ``closed`` ones are emitted
+#: by the batch that wrote them, the others pass to the next batch.
+OPEN_BARS = ("every bigint, instrument string, seen timestamp, bar_end timestamp, close double, ts timestamp, tick_id bigint, "
+             "closed boolean, edge boolean")
+#: The state of a strategy: the end of the instrument's last history bar, its
+#: indicators and the position held.
+SERIES = f"strategy string, instrument string, history_end timestamp, start {STATE}, position int"
+
+
+def advance_bars(ticks: DataFrame, before: DataFrame, lengths: Sequence[dt.timedelta], delay: dt.timedelta = NONE) -> DataFrame:
+    """Real bars of several lengths (``OPEN_BARS``) after new ``ticks``.
+
+    ``ticks`` has ``instrument``, ``tick_id``, ``ts``, ``received_at`` and
+    ``mid``; ``before`` is the result for the last batch.  ``edge`` marks the
+    bar after an instrument's last closed one."""
+    ticks = blocked_running(ticks, BY, ["received_at", "tick_id"], bucket_start_micros("received_at", dt.timedelta(minutes=1)),
+                            "ts", "_earlier", "max", inclusive=False)
+    seen = before.groupBy("instrument").agg(F.max("seen").alias("_before"))
+    ticks = ticks.join(seen, "instrument", "left").withColumn("_earlier", F.greatest("_earlier", "_before"))
+    parts = []
+    for every in lengths:
+        size = interval_micros(every)
+        late = F.coalesce(F.col("_earlier") >= shift(bucket_end("ts", every), delay), F.lit(False))
+        mid = F.when(~late, F.col("mid"))
+        last = F.max(F.when(mid.isNotNull(), F.struct("ts", "tick_id", mid.alias("close"))))
+        new = ticks.groupBy("instrument", bucket_end("ts", every).alias("bar_end")).agg(F.max("ts").alias("seen"), last.alias("last"))
+        held = before.where((F.col("every") == size) & ~F.col("closed")).select(
+            "instrument", "bar_end", "seen", F.when(F.col("close").isNotNull(), F.struct("ts", "tick_id", "close")).alias("last"))
+        real = new.unionByName(held).groupBy("instrument", "bar_end").agg(F.max("seen").alias("seen"), F.max("last").alias("last"))
+        turn = Window.partitionBy("instrument")
+        real = real.withColumn("seen", F.max("seen").over(turn))
+        # One row without a price keeps the time seen of an instrument that has no bar yet.
+        real = real.withColumn("_some", F.max(F.col("last").isNotNull()).over(turn)).where(F.col("last").isNotNull() | ~F.col("_some"))
+        following = F.lead("bar_end").over(turn.orderBy("bar_end"))
+        closed = F.coalesce((F.col("seen") >= shift(following - F.make_dt_interval(secs=F.lit(size / 1_000_000)), delay))
+                            & F.col("last").isNotNull(), F.lit(False))
+        real = real.withColumn("closed", closed)
+        edge = ~F.col("closed") & F.coalesce(F.lag("closed").over(turn.orderBy("bar_end")), F.lit(False))
+        parts.append(real.select(F.lit(size).alias("every"), "instrument", "seen", "bar_end", "last.close", "last.ts", "last.tick_id",
+                                 "closed", edge.alias("edge")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def emitted_bars(bars: DataFrame, every: dt.timedelta) -> DataFrame:
+    """The closed bars of one length with the filled ones after them:
+    ``instrument``, ``bar_end``, ``close``, ``is_filled``, ``is_decision``."""
+    real = bars.where((F.col("every") == interval_micros(every)) & (F.col("closed") | F.col("edge")))
+    return B.fill_gaps(real.select("instrument", "bar_end", "close"), BY, every, drop_last=True, decision="is_decision")
+
+
+def history_states(history: DataFrame, strategy: Strategy) -> DataFrame:
+    """The state (``SERIES``) in which history bars leave each instrument."""
+    bars = with_indicators(history.select(*BY, "bar_end", "close"), BY, spec=strategy.spec, state="start")
+    return bars.groupBy("instrument").agg(F.max("bar_end").alias("history_end"), F.max_by("start", "bar_end").alias("start")).select(
+        F.lit(strategy.name).alias("strategy"), "instrument", "history_end", "start", F.lit(0).alias("position"))
+
+
+def extend_series(bars: DataFrame, states: DataFrame, strategy: Strategy) -> DataFrame:
+    """Indicators and signals of new bars, which go on from ``states``.  Adds
+    ``state``, the indicators' state after each bar, ``target``, the position to
+    hold, and ``held``, the one held before the batch."""
+    own = states.where(F.col("strategy") == strategy.name).select("instrument", "history_end", "start", F.col("position").alias("held"))
+    bars = bars.join(own, "instrument", "left").where(F.col("history_end").isNull() | (F.col("bar_end") > F.col("history_end")))
+    bars = strategy.add_target(with_indicators(bars, BY, spec=strategy.spec, start="start", state="state"))
+    return bars.withColumns({"strategy": F.lit(strategy.name), "target": F.col(strategy.target).cast("int"),
+                             "held": F.coalesce("held", F.lit(0))}).drop("start", "history_end")
+
+
+def next_states(series: DataFrame, states: DataFrame) -> DataFrame:
+    """The states after a batch; instruments without new bars keep theirs."""
+    new = series.groupBy("strategy", "instrument").agg(
+        F.max_by("state", "bar_end").alias("_start"), F.max_by(F.when(F.col("is_decision"), F.col("target")), F.when(
+            F.col("is_decision"), F.col("bar_end"))).alias("_position"))
+    return states.join(new, ["strategy", "instrument"], "full_outer").select(
+        "strategy", "instrument", "history_end", F.coalesce("_start", "start").alias("start"),
+        F.coalesce("_position", "position", F.lit(0)).alias("position"))
+
+
+def new_orders(series: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
+    """An order for each decision bar whose target differs from the position
+    held: ``strategy``, ``instrument``, ``bar_end``, ``action``, ``units``,
+    ``position``."""
+    sizes = F.create_map(*(F.lit(x) for s in strategies for x in (s.name, s.units)))
+    turn = Window.partitionBy("strategy", "instrument").orderBy("bar_end")
+    moves = series.where("is_decision").withColumn("held", F.coalesce(F.lag("target").over(turn), "held")).where("target <> held")
+    return moves.select("strategy", "instrument", "bar_end", S.action_label("target").alias("action"),
+                        ((F.col("target") - F.col("held")) * sizes[F.col("strategy")]).cast("long").alias("units"),
+                        F.col("target").alias("position"))

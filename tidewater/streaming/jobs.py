@@ -2,9 +2,8 @@
 P&L.
 
 Each job reads an unbounded file source with a declared schema, keeps its
-per-instrument state in Spark's checkpointed state store, and appends to a
-file sink whose commit log makes every output row appear exactly once, also
-across restarts from the same checkpoint.  The functions run the query
+state per instrument beside the checkpoint, and makes every output row appear
+exactly once, also across restarts from the same checkpoint.  The functions run the query
 until the source is drained (``availableNow``), then return the sink read
 back as a batch DataFrame.  Pass the same ``checkpoint`` and ``sink`` again
 to resume after new files arrive or after a failure.
@@ -13,7 +12,8 @@ to resume after new files arrive or after a failure.
 from __future__ import annotations
 
 import datetime as dt
-import json
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,30 +23,37 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions import interval_micros, read_money
 from tidewater.operators import signals as S
-from tidewater.operators.indicators import IndicatorState
+from tidewater.operators.bars import prepare_ticks
+from tidewater.operators.indicators import IndicatorSpec
 from tidewater.operators.pnl import cumulative_pnl
 from tidewater.plans import trading
+from tidewater.plans.trading import Strategy
 from tidewater.session import run_dir, ship_package
 from tidewater.sources import FILLS, TICKS, load, read_stream
 from tidewater.sources.files import Files
-from tidewater.streaming.engine import SIGNAL_SPEC, SeriesState, from_micros, to_micros
+from tidewater.streaming import engine
 
-STATE_SCHEMA = "state string"
+SIGNAL_SPEC = IndicatorSpec(ema_lengths=(5, 10, 20), rsi_length=14, macd=None)
 BAR_SCHEMA = T.StructType([
     T.StructField("instrument", T.StringType()), T.StructField("bar_end", T.TimestampType()),
     T.StructField("close", T.DoubleType()), T.StructField("is_filled", T.BooleanType()),
 ])
 SIGNAL_SCHEMA = T.StructType(BAR_SCHEMA.fields + [
-    T.StructField(n, T.DoubleType()) for n in SIGNAL_SPEC.columns()])
+    T.StructField(n, T.DoubleType()) for n in SIGNAL_SPEC.columns()] + [
+    T.StructField(n, T.IntegerType()) for n in trading.SIGNAL_COLUMNS])
 ORDER_SCHEMA = T.StructType([
     T.StructField("instrument", T.StringType()), T.StructField("bar_end", T.TimestampType()),
     T.StructField("action", T.StringType()), T.StructField("units", T.LongType()),
     T.StructField("position", T.IntegerType()),
 ])
-SEED_SCHEMA = T.StructType([
-    T.StructField("instrument", T.StringType()), T.StructField("seed", T.StringType()),
-    T.StructField("last_hist_end", T.TimestampType()),
-])
+STRATEGY_ORDER_SCHEMA = T.StructType([T.StructField("strategy", T.StringType()), *ORDER_SCHEMA.fields])
+#: Strategies of one session that differ in bars, averages, signal or order size.
+STRATEGIES = (
+    Strategy("basic"),
+    Strategy("confirmed", spec=trading.SPEC, target="SEC_CONFIRM"),
+    Strategy("slow", every=dt.timedelta(minutes=15), spec=IndicatorSpec((10, 20, 50), 14, None), units=20_000),
+    Strategy("macd", every=dt.timedelta(minutes=15), spec=trading.SPEC, target="MACD_CROSS"),
+)
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -90,168 +97,130 @@ def _read_sink(spark, sink, schema):
     return spark.read.schema(schema).parquet(sink)
 
 
-# ---------------------------------------------------------------- state functions
-
-def _series_fn(mode: str, every: dt.timedelta, units: int, delay: dt.timedelta):
-    step, allowed = interval_micros(every), interval_micros(delay)
-
-    def fn(key, batches, state):
-        instrument = key[0]
-        st = (SeriesState.from_json(state.get[0]) if state.exists
-              else SeriesState(step, delay=allowed))
-        frames = list(batches)
-        ticks = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        if mode != "bars" and not st.seeded:
-            seed = ticks["seed"].dropna()
-            hist = ticks["last_hist_end"].dropna()
-            st.seed(json.loads(seed.iloc[0]) if len(seed) else None,
-                    int(to_micros(hist.iloc[:1])[0]) if len(hist) else None)
-        bars = st.advance(ticks)
-        if mode == "bars":
-            out = pd.DataFrame({
-                "instrument": instrument,
-                "bar_end": from_micros([b[0] for b in bars]),
-                "close": pd.Series([b[1] for b in bars], dtype="float64"),
-                "is_filled": pd.Series([b[2] for b in bars], dtype="bool")})
-        elif mode == "signals":
-            rows = st.extend(bars)
-            cols = {"instrument": instrument,
-                    "bar_end": from_micros([r[0] for r in rows]),
-                    "close": pd.Series([r[1] for r in rows], dtype="float64"),
-                    "is_filled": pd.Series([r[2] for r in rows], dtype="bool")}
-            for j, name in enumerate(SIGNAL_SPEC.columns()):
-                cols[name] = pd.Series([r[4][j] for r in rows], dtype="float64")
-            out = pd.DataFrame(cols)
-        else:
-            orders = st.trade(st.extend(bars), units)
-            out = pd.DataFrame({
-                "instrument": instrument,
-                "bar_end": from_micros([o[0] for o in orders]),
-                "action": pd.Series([o[1] for o in orders], dtype="object"),
-                "units": pd.Series([o[2] for o in orders], dtype="int64"),
-                "position": pd.Series([o[3] for o in orders], dtype="int32")})
-        state.update((st.to_json(),))
-        yield out
-
-    return fn
-
-
-def seed_states(history_bars: DataFrame) -> DataFrame:
-    """Per instrument, the indicator state after its history bars and the
-    end of its last history bar: the warm start of the live series."""
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_end", kind="stable")
-        state = IndicatorState(SIGNAL_SPEC)
-        for x in pdf["close"].tolist():
-            state.update(float(x))
-        return pd.DataFrame({"instrument": [pdf["instrument"].iloc[0]],
-                             "seed": [json.dumps(state.to_state())],
-                             "last_hist_end": [pdf["bar_end"].max()]})
-
-    ship_package(history_bars.sparkSession)
-    return history_bars.groupBy("instrument").applyInPandas(fn, schema=SEED_SCHEMA)
-
-
-def stored_seeds(spark: SparkSession, candles: DataFrame, checkpoint: str) -> DataFrame:
-    """Seed states written once next to the checkpoint and read back.
-
-    The stream-static join would otherwise recompute the history bars in
-    every micro-batch; storing them also makes a restart resume from the
-    same warm start.  A finished seed table is kept; one whose write was cut
-    short is written again."""
-    path, files = f"{checkpoint.rstrip('/')}-seeds", Files(spark)
-    stored = files.complete(path) or files.write_attempt(seed_states(trading.history_bar_rows(candles)), path)
-    return spark.read.schema(SEED_SCHEMA).parquet(stored)
+# ---------------------------------------------------------------- quotes in micro-batches
+
+class BatchTables:
+    """Tables of which each micro-batch writes one part, below ``path``.
+
+    A batch that runs again after a failure writes its part anew and the newest
+    finished one counts, so every row is there once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark, self.path, self.schema, self.files = spark, path, schema, Files(spark)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        return self.read(self.files.write_attempt(rows, f"{self.path}/{batch}"))
+
+    def read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def part(self, batch: int) -> DataFrame | None:
+        path = self.files.complete(f"{self.path}/{batch}")
+        return self.read(path) if path else None
 
+    def whole(self) -> DataFrame:
+        parts = (self.files.complete(f"{self.path}/{n}") for n in self.files.children_numbers(self.path))
+        return self.read(*filter(None, parts))
+
+
+def stored_states(spark: SparkSession, candles: DataFrame | None, strategies: Sequence[Strategy], checkpoint: str) -> DataFrame:
+    """The states in which the history leaves every instrument, written once
+    next to the checkpoint, so that a restart begins from the same ones.  A
+    table whose write was cut short is written again."""
+    path, files = f"{checkpoint.rstrip('/')}-seeds", Files(spark)
+    if candles is None:
+        return spark.createDataFrame([], engine.SERIES)
+    stored = files.complete(path)
+    if not stored:
+        states = [engine.history_states(trading.history_bar_rows(candles, every=s.every), s) for s in strategies]
+        stored = files.write_attempt(reduce(DataFrame.unionByName, states), path)
+    return spark.read.schema(engine.SERIES).parquet(stored)
+
+
+def run_quotes(spark: SparkSession, source: str, emit: str, sink: str, checkpoint: str, strategies: Sequence[Strategy],
+               candles: DataFrame | None = None, max_files_per_trigger: int | None = None, delay: dt.timedelta = engine.NONE) -> DataFrame:
+    """Read quotes until the source is drained and return all that was emitted.
+
+    ``emit`` is ``'bars'`` (of the first strategy's length), ``'signals'`` (of
+    the first strategy) or ``'orders'`` (of all).  ``delay`` is how long after a
+    bar's end its quotes are still accepted.  Each batch reads the tables that
+    its predecessor left and writes its own, so a batch can be repeated."""
+    schema = {"bars": BAR_SCHEMA, "signals": SIGNAL_SCHEMA, "orders": STRATEGY_ORDER_SCHEMA}[emit]
+    out = BatchTables(spark, sink, schema)
+    open_bars = BatchTables(spark, f"{checkpoint}-bars", engine.OPEN_BARS)
+    states = BatchTables(spark, f"{checkpoint}-states", engine.SERIES)
+    seeds = stored_states(spark, candles, strategies, checkpoint) if emit != "bars" else None
+    lengths = sorted({s.every for s in (strategies if emit == "orders" else strategies[:1])})
+    passed = ["strategy", "instrument", "bar_end", "is_decision", "target", "held", "state"]
+
+    def process(batch: DataFrame, number: int) -> None:
+        before = open_bars.part(number - 1) or open_bars.read()
+        ticks = prepare_ticks(batch)
+        bars = open_bars.write(engine.advance_bars(ticks, before, lengths, delay), number)
+        if emit == "bars":
+            out.write(engine.emitted_bars(bars, lengths[0]).drop("is_decision"), number)
+            return
+        old = states.part(number - 1) or seeds
+        series = [engine.extend_series(engine.emitted_bars(bars, s.every), old, s) for s in (strategies if emit == "orders" else strategies[:1])]
+        found = series[0] if emit == "signals" else reduce(DataFrame.unionByName, (x.select(passed) for x in series))
+        found = spark.read.parquet(out.files.write_attempt(found, f"{checkpoint}-series/{number}"))
+        out.write(found.select(SIGNAL_SCHEMA.names) if emit == "signals" else engine.new_orders(found, strategies), number)
+        states.write(engine.next_states(found, old), number)
 
-def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quotes from ``source`` as a stream, reduced to what the bar state needs."""
     ticks = read_stream(spark, source, TICKS, max_files_per_trigger=max_files_per_trigger)
-    return ticks.select("instrument", "tick_id", "ts", "received_at",
-                        ((F.col("ask") + F.col("bid")) / F.lit(2.0)).alias("mid"))
-
-
-def series_stream(ticks: DataFrame, mode: str, seeds: DataFrame | None = None,
-                  every: dt.timedelta = trading.EVERY, units: int = trading.UNITS,
-                  delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
-    """Apply the per-instrument state: ``mode`` is ``'bars'``, ``'signals'``
-    or ``'orders'``.  For the last two, ``seeds`` (a static table) is joined
-    to the stream so that each instrument starts from its history.  ``delay``
-    is how long after a bar's end its ticks are still accepted."""
-    ship_package(ticks.sparkSession)
-    schema = {"bars": BAR_SCHEMA, "signals": SIGNAL_SCHEMA, "orders": ORDER_SCHEMA}[mode]
-    if mode != "bars":
-        if seeds is None:
-            seeds = ticks.sparkSession.createDataFrame([], SEED_SCHEMA)
-        ticks = ticks.join(seeds, ["instrument"], "left")
-    return ticks.groupBy("instrument").applyInPandasWithState(
-        _series_fn(mode, every, units, delay), schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    _start(spark, ticks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True)).awaitTermination()
+    return out.whole()
 
 
 # ---------------------------------------------------------------- quote jobs
 
 def run_stream_bars(spark: SparkSession, source: str, checkpoint: str | None = None,
                     sink: str | None = None, max_files_per_trigger: int | None = None,
-                    delay: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+                    delay: dt.timedelta = engine.NONE, every: dt.timedelta = trading.EVERY) -> DataFrame:
     """Closed, gap-filled bars from a quote stream, each emitted once; ticks
     arriving more than ``delay`` after their bar closed are dropped."""
     checkpoint, sink = _locations(spark, "stream_bars", checkpoint, sink)
-    rows = series_stream(tick_stream(spark, source, max_files_per_trigger), "bars", delay=delay)
-    _run(rows, checkpoint, sink)
-    return _read_sink(spark, sink, BAR_SCHEMA)
+    return run_quotes(spark, source, "bars", sink, checkpoint, [Strategy(every=every)], None, max_files_per_trigger, delay)
 
 
 def run_stream_signals(spark: SparkSession, source: str, candles: DataFrame,
                        checkpoint: str | None = None, sink: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, delay: dt.timedelta = engine.NONE) -> DataFrame:
     """Indicators and signals at every streamed bar, warm-started from history."""
     checkpoint, sink = _locations(spark, "stream_signals", checkpoint, sink)
-    seeds = stored_seeds(spark, candles, checkpoint)
-    rows = series_stream(tick_stream(spark, source, max_files_per_trigger), "signals", seeds)
-    _run(rows, checkpoint, sink)
-    out = _read_sink(spark, sink, SIGNAL_SCHEMA)
-    out = out.withColumns({
-        "EMA_SIGNAL": S.trend_signal("EMA_5", "EMA_10", "EMA_20"),
-        "RSI_SIGNAL": S.threshold_signal("RSI_14", 50.0),
-    }).withColumn("FIRST_CONFIRM", S.confirm("EMA_SIGNAL", "RSI_SIGNAL"))
-    return out
+    return run_quotes(spark, source, "signals", sink, checkpoint, [Strategy(spec=SIGNAL_SPEC, signals=trading.add_signals)], candles,
+                      max_files_per_trigger, delay)
 
 
 def run_stream_orders(spark: SparkSession, source: str, candles: DataFrame,
                       checkpoint: str | None = None, sink: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Orders appended whenever the confirmed signal moves the position."""
+                      max_files_per_trigger: int | None = None, strategies: Sequence[Strategy] = (Strategy(),),
+                      delay: dt.timedelta = engine.NONE) -> DataFrame:
+    """Orders appended whenever a strategy's signal moves its position."""
     checkpoint, sink = _locations(spark, "stream_orders", checkpoint, sink)
-    seeds = stored_seeds(spark, candles, checkpoint)
-    rows = series_stream(tick_stream(spark, source, max_files_per_trigger), "orders", seeds)
-    _run(rows, checkpoint, sink)
-    return _read_sink(spark, sink, ORDER_SCHEMA)
+    return run_quotes(spark, source, "orders", sink, checkpoint, strategies, candles, max_files_per_trigger, delay)
 
 
 def run_trading_session(spark: SparkSession, source: str, candles: DataFrame,
-                        location: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        location: str | None = None, max_files_per_trigger: int | None = None,
+                        strategies: Sequence[Strategy] = (Strategy(),), delay: dt.timedelta = engine.NONE) -> DataFrame:
     """Whole trading job: history bars and their freshness report, warm
     start, streamed orders with a checkpoint, and after the stream stops the
-    close-out orders.  The orders table is ``<location>/orders``: the
-    stream's append-only part plus the close-out part, which each session
-    end rewrites so reruns never duplicate it."""
+    close-out orders of each strategy.  The orders table is
+    ``<location>/orders``: what the stream appended, and the close-out part,
+    which is keyed by the last batch so that reruns never repeat it."""
     location = location or run_dir(spark, "trading_session")
-    hist = trading.history_bar_rows(candles)
     files = Files(spark)
-    runs = files.children_numbers(f"{location}/freshness")
-    fresh = trading.B.freshness(hist, trading.BY, trading.AS_OF, trading.EVERY)
-    fresh.write.parquet(f"{location}/freshness/{runs[-1] + 1 if runs else 0}")
-    streamed = run_stream_orders(spark, source, candles, f"{location}/checkpoint",
-                                 f"{location}/orders/stream", max_files_per_trigger)
-    closing = S.close_out(streamed, trading.BY, trading.UNITS).select(
-        "instrument", F.lit(None).cast("timestamp").alias("bar_end"), "action", "units",
-        F.lit(0).alias("position"))
+    for every in sorted({s.every for s in strategies}):
+        fresh = trading.B.freshness(trading.history_bar_rows(candles, every=every), trading.BY, trading.AS_OF, every)
+        files.write_attempt(fresh, f"{location}/freshness/{interval_micros(every) // 1_000_000}")
+    streamed = run_stream_orders(spark, source, candles, f"{location}/checkpoint", f"{location}/orders/stream", max_files_per_trigger,
+                                 strategies, delay)
+    closing = [S.close_out(streamed.where(F.col("strategy") == s.name), ["strategy", *trading.BY], s.units) for s in strategies]
+    closing = reduce(DataFrame.unionByName, closing).select(
+        "strategy", "instrument", F.lit(None).cast("timestamp").alias("bar_end"), "action", "units", F.lit(0).alias("position"))
     done = files.children_numbers(f"{location}/checkpoint/commits")
-    last = done[-1] if done else -1
-    target = f"{location}/orders/close_out/{last}"
+    target = f"{location}/orders/close_out/{done[-1] if done else -1}"
     if not files.complete(target):
         files.write_attempt(closing, target)
     return read_orders(spark, location)
@@ -259,16 +228,14 @@ def run_trading_session(spark: SparkSession, source: str, candles: DataFrame,
 
 def read_orders(spark: SparkSession, location: str) -> DataFrame:
     """The session's orders table: every streamed order, then the close-out
-    written when the stream last stopped.  Each close-out is keyed by the
-    last stream batch it follows, so ending a session again without new
-    quotes finds it in place instead of adding a second one."""
-    streamed = _read_sink(spark, f"{location}/orders/stream", ORDER_SCHEMA)
+    written when the stream last stopped."""
+    streamed = BatchTables(spark, f"{location}/orders/stream", STRATEGY_ORDER_SCHEMA).whole()
     files = Files(spark)
     ends = files.children_numbers(f"{location}/orders/close_out")
     closed = files.complete(f"{location}/orders/close_out/{ends[-1]}") if ends else None
     if not closed:
         return streamed
-    return streamed.unionByName(spark.read.schema(ORDER_SCHEMA).parquet(closed))
+    return streamed.unionByName(spark.read.schema(STRATEGY_ORDER_SCHEMA).parquet(closed))
 
 
 # ---------------------------------------------------------------- fill jobs
@@ -358,12 +325,17 @@ def stream_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed orders, warm-started from the folder's candles."""
-    return run_stream_orders(spark, table_glob(folder, "ticks"), load(spark, folder, "candles"))
+    return run_stream_orders(spark, table_glob(folder, "ticks"), load(spark, folder, "candles")).drop("strategy")
 
 
 def trading_session(spark: SparkSession, folder: str) -> DataFrame:
     """The whole trading session over the folder's candles and quotes."""
-    return run_trading_session(spark, table_glob(folder, "ticks"), load(spark, folder, "candles"))
+    return run_trading_session(spark, table_glob(folder, "ticks"), load(spark, folder, "candles")).drop("strategy")
+
+
+def multi_strategy_session(spark: SparkSession, folder: str) -> DataFrame:
+    """One trading session in which four strategies trade the same quotes."""
+    return run_trading_session(spark, table_glob(folder, "ticks"), load(spark, folder, "candles"), strategies=STRATEGIES)
 
 
 def stream_pnl(spark: SparkSession, folder: str) -> DataFrame:
