@@ -1,6 +1,7 @@
 """Page operators on small made-up pages."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -39,6 +40,27 @@ def test_blocks_around_the_whole_text_are_kept(page, text):
     assert "\n".join(line for line, _ in page_text.text_lines(page)) == text
 
 
+@pytest.mark.parametrize("page, lines", [
+    ("<article><h1 class='page-header'>Title</h1><section id='related-work'>Others</section><div class='ad top'>Buy!</div></article>",
+     ["Title", "Others"]),
+    ("<p title=it's>One</p><p>Two</p>", ["One", "Two"]),
+    ("<p title=\"a > b\" class = 'x>y'>One</p>", ["One"]),
+    ("a < b <p>1<2", ["a < b", "1<2"]),
+])
+def test_tags_are_read_as_browsers_do(page, lines):
+    assert [line for line, _ in page_text.text_lines(page)] == lines
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x=\" ", "<div>", "<div></span>", "<! ", "<script ", "<b x='"])
+def test_time_of_malformed_pages_grows_with_their_length(part):
+    def seconds(length):
+        start = time.process_time()
+        page_text.text_lines(part * (length // len(part)))
+        return time.process_time() - start
+
+    assert seconds(2_000_000) < 20 * seconds(200_000) + 1
+
+
 def test_pages_are_compared_with_the_nearest_of_their_host(spark):
     other = "<body><div>Shop</div><div>{}</div><p>{}</p><div>Terms</div>"
     rows = [(k, f"http://a.org/en/{k}/", PLAIN.format(f"Head {k}", f"story {k}")) for k in range(10, 30)]
@@ -88,10 +110,11 @@ def test_url_rules(spark):
 
 def test_archive_gives_back_every_record(spark, tmp_path):
     big = "é" * 600
-    rows = [(1, "http://a/1", big), (5, "http://a/5\r\nX: y", big), (3, None, big), (2, "u", "small"), (4, "u", "small"), (6, "u", None), (None, None, big)]
+    rows = [(1, "http://a/1", big), (5, "http://a/5\r\nX: y", big), (3, None, big), (2, "u", "small"), (4, "u", "small"), (6, "u", None), (None, None, big),
+            (7, "http://x/ÅWARC-Refers-To: <urn:page:9>", "made-up address that looks like a header line")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     archive.write_archive(pages, str(tmp_path / "a"))
-    assert spark.read.parquet(str(tmp_path / "a/payloads")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "a/payloads")).count() == 4
     records = archive.read_archive(spark, str(tmp_path / "a"))
     got = {r.page_id: tuple(r)[1:] for r in archive.describe_records(records).collect()}
     for i, _, html in rows:

@@ -10,7 +10,7 @@ _END = "\r\n"
 
 def _field(headers: Column, name: str) -> Column:
     """The value of a header line, null if there is none."""
-    found = F.regexp_extract(headers, rf"(?m)^{name}: ([^\r\n]*)\r?$", 1)
+    found = F.regexp_extract(headers, rf"(?md)^{name}: ([^\r\n]*)\r?$", 1)
     return F.when(found != "", found)
 
 

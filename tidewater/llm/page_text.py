@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,17 +16,24 @@ from tidewater.llm.staging import schema_with, stage
 from tidewater.llm.words import pieces
 from tidewater.session import ship_package
 
+#: The rest of a tag after its name.  As in browsers, a quote counts only right
+#: after "=".  A tag that never ends is matched up to the end of the page, so
+#: that a malformed page isn't read again from each of its tags.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b" + _ATTRIBUTES + r"(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)(" + _ATTRIBUTES + r")(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 #: Elements that a page puts around its text, and names it gives such parts.
 _AROUND = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
-_AROUND_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|"
+_AROUND_WORDS = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|reply|share|sharing|sidebar|signup|social|"
-    r"sponsor(?:ed)?|subscribe|widget)(?:[^a-z]|$)", re.IGNORECASE)
+    r"sponsor(?:ed)?|subscribe|widget)")
+_AROUND_NAMES = re.compile(rf"(?:^|[^a-z]){_AROUND_WORDS}(?:[^a-z]|$)", re.IGNORECASE)
+#: Within an article a whole name must match: a ``page-header`` there is a heading.
+_WITHIN_NAMES = re.compile(rf"(?:^|[\s\"']){_AROUND_WORDS}(?:[\s\"']|$)", re.IGNORECASE)
 #: Names of parts that may be longer than the text they go with.
 _REPLIES = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|related|replies|reply)(?:[^a-z]|$)", re.IGNORECASE)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -77,6 +85,7 @@ def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]],
     words: list[str] = []
     open_tags: list[tuple[str, bool, bool, _Block | None]] = []  # name, around the text, within an article
     blocks: list[_Block] = []
+    unclosed: Counter[str] = Counter()  # how many open tags have a name
     around = article = 0
     at = size = 0
 
@@ -88,6 +97,8 @@ def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]],
                 lines.append((line, ARTICLE if article else OUTSIDE))
 
     for mark in _MARKUP.finditer(page):
+        if mark[3] and page[mark.end() - 1] != ">":
+            break  # a tag that never ends is text
         if mark.start() > at:
             text = page[at:mark.start()]
             size += len(text.strip(_SPACE))
@@ -100,12 +111,13 @@ def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]],
         if name not in _INLINE:
             close_line()
         if mark[2]:
-            place = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
-            if place is not None:
+            if unclosed[name]:
+                place = next(k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name)
                 close_line() if any(x[1] or x[2] for x in open_tags[place:]) else None
                 around -= sum(x[1] for x in open_tags[place:])
                 article -= sum(x[2] for x in open_tags[place:])
-                for *_, block in open_tags[place:]:
+                for tag, *_, block in open_tags[place:]:
+                    unclosed[tag] -= 1
                     if block:
                         block.size = size - block.before
                 del open_tags[place:]
@@ -113,6 +125,7 @@ def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]],
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
                 *_, block = last = open_tags.pop()
                 around -= last[1]
+                unclosed[name] -= 1
                 if block:
                     block.size = size - block.before
             main = name in ("article", "main")
@@ -120,7 +133,7 @@ def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]],
             around_tag = name in _AROUND and not (name == "header" and article)
             hidden = bool(_HIDDEN.search(mark[4]))
             out = (name not in ("html", "body") and not main and mark.start() not in kept
-                   and (around_tag or hidden or bool(_AROUND_NAMES.search(named))))
+                   and (around_tag or hidden or bool((_WITHIN_NAMES if article else _AROUND_NAMES).search(named))))
             block = None
             if out:
                 close_line()
@@ -133,6 +146,7 @@ def _read_lines(page: str, kept: frozenset[int]) -> tuple[list[tuple[str, int]],
                         outer.main |= name == "main"
                         outer.article = True
             open_tags.append((name, out, main, block))
+            unclosed[name] += 1
             around += out
             article += main
     size += len(page[at:].strip(_SPACE))
