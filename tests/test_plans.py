@@ -10,7 +10,8 @@ from tidewater.plans.catalog import JOBS
 
 STREAMING = {"stream_bars", "stream_signals", "stream_orders", "stream_pnl",
              "stream_trade_report", "trading_session"}
-WRITES = {"housing_cleaning", "coverage_report", "vaccination_coverage_snapshot"}
+WRITES = {"housing_cleaning", "coverage_report", "vaccination_coverage_snapshot",
+          "panel_cleaning", "stored_panel_coverage"}
 PANDAS_ALLOWED = {"ema_indicators", "rsi_indicator", "macd_indicator", "strategy_signals",
                   "second_confirmation", "decision_bars", "position_orders",
                   "position_orders_second_confirm", "order_close_out", "current_signal",

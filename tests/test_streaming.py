@@ -11,8 +11,8 @@ from tests.compare import assert_same, spark_rows
 from tidewater.operators import bars as B
 from tidewater.operators.pnl import cumulative_pnl, trade_report
 from tidewater.plans import trading
-from tidewater.sources import load
-from tidewater.streaming import jobs
+from tidewater.sources import TICKS, load
+from tidewater.streaming import engine, jobs
 
 UTC = dt.timezone.utc
 
@@ -207,3 +207,31 @@ def test_second_confirmation_trades_in_the_stream_as_in_batch(spark, odd_dir):
     want = trading.position_orders_second_confirm(spark, odd_dir).where("bar_end is not null")
     clean = [df.join(late, "instrument", "left_anti") for df in (got.drop("strategy"), want)]
     assert_same(*(spark_rows(df) for df in clean), "second confirmation")
+
+
+def test_files_in_the_wrong_order_give_the_same_bars(spark, odd_dir, tmp_path):
+    table = _arrival_sorted(os.path.join(odd_dir, "ticks.parquet"))
+    src, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    _write_chunks(table, src, [f"part-{k}.parquet" for k in (0, 1, 2, 3)])
+    received = [pq.read_table(f"{src}/part-{k}.parquet")["received_at"].to_pylist() for k in (0, 1, 2, 3)]
+    newest = max(filter(None, received[3]))
+    wait = max(filter(None, received[2])) - min(filter(None, received[1])) + dt.timedelta(seconds=1)
+    for turn, k in enumerate((0, 2, 1, 3)):  # the third file comes before the second
+        os.utime(f"{src}/part-{k}.parquet", (1_700_000_000 + turn,) * 2)
+    got = jobs.run_stream_bars(spark, src, ck, str(tmp_path / "out"), max_files_per_trigger=1, wait=wait)
+    released = load(spark, odd_dir, "ticks").where(F.col("received_at").isNull() | (F.col("received_at") <= F.lit(newest - wait)))
+    assert_same(spark_rows(got), spark_rows(_batch_bars(released)), "bars")
+    assert jobs.misplaced_quotes(spark, ck).count() == 0
+
+
+def test_quotes_that_come_too_late_to_be_ordered_are_reported(spark):
+    at = lambda minute: dt.datetime(2024, 1, 2, 9, minute, tzinfo=UTC)
+    quotes = lambda *minutes: spark.createDataFrame([(m, "EUR_USD", at(m), 1.0, 1.0, at(m)) for m in minutes], TICKS)
+    before = spark.createDataFrame([], engine.ARRIVALS)
+    seen = []
+    for batch in ((1, 9), (8, 3), (20,)):
+        rows = engine.order_arrivals(quotes(*batch), before, dt.timedelta(minutes=5)).collect()
+        before = spark.createDataFrame(rows, engine.ARRIVALS)
+        seen.append(sorted((r.tick_id, r.released, r.misplaced) for r in rows))
+    assert seen == [[(1, True, False), (9, False, False)], [(3, True, True), (8, False, False), (9, False, False)],
+                    [(8, True, False), (9, True, False), (20, False, False)]]

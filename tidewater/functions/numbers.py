@@ -10,6 +10,8 @@ from tidewater.functions._cols import as_col
 # An integer count stored as text: optional surrounding white space, an
 # optional sign and one or more ASCII digits.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
+# The same with thousands separators or a fraction of zeros.
+WRITTEN_COUNT = r"^\s*([+-]?(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+))(?:\.0+)?\s*$"
 # A money amount stored as text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
 
@@ -25,6 +27,13 @@ def read_count(c) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
+def read_written_count(c) -> Column:
+    """As :func:`read_count`, but thousands separators (``'1,234'``) and a
+    fraction of zeros (``'12.0'``) are readable too."""
+    digits = F.replace(F.regexp_extract(as_col(c), WRITTEN_COUNT, 1), F.lit(","), F.lit(""))
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
+
+
 def is_readable_count(c) -> Column:
     """True when :func:`read_count` gives a value, false otherwise (never NULL)."""
     return read_count(c).isNotNull()

@@ -27,6 +27,9 @@ JOBS = {
     "rolling_weekly_cases": panel.rolling_weekly_cases,
     "coverage_by_continent": panel.coverage_by_continent,
     "fatality_by_coverage": panel.fatality_by_coverage,
+    "stored_panel_coverage": panel.stored_panel_coverage,
+    "panel_cleaning": panel.panel_cleaning,
+    "case_death_lag": panel.case_death_lag,
 }
 
 JOBS.update({
@@ -46,6 +49,7 @@ JOBS.update({
     "housing_cleaning": housing.housing_cleaning,
     "sale_price_summary": housing.sale_price_summary,
     "house_price_index": housing.house_price_index,
+    "assessment_ratio_study": housing.assessment_ratio_study,
     "housing_change_feed": housing_incremental.housing_change_feed,
 })
 

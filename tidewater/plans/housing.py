@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import cleaning as C
+from tidewater.operators.scan import blocked_running
 from tidewater.session import run_dir
 from tidewater.sources import load, write_table
 
@@ -148,6 +149,30 @@ def sale_price_summary(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy("land_use", "sale_year"))
 
 
+def assessment_ratio_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Level and spread of assessed value against sale price, per tax district
+    and land use: the median ratio, the mean distance from it in percent, and
+    the mean ratio over the ratio of the sums (above 1 when dear property is
+    assessed lower).
+
+    Equal ratios are counted first and ranked in blocks, so the exact median
+    never needs all sales of a group in one task."""
+    usable = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("sale_price", "total_value")]
+    sales = deduplicate_sales(spark, folder).where(usable[0] & usable[1])
+    each = sales.groupBy(F.struct("tax_district", "land_use").alias("area"), (F.col("total_value") / F.col("sale_price")).alias("ratio")).agg(
+        F.count("*").alias("n"), F.sum("total_value").alias("value"), F.sum("sale_price").alias("price"))
+    totals = each.groupBy("area").agg(F.sum("n").alias("sales"), (F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).alias("mean"),
+                                      (F.sum("value") / F.sum("price")).alias("weighted"))
+    ranked = blocked_running(each.select("area", "ratio", "n"), ["area"], ["ratio"], F.floor(F.log2("ratio") * 1024), "n", "rank")
+    middle = (F.col("rank") >= F.floor((F.col("sales") + 1) / 2)) & (F.col("rank") - F.col("n") <= F.floor(F.col("sales") / 2))
+    medians = ranked.join(totals, "area").where(middle).groupBy("area", "sales", "mean", "weighted").agg(F.avg("ratio").alias("median_ratio"))
+    away = F.sum(F.abs(F.col("ratio") - F.col("median_ratio")) * F.col("n"))
+    return (each.join(medians, "area").groupBy("area", "sales", "median_ratio", "mean", "weighted").agg(away.alias("away"))
+            .select("area.tax_district", "area.land_use", "sales", "median_ratio",
+                    (100 * F.col("away") / F.col("sales") / F.col("median_ratio")).alias("dispersion"),
+                    (F.col("mean") / F.col("weighted")).alias("price_related_differential")))
+
+
 def _price_levels(pairs: pd.DataFrame) -> pd.DataFrame:
     """Least-squares price index from totals per pair of quarters (``before``,
     ``quarter``, ``pairs``, ``growth``: the sum of log price ratios)."""

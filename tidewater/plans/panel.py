@@ -8,14 +8,17 @@ streaming code can reuse them on any input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import percent, read_count
+from tidewater.functions.numbers import read_written_count
 from tidewater.operators import panel as P
 from tidewater.session import run_dir
-from tidewater.sources import create_view, load, table_path, temp_table, write_table
+from tidewater.sources import append_bucketed, create_view, load, table_path, temp_table, write_table
 from tidewater.sources.tables import file_relation, use_utc
 
 KEYS = ["location", "date"]
@@ -23,6 +26,8 @@ COUNT_COLUMNS = {
     "deaths": ["total_deaths", "new_deaths"],
     "vaccinations": ["new_vaccinations", "total_vaccinations", "people_vaccinated", "new_tests"],
 }
+# White space at either end, beyond ASCII too.
+OUTER_SPACE = r"^[\x09-\x0D\x20\x{85}\p{Z}]+|[\x09-\x0D\x20\x{85}\p{Z}]+$"
 VIEW_NAME = "PercentPopulationVaccinated"
 STAGING_NAME = "PercentPopulationVaccinatedStaging"
 
@@ -203,6 +208,96 @@ def vaccination_coverage_view(spark: SparkSession, folder: str) -> DataFrame:
     return create_view(spark, VIEW_NAME, ROLLING_VIEW_SQL.format(**files))
 
 
+def store_panel(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame, name: str, location: str,
+                buckets: int | None = None) -> DataFrame:
+    """Append rows to the stored panel ``name`` and return its coverage view.
+
+    The catalog tables ``<name>_deaths`` and ``<name>_vaccinations`` lie in
+    buckets by location and date, so their join moves no rows, and a location
+    with many rows is spread over the buckets.  ``<name>_coverage`` is a
+    persistent view of the running vaccination query: with a shared catalog
+    later sessions can read it, and it shows rows that are appended later; a
+    session that has already read the tables must refresh them first."""
+    use_utc(spark)
+    tables = {"deaths": deaths, "vaccinations": vaccinations}
+    for table, rows in tables.items():
+        append_bucketed(rows, f"{name}_{table}", KEYS, f"{location}/{table}", buckets)
+    return create_view(spark, f"{name}_coverage", ROLLING_VIEW_SQL.format(**{t: f"{name}_{t}" for t in tables}), temporary=False)
+
+
+def stored_panel_coverage(spark: SparkSession, folder: str, name: str | None = None, location: str | None = None) -> DataFrame:
+    """Running vaccination totals read from both panel tables as stored in
+    buckets; without ``name`` a new panel is stored."""
+    return store_panel(spark, *_tables(spark, folder, "deaths", "vaccinations"), name or f"panel_{uuid.uuid4().hex}",
+                       location or run_dir(spark, "stored_panel"))
+
+
+def clean_panel(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """One row per location and date of either table, with repaired names and
+    counts.  Of repeated reports each column keeps its largest value; continent
+    and population are those of the location on any date."""
+    tables = []
+    for table, counts in ((deaths, COUNT_COLUMNS["deaths"]), (vaccinations, COUNT_COLUMNS["vaccinations"])):
+        doubles = [f.name for f in table.schema if isinstance(f.dataType, T.DoubleType)]
+        tables.append(table.drop("iso_code").withColumns({
+            "location": F.regexp_replace("location", OUTER_SPACE, ""), **{c: read_written_count(c) for c in counts},
+            **{c: F.when(~F.isnan(c), F.col(c)) for c in doubles}}))
+    rows = tables[0].unionByName(tables[1], allowMissingColumns=True)
+    values = [c for c in rows.columns if c not in KEYS]
+    anywhere = Window.partitionBy("location")
+    return (rows.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in values])
+            .withColumns({c: F.max(c).over(anywhere) for c in ("continent", "population")}))
+
+
+def unreadable_count_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows with a text count that :func:`clean_panel` can't read: the table's
+    name, the key, and each such column with its text."""
+    bad = F.map_filter(F.create_map(*(x for c in COUNT_COLUMNS[table] for x in (F.lit(c), F.col(c)))),
+                       lambda _, text: text.isNotNull() & read_written_count(text).isNull())
+    return df.select(F.lit(table).alias("table"), *KEYS, bad.alias("unreadable")).where(F.size("unreadable") > 0)
+
+
+def panel_cleaning(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole panel cleaning job: the clean panel goes to ``<target>/panel``, rows
+    with unreadable counts to ``<target>/quarantine``.  A rerun replaces both
+    for :func:`read_published`.  Returns the panel read back."""
+    deaths, vaccinations = _tables(spark, folder, "deaths", "vaccinations")
+    target = target or run_dir(spark, "panel_cleaning")
+    write_table(unreadable_count_rows(deaths, "deaths").unionByName(unreadable_count_rows(vaccinations, "vaccinations")),
+                f"{target}/quarantine")
+    return write_table(clean_panel(deaths, vaccinations).select(
+        *KEYS, "continent", "population", "total_cases", "new_cases", "total_deaths", "new_deaths", "new_cases_smoothed",
+        "stringency_index", *COUNT_COLUMNS["vaccinations"]), f"{target}/panel")
+
+
+def case_death_lag(spark: SparkSession, folder: str, longest: int = 60, least_pairs: int = 30) -> DataFrame:
+    """Per country, how many days deaths follow cases, and the share of cases
+    that end in death at that delay.
+
+    Weekly sums smooth both series.  The lag with the highest correlation
+    between cases and the deaths that many days later wins; ties go to the
+    shortest.  Lags with fewer than ``least_pairs`` pairs of days don't count."""
+    (deaths,) = _tables(spark, folder, "deaths")
+    daily = P.countries(deaths).select(*KEYS, "new_cases", "new_deaths").dropDuplicates(KEYS).withColumn("day", F.unix_date("date"))
+    by_day = Window.partitionBy("location").orderBy("day")
+    week, ahead = by_day.rangeBetween(-6, Window.currentRow), by_day.rangeBetween(Window.currentRow, longest)
+    weekly = daily.select("location", "day", F.sum("new_cases").over(week).alias("cases"),
+                          F.sum(read_count("new_deaths")).over(week).cast("double").alias("deaths"))
+    later = weekly.withColumn("later", F.collect_list(F.struct("day", "deaths")).over(ahead)).select(
+        "location", "day", "cases", F.explode("later").alias("then"))
+    paired = F.col("cases").isNotNull() & F.col("then.deaths").isNotNull()
+    pairs = later.select("location", (F.col("then.day") - F.col("day")).alias("lag"), F.when(paired, F.col("cases")).alias("cases"),
+                         F.when(paired, F.col("then.deaths")).alias("deaths"))
+    lags = pairs.groupBy("location", "lag").agg(
+        F.count("cases").alias("pairs"), F.corr("cases", "deaths").alias("r"), percent(F.sum("deaths"), F.sum("cases")).alias("share"),
+        ((F.min("cases") < F.max("cases")) & (F.min("deaths") < F.max("deaths"))).alias("varies"))
+    valid = F.col("varies") & (F.col("pairs") >= least_pairs) & F.col("lag").isNotNull()
+    best = F.max(F.when(valid, F.struct(F.round("r", 6).alias("r"), (-F.col("lag")).alias("back"), "pairs", "share"))).alias("best")
+    return lags.groupBy("location").agg(best).select(
+        "location", (-F.col("best.back")).alias("lag_days"), F.col("best.r").alias("correlation"), "best.pairs",
+        F.col("best.share").alias("DeathPercentage"))
+
+
 def coverage_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Whole panel job: typed staging table, published coverage table and a
     view over it.  A rerun writes new tables and points the view to them."""

@@ -2,6 +2,7 @@
 
 from tidewater.sources.schemas import CANDLES, DEATHS, FILLS, HOUSING, SCHEMAS, TICKS, VACCINATIONS
 from tidewater.sources.sinks import (
+    append_bucketed,
     cast_to_schema,
     create_view,
     drop_temp_table,
@@ -14,7 +15,7 @@ from tidewater.sources.tables import load, read_stream, read_table, read_ticks,
 
 __all__ = [
     "CANDLES", "DEATHS", "FILLS", "HOUSING", "SCHEMAS", "TICKS", "VACCINATIONS",
-    "cast_to_schema", "create_view", "drop_temp_table", "load", "read_stream",
+    "append_bucketed", "cast_to_schema", "create_view", "drop_temp_table", "load", "read_stream",
     "read_published", "read_table", "read_ticks", "register_tables", "table_path", "temp_table",
     "write_table",
 ]

@@ -26,6 +26,22 @@ def write_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) ->
     return spark.read.parquet(Files(spark).write_attempt(df, target, partition_by))
 
 
+def append_bucketed(df: DataFrame, name: str, by: Sequence[str], location: str,
+                    buckets: int | None = None) -> DataFrame:
+    """Append ``df`` to catalog table ``name``, stored at ``location`` in
+    buckets by the columns ``by``; the first call creates the table.
+
+    Tables with equal buckets are joined and grouped on these columns without
+    a shuffle.  ``buckets`` (default: ``spark.sql.shuffle.partitions``) is fixed
+    by the first call; choose it so that a bucket of the full table fits a task.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, *by).write.format("parquet").mode("append").bucketBy(buckets, *by).sortBy(*by)
+     .option("path", location).saveAsTable(name))
+    return spark.table(name)
+
+
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """The newest finished version that :func:`write_table` left at ``target``."""
     newest = Files(spark).complete(target)

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import bucket_end, bucket_start_micros, interval_micros, shift
 from tidewater.operators import bars as B
@@ -32,8 +33,11 @@ from tidewater.operators import signals as S
 from tidewater.operators.indicators import STATE, with_indicators
 from tidewater.operators.scan import blocked_running
 from tidewater.plans.trading import BY, Strategy
+from tidewater.sources import TICKS
 
 NONE = dt.timedelta(0)
+#: Quotes that files delivered in a batch or that earlier batches held back.
+ARRIVALS = T.StructType([*TICKS.fields, T.StructField("released", T.BooleanType()), T.StructField("misplaced", T.BooleanType())])
 #: Bars with quotes since they were last emitted; ``closed`` ones are emitted
 #: by the batch that wrote them, the others pass to the next batch.
 OPEN_BARS = ("every bigint, instrument string, seen timestamp, bar_end timestamp, close double, ts timestamp, tick_id bigint, "
@@ -43,6 +47,21 @@ OPEN_BARS = ("every bigint, instrument string, seen timestamp, bar_end timestamp
 SERIES = f"strategy string, instrument string, history_end timestamp, start {STATE}, position int"
 
 
+def order_arrivals(ticks: DataFrame, before: DataFrame, wait: dt.timedelta) -> DataFrame:
+    """Hold quotes back (``ARRIVALS``) until ``wait`` has passed since their
+    ``received_at``, by the newest quote delivered.
+
+    So files may come in any order within ``wait``.  ``before`` is the result
+    for the last batch.  ``released`` quotes are due in this batch; those that
+    come after quotes received later were released are also ``misplaced``."""
+    held, received = before.where("NOT released").select(TICKS.names), F.unix_micros("received_at")
+    newest, old = (df.agg(F.max(received)).first()[0] for df in (ticks, held))
+    due = [None if t is None else t - interval_micros(wait) for t in (old, max((t for t in (newest, old) if t is not None), default=None))]
+    is_due = lambda limit: F.coalesce(received <= F.lit(limit).cast("bigint"), F.lit(False))
+    every = ticks.select(*TICKS.names, is_due(due[0]).alias("misplaced")).unionByName(held.withColumn("misplaced", F.lit(False)))
+    return every.withColumn("released", is_due(due[1]) | received.isNull()).select(ARRIVALS.names)
+
+
 def advance_bars(ticks: DataFrame, before: DataFrame, lengths: Sequence[dt.timedelta], delay: dt.timedelta = NONE) -> DataFrame:
     """Real bars of several lengths (``OPEN_BARS``) after new ``ticks``.
 

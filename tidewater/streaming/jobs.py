@@ -138,24 +138,31 @@ def stored_states(spark: SparkSession, candles: DataFrame | None, strategies: Se
 
 
 def run_quotes(spark: SparkSession, source: str, emit: str, sink: str, checkpoint: str, strategies: Sequence[Strategy],
-               candles: DataFrame | None = None, max_files_per_trigger: int | None = None, delay: dt.timedelta = engine.NONE) -> DataFrame:
+               candles: DataFrame | None = None, max_files_per_trigger: int | None = None, delay: dt.timedelta = engine.NONE,
+               wait: dt.timedelta = engine.NONE) -> DataFrame:
     """Read quotes until the source is drained and return all that was emitted.
 
     ``emit`` is ``'bars'`` (of the first strategy's length), ``'signals'`` (of
     the first strategy) or ``'orders'`` (of all).  ``delay`` is how long after a
-    bar's end its quotes are still accepted.  Each batch reads the tables that
+    bar's end its quotes are still accepted.  With ``wait``, quotes are held back
+    for so long and put in the order of ``received_at``, for files that come in
+    the wrong order; the last ones stay for the next run, and
+    :func:`misplaced_quotes` lists those that came too late even so.  Each batch reads the tables that
     its predecessor left and writes its own, so a batch can be repeated."""
     schema = {"bars": BAR_SCHEMA, "signals": SIGNAL_SCHEMA, "orders": STRATEGY_ORDER_SCHEMA}[emit]
     out = BatchTables(spark, sink, schema)
     open_bars = BatchTables(spark, f"{checkpoint}-bars", engine.OPEN_BARS)
     states = BatchTables(spark, f"{checkpoint}-states", engine.SERIES)
+    arrivals = BatchTables(spark, f"{checkpoint}-arrivals", engine.ARRIVALS)
     seeds = stored_states(spark, candles, strategies, checkpoint) if emit != "bars" else None
     lengths = sorted({s.every for s in (strategies if emit == "orders" else strategies[:1])})
     passed = ["strategy", "instrument", "bar_end", "is_decision", "target", "held", "state"]
 
     def process(batch: DataFrame, number: int) -> None:
         before = open_bars.part(number - 1) or open_bars.read()
-        ticks = prepare_ticks(batch)
+        if wait:
+            batch = arrivals.write(engine.order_arrivals(batch, arrivals.part(number - 1) or arrivals.read(), wait), number).where("released")
+        ticks = prepare_ticks(batch.select(TICKS.names))
         bars = open_bars.write(engine.advance_bars(ticks, before, lengths, delay), number)
         if emit == "bars":
             out.write(engine.emitted_bars(bars, lengths[0]).drop("is_decision"), number)
@@ -172,38 +179,47 @@ def run_quotes(spark: SparkSession, source: str, emit: str, sink: str, checkpoin
     return out.whole()
 
 
+def misplaced_quotes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Quotes whose file came more than the job's ``wait`` after quotes that
+    were received later.  They were still used, in the batch that read them."""
+    return BatchTables(spark, f"{checkpoint}-arrivals", engine.ARRIVALS).whole().where("misplaced").select(TICKS.names)
+
+
 # ---------------------------------------------------------------- quote jobs
 
 def run_stream_bars(spark: SparkSession, source: str, checkpoint: str | None = None,
                     sink: str | None = None, max_files_per_trigger: int | None = None,
-                    delay: dt.timedelta = engine.NONE, every: dt.timedelta = trading.EVERY) -> DataFrame:
+                    delay: dt.timedelta = engine.NONE, every: dt.timedelta = trading.EVERY,
+                    wait: dt.timedelta = engine.NONE) -> DataFrame:
     """Closed, gap-filled bars from a quote stream, each emitted once; ticks
     arriving more than ``delay`` after their bar closed are dropped."""
     checkpoint, sink = _locations(spark, "stream_bars", checkpoint, sink)
-    return run_quotes(spark, source, "bars", sink, checkpoint, [Strategy(every=every)], None, max_files_per_trigger, delay)
+    return run_quotes(spark, source, "bars", sink, checkpoint, [Strategy(every=every)], None, max_files_per_trigger, delay, wait)
 
 
 def run_stream_signals(spark: SparkSession, source: str, candles: DataFrame,
                        checkpoint: str | None = None, sink: str | None = None,
-                       max_files_per_trigger: int | None = None, delay: dt.timedelta = engine.NONE) -> DataFrame:
+                       max_files_per_trigger: int | None = None, delay: dt.timedelta = engine.NONE,
+                       wait: dt.timedelta = engine.NONE) -> DataFrame:
     """Indicators and signals at every streamed bar, warm-started from history."""
     checkpoint, sink = _locations(spark, "stream_signals", checkpoint, sink)
     return run_quotes(spark, source, "signals", sink, checkpoint, [Strategy(spec=SIGNAL_SPEC, signals=trading.add_signals)], candles,
-                      max_files_per_trigger, delay)
+                      max_files_per_trigger, delay, wait)
 
 
 def run_stream_orders(spark: SparkSession, source: str, candles: DataFrame,
                       checkpoint: str | None = None, sink: str | None = None,
                       max_files_per_trigger: int | None = None, strategies: Sequence[Strategy] = (Strategy(),),
-                      delay: dt.timedelta = engine.NONE) -> DataFrame:
+                      delay: dt.timedelta = engine.NONE, wait: dt.timedelta = engine.NONE) -> DataFrame:
     """Orders appended whenever a strategy's signal moves its position."""
     checkpoint, sink = _locations(spark, "stream_orders", checkpoint, sink)
-    return run_quotes(spark, source, "orders", sink, checkpoint, strategies, candles, max_files_per_trigger, delay)
+    return run_quotes(spark, source, "orders", sink, checkpoint, strategies, candles, max_files_per_trigger, delay, wait)
 
 
 def run_trading_session(spark: SparkSession, source: str, candles: DataFrame,
                         location: str | None = None, max_files_per_trigger: int | None = None,
-                        strategies: Sequence[Strategy] = (Strategy(),), delay: dt.timedelta = engine.NONE) -> DataFrame:
+                        strategies: Sequence[Strategy] = (Strategy(),), delay: dt.timedelta = engine.NONE,
+                        wait: dt.timedelta = engine.NONE) -> DataFrame:
     """Whole trading job: history bars and their freshness report, warm
     start, streamed orders with a checkpoint, and after the stream stops the
     close-out orders of each strategy.  The orders table is
@@ -215,7 +231,7 @@ def run_trading_session(spark: SparkSession, source: str, candles: DataFrame,
         fresh = trading.B.freshness(trading.history_bar_rows(candles, every=every), trading.BY, trading.AS_OF, every)
         files.write_attempt(fresh, f"{location}/freshness/{interval_micros(every) // 1_000_000}")
     streamed = run_stream_orders(spark, source, candles, f"{location}/checkpoint", f"{location}/orders/stream", max_files_per_trigger,
-                                 strategies, delay)
+                                 strategies, delay, wait)
     closing = [S.close_out(streamed.where(F.col("strategy") == s.name), ["strategy", *trading.BY], s.units) for s in strategies]
     closing = reduce(DataFrame.unionByName, closing).select(
         "strategy", "instrument", F.lit(None).cast("timestamp").alias("bar_end"), "action", "units", F.lit(0).alias("position"))
