@@ -10,19 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import lines, mixing, near, phrases, quality
-from tidewater.llm.staging import stage
+from tidewater.llm.staging import free_name, stage
 from tidewater.sources.tables import load
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with an id that also tells different texts apart, so that a
+    decision on one text never touches another with the same id or none.  It
+    sorts as the id does, and documents without one come last."""
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    return docs.withColumn("doc_id", key)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the rejected ones."""
-    rejected = rejected.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The documents whose key (see :func:`_keyed`) isn't among the rejected ones."""
+    name = free_name(docs, "_id")
+    rejected = rejected.select(F.col("doc_id").alias(name)).distinct()
+    kept = _keyed(docs).join(rejected, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+    return kept.withColumn("doc_id", F.col("doc_id.id"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _without(docs, quality.rate_documents(docs).where(~F.col("kept")))
+    return _without(docs, quality.rate_documents(_keyed(docs)).where(~F.col("kept")))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +46,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
     Rows equal in id and text are one document."""
-    groups = near.near_duplicates(docs)
+    groups = near.near_duplicates(_keyed(docs))
     return _without(docs, groups.where(F.col("doc_id") != F.col("component_id"))).dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the table ``benchmark``."""
-    found = phrases.find_passages(phrases.build_index(docs), load(spark, folder, "benchmark"))
+    found = phrases.find_passages(phrases.build_index(_keyed(docs)), load(spark, folder, "benchmark"))
     return _without(docs, found.where("n_hit > 0"))
 
 
