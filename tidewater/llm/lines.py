@@ -9,8 +9,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewater.llm.staging import schema_with, stage
+from tidewater.llm.staging import free_name, schema_with, stage
 from tidewater.session import run_dir, ship_package
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -38,11 +39,13 @@ class LineRuns:
     def __init__(self, spark, buckets: int, fanout: int = 4):
         self.spark, self.buckets, self.fanout = spark, buckets, fanout
         self.levels: list[list[str]] = [[]]
+        self.tables: list[str] = []
 
     def _write(self, rows: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
         (rows.write.bucketBy(self.buckets, "key").sortBy("key").format("parquet")
          .option("path", run_dir(self.spark, "line_runs")).saveAsTable(name))
+        self.tables.append(name)
         return name
 
     def add(self, batch: DataFrame) -> None:
@@ -72,6 +75,20 @@ class LineRuns:
         """Every hash once, with its first document."""
         return self._union(self.runs())
 
+    def forget(self) -> None:
+        """Take the runs out of the catalog; their files stay in the work folder."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _position(docs: DataFrame) -> F.Column:
+    """A number that never falls as ``doc_id`` rises: a numeric id itself, else
+    the first six bytes of its text."""
+    if isinstance(docs.schema["doc_id"].dataType, T.NumericType):
+        return F.col("doc_id").cast("double")
+    start = F.hex(F.substring(F.encode(F.col("doc_id").cast("string"), "UTF-8"), 1, 6))
+    return F.conv(F.rpad(start, 12, "0"), 16, 10).cast("double")
+
 
 def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, batches: int = 3,
                         fanout: int = 2) -> DataFrame:
@@ -85,7 +102,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, batches: int = 3
 
     Returns the columns of ``docs`` with the shortened ``text`` and the new
     columns ``n_lines`` (before removal) and ``n_dropped``, which replace
-    columns of these names.  A null or empty text is one empty line and gives
+    columns of these names.  Ids are numbers or texts; texts compare by bytes.  A null or empty text is one empty line and gives
     an empty text.  Rows that share an id are one document; rows without an id
     are one document that comes last.
     """
@@ -107,21 +124,23 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, batches: int = 3
                 [batch.column("doc_id").take(pa.array(ids, pa.int64())), pa.array(found, pa.binary())],
                 ["doc_id", "key"])
 
-    edges = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
-    number = sum((F.coalesce(F.col("doc_id") > edge, F.lit(True)).cast("int") for edge in sorted(set(edges))), F.lit(0))
+    edges = docs.select(_position(docs).alias("at")).approxQuantile("at", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
+    number = sum((F.coalesce(_position(docs) > edge, F.lit(True)).cast("int") for edge in sorted(set(edges))), F.lit(0))
     lines = stage(docs.select("doc_id", "text").mapInArrow(keys, f"doc_id {id_type}, key binary")
                   .withColumn("batch", number), "line_keys")
     runs = LineRuns(spark, int(spark.conf.get("spark.sql.shuffle.partitions")), fanout)
     for batch in range(len(set(edges)) + 1):
         runs.add(lines.where(F.col("batch") == batch))
     later = F.col("owner").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("owner")))
-    dropped = (lines.join(runs.owners(), "key").where(later)
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_keys")))
+    id_name, keys_name = free_name(docs, "_id"), free_name(docs, "_keys")
+    dropped = stage(lines.join(runs.owners(), "key").where(later)
+                    .groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_set("key").alias(keys_name)), "dropped_lines")
+    runs.forget()
 
     def shorten(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
             texts, before, gone = [], [], []
-            for text, drop in zip(batch.column("text"), batch.column("_keys"), strict=True):
+            for text, drop in zip(batch.column("text"), batch.column(keys_name), strict=True):
                 lines = (bytes(text.as_buffer() or b"") if text.is_valid else b"").split(b"\n")
                 drop = set(drop.as_py() or ())
                 kept = [x for x in lines if line_key(x, least_chars) not in drop] if drop else lines
@@ -135,4 +154,4 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, batches: int = 3
                 [*names, "n_lines", "n_dropped"])
 
     schema = schema_with(docs, n_lines="long", n_dropped="long")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left").drop("_id").mapInArrow(shorten, schema)
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped[id_name]), "left").drop(id_name).mapInArrow(shorten, schema)
