@@ -77,7 +77,8 @@ class Region:
                     self.group[self.group == self.group[other]] = self.group[one]
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000,
+                    part_shingles: int = 10_000_000) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least
     ``percent`` / 100, directly or through other documents.  No link is missed.
 
@@ -88,8 +89,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
 
     1. Equal sets become one.
     2. A set can only have a link if at least ``percent`` of its shingles occur
-       in other sets.  All shingles are dealt out by hash, as packed arrays, to
-       count that.  Most documents end here.
+       in other sets.  All shingles are dealt out by hash, as packed arrays of
+       about ``part_shingles`` in all, to count that.  Most documents end here.
     3. Linked sets share one of their rarest shingles (as many as a link may
        lack, and one more).  Sets that such shingles connect form a region.
     4. Each region is joined by pivots; regions of more than ``block`` sets in
@@ -104,7 +105,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
     ship_package(spark)
     docs = docs.select("doc_id", "text")
     ids = docs.schema["doc_id"].dataType.simpleString()
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -114,6 +114,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(set_ids(sets), mask=counts == 0), pa.array(counts)],
                                                  ["doc_id", "set_id", "n_shingles"])
 
+    members = stage(docs.mapInArrow(measure, f"doc_id {ids}, set_id bigint, n_shingles bigint"), "shingle_counts")
+    shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles // part_shingles))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "text"):
@@ -157,7 +161,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
         sets, where = np.unique(read("sets", np.int64), return_inverse=True)
         return pa.table({"set_id": sets, "common": np.bincount(where, read("common", np.uint32), len(sets)).astype(np.int64)})
 
-    members = stage(docs.mapInArrow(measure, f"doc_id {ids}, set_id bigint, n_shingles bigint"), "shingle_counts")
     common = (docs.mapInArrow(deal, "part int, piece bigint, sets binary, counts binary, values binary")
               .groupBy("part").applyInArrow(compare, "piece bigint, sets binary, common binary")
               .groupBy("piece").applyInArrow(total, "set_id bigint, common bigint")
