@@ -157,6 +157,14 @@ def test_forms_are_followed_to_the_last(spark):
     assert variants.group_variants(variants.count_words(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
 
 
+def test_words_never_pass_through_the_driver(spark, capsys):
+    words = spark.createDataFrame([("abcdefg", 1), ("abcdefh", 10)], "word string, n long")
+    for df in (variants.near_words(words), variants.group_variants(words)):
+        df.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 # ---------------------------------------------------------------- tokens
 
 @pytest.fixture(scope="module")

@@ -123,13 +123,17 @@ def near_words(words: DataFrame) -> DataFrame:
     An asymmetric join: the longer word of a pair gives its chunks, the
     shorter one its parts at the matching positions, which lie within one of
     the chunk's.  Words that meet are then compared.  Words need at least four
-    characters."""
+    characters.
+
+    Both sides are sorted and merged: each word gives many keys, so Spark's size
+    estimate, that of the words' compressed files, would have a large vocabulary
+    pass through the driver."""
     size = F.length("word")
     chunks = words.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(_without_quarter(F.col("word"), size)).alias("key"))
     both = F.concat(_without_quarter(F.col("word"), size), _without_quarter(F.col("word"), size + 1))
     grams = words.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(both).alias("key"))
     longer = (F.length("a") > F.length("b")) | (F.col("a") < F.col("b"))
-    pairs = chunks.join(grams, "key").where(longer & (F.levenshtein("a", "b", 1) == 1))
+    pairs = chunks.hint("merge").join(grams.hint("merge"), "key").where(longer & (F.levenshtein("a", "b", 1) == 1))
     return pairs.select("a", "n_a", "b", "n_b").distinct()  # an edit in a row of equal letters has several places
 
 
@@ -148,7 +152,7 @@ def group_variants(words: DataFrame, factor: int = 10) -> DataFrame:
     sides = pairs.select("a", "b", "n_b").union(pairs.select("b", "a", "n_a"))
     best = sides.groupBy(F.col("a").alias("word")).agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("n_b")).alias("n"), F.col("b").alias("word"))).alias("best"))
-    linked = words.join(best, "word", "left")
+    linked = words.join(best.hint("merge"), "word", "left")
     usual = -F.col("best.n") >= factor * F.col("n")
     linked = stage(linked.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                  F.when(usual, F.col("best.word")).alias("form"), F.when(usual, -F.col("best.n")).alias("form_n")), "word_forms")
@@ -156,8 +160,8 @@ def group_variants(words: DataFrame, factor: int = 10) -> DataFrame:
     roots = linked.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stage(roots.join(ahead, "root", "left"), "word_roots")
+        moved = stage(roots.join(ahead.hint("merge"), "root", "left"), "word_roots")
         roots = moved.select("word", F.coalesce("next", "root").alias("root"))
         if moved.where("next is not null").isEmpty():
             break
-    return linked.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return linked.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
