@@ -56,6 +56,21 @@ def test_stream_bars_equal_batch_across_batches_and_restart(spark, odd_dir, tmp_
     assert again.count() == got.count()
 
 
+def test_large_micro_batches_are_spread_over_more_tasks(spark, odd_dir, monkeypatch):
+    parts, advance = [], engine.advance_bars
+
+    def watch(ticks, *rest):
+        parts.append(int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return advance(ticks, *rest)
+
+    monkeypatch.setattr(engine, "advance_bars", watch)
+    ticks = load(spark, odd_dir, "ticks")
+    monkeypatch.setattr(jobs, "TASK_QUOTES", ticks.count() // 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert_same(spark_rows(jobs.stream_bars(spark, odd_dir)), spark_rows(_batch_bars(ticks)), "stream_bars")
+    assert parts and parts[0] > 20 and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_late_tick_in_next_batch_changes_nothing(spark, tmp_path):
     def at(h, m, s=0):
         return dt.datetime(2024, 1, 2, h, m, s, tzinfo=UTC)
