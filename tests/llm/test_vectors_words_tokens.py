@@ -7,12 +7,16 @@ import random
 import re
 import zlib
 from collections import Counter
+from urllib.parse import unquote
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.conftest import LOWER
 from tidewater.llm import alignment, lattice, variants
+from tidewater.llm.staging import stage
+from tidewater.session import local_path
 
 
 def by_id(df):
@@ -226,3 +230,19 @@ def test_token_links_with_odd_rows(spark, odd_docs, no_docs, tokenizers):
     assert alignment.align_tokens(no_docs, *tokenizers).count() == 0
     got = alignment.align_tokens(odd_docs, *tokenizers).collect()
     assert sorted((str(r.doc_id), r.n_a > 0) for r in got) == [("5", False), ("5", True), ("5", True), ("None", False), ("None", True)]
+
+
+def test_staged_rows_of_whole_pieces_are_written_a_few_at_a_time(spark, docs, tokenizers, monkeypatch):
+    staged = {}
+
+    def keep(df, name, **options):
+        staged[name] = options
+        return stage(df, name, **options)
+
+    monkeypatch.setattr(alignment, "stage", keep)
+    alignment.align_tokens(docs, *tokenizers)
+    rows = spark.createDataFrame([(k, bytearray(random.Random(k).randbytes(1 << 20))) for k in range(50)], "id long, run binary").coalesce(1)
+    again = stage(rows, "large_rows", **staged["token_runs"])
+    sizes = [pq.ParquetFile(local_path(unquote(f))).metadata for f in again.inputFiles()]
+    assert max(m.row_group(k).num_rows for m in sizes for k in range(m.num_row_groups)) < 20
+    assert again.count() == 50

@@ -282,16 +282,17 @@ def align_tokens(docs: DataFrame, byte_level: str, sentence_piece: str, fan_in:
             bounds = np.searchsorted(pairs >> 40, np.arange(_BUCKETS + 1)).tolist()
             heads = [{"bucket": k, "run": _pack(pairs[a:b], seen[a:b])} for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
             columns = [[task + number], [batch.column("doc_id").to_pylist()], *([x] for x in totals), [digests], [heads],
-                       [seen.astype(np.int32).tobytes()], [doc.astype(np.int32).tobytes()], [times.astype(np.int64).tobytes()]]
+                       [_pack(seen)], [_pack(doc, times)]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    names = ["piece", "doc_id", *longs, "groups_sha256", "heads", "seen", "docs", "times"]
+    names = ["piece", "doc_id", *longs, "groups_sha256", "heads", "seen", "uses"]
     id_type = pa.schema(docs.select("doc_id").limit(0).toArrow().schema).field("doc_id").type
     types = [pa.int64(), pa.list_(id_type), *([pa.list_(pa.int64())] * 4), pa.list_(pa.string()),
-             pa.list_(pa.struct([("bucket", pa.int32()), ("run", pa.binary())])), pa.binary(), pa.binary(), pa.binary()]
+             pa.list_(pa.struct([("bucket", pa.int32()), ("run", pa.binary())])), pa.binary(), pa.binary()]
     schema = (f"piece bigint, doc_id array<{ids}>, {', '.join(f'{c} array<bigint>' for c in longs)}, groups_sha256 array<string>, "
-              "heads array<struct<bucket int, run binary>>, seen binary, docs binary, times binary")
-    runs = stage(docs.select("doc_id", "text").mapInArrow(encode, schema), "token_runs")
+              "heads array<struct<bucket int, run binary>>, seen binary, uses binary")
+    # A row holds a whole piece, and writing and reading take a row group into memory.
+    runs = stage(docs.select("doc_id", "text").mapInArrow(encode, schema), "token_runs", row_group_mb=16)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         pairs, counts = merge_runs([tuple(_unpack(x, 2)) for x in table.column("run").to_pylist()])
@@ -329,8 +330,8 @@ def align_tokens(docs: DataFrame, byte_level: str, sentence_piece: str, fan_in:
                 cell = lambda name: batch.column(name)[row]
                 rows = cell("doc_id").values
                 counts = np.frombuffer(b"".join(x["counts"] for x in cell("counts").as_py() or ()), np.int64)
-                seen, doc = (np.frombuffer(cell(c).as_py(), np.int32) for c in ("seen", "docs"))
-                counts, times = np.repeat(counts, seen), np.frombuffer(cell("times").as_py(), np.int64)
+                counts = np.repeat(counts, _unpack(cell("seen").as_py(), 1)[0])
+                doc, times = _unpack(cell("uses").as_py(), 2)
                 best, total = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
                 np.add.at(best, doc, times * (counts < 0))
                 np.add.at(total, doc, times * np.abs(counts))

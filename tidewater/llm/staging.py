@@ -8,12 +8,16 @@ from pyspark.sql import types as T
 from tidewater.session import run_dir
 
 
-def stage(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "zstd", row_group_mb: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it
     back: it is computed once, its lineage ends, and a lost executor costs no
-    recomputation."""
+    recomputation.  For rows of a megabyte or more, ``row_group_mb`` keeps the
+    row groups small; by default Parquet gathers at least 100 rows in memory."""
     path = run_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
+    writer = df.write.option("compression", compression)
+    if row_group_mb:
+        writer = writer.option("parquet.block.size", row_group_mb << 20).option("parquet.page.size.row.check.min", 1)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
