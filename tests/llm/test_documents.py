@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,26 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert sums[0] > sums[1]
 
 
+def test_words_of_one_class_depend_on_the_words_before(spark):
+    # All words end alike, so they are of one class; each names its follower.
+    rows = [(k, " ".join(f"{'pqrstuvw'[(k + j) % 8]}xyz" for j in range(40))) for k in range(400)]
+    mixed = [(1000 + k, " ".join(text.split()[::-1])) for k, text in rows]
+    mixed = [r for r in mixed if zlib.crc32(str(r[0]).encode()) % 5 == 1]  # held out, so nothing is learned from them
+    got = language.score_documents(spark.createDataFrame(rows + mixed, "doc_id long, text string")).where("held_out").collect()
+    means = {swapped: [r.score - r.base_score for r in got if (r.doc_id >= 1000) == swapped] for swapped in (False, True)}
+    means = {k: sum(v) / len(v) for k, v in means.items()}
+    assert means[False] > 10 and means[True] < means[False] - 10
+
+
+def test_chances_within_a_class_add_up_to_one():
+    rng, splits = np.random.default_rng(1), 5
+    words = language.WordModel(language.count_odds(rng.integers(0, 50, 3 << splits), splits), rng.normal(size=1 << 10).astype(np.float32), splits)
+    seen = np.repeat(rng.integers(0, 1 << 63, (4, 1), np.uint64), 1 << splits, axis=1)
+    for kind in range(3):
+        leaf = np.arange(1 << splits) + (kind << splits)
+        assert np.exp(words.log_chances(leaf, seen)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_first_pieces_of_partitions_are_in_different_groups():
     keys = {language.details_key(partition << 33) for partition in range(1000)}
     assert len(keys) > 990 and all(-2**31 <= k < 0 for k in keys)

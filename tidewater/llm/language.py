@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ from tidewater.session import ship_package
 END = np.uint64(1)  # stands for the end of a text
 _BLOCK = 1 << 14  # tokens that are scored at a time
 _STEP = 1 << 12  # tokens of a gradient step
+_WORD_RATE = 0.4  # share of a Newton step, as the contexts of a token overlap
+_WORD_DAMP = 20.0  # keeps the steps of rare contexts small
+_WORD_MOVE = 2.0  # the longest step
 
 
 @dataclass
@@ -40,15 +44,81 @@ def read_tokens(texts: pa.Array, classes: int) -> Tokens:
                   words.bounds + np.arange(len(words.bounds)))
 
 
-def features(tokens: Tokens, rows: int) -> np.ndarray:
-    """For each token the weight rows of what precedes it: a constant, the last
-    word, the last two words, and the words two and three places back alone
-    (skips).  Places before the text count as one word."""
+def contexts(tokens: Tokens) -> np.ndarray:
+    """For each token four hashes of what precedes it: the last word, the last
+    two words, and the words two and three places back alone (skips).  Places
+    before the text count as one word."""
     place = np.arange(len(tokens.hashes)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
     back = [np.where(place >= k, np.roll(tokens.hashes, k), np.uint64(0)) for k in (1, 2, 3)]
     seen = [back[0], mix(back[0]) + back[1], back[1], back[2]]
-    found = [1 + mix(x + np.uint64(k + 1)) % np.uint64(rows - 1) for k, x in enumerate(seen)]
-    return np.stack([np.zeros(len(place), np.uint64), *found]).astype(np.int64)
+    return np.stack([mix(x + np.uint64(k + 1)) for k, x in enumerate(seen)])
+
+
+def features(seen: np.ndarray, rows: int) -> np.ndarray:
+    """The class weight rows of tokens with these contexts; the first is constant."""
+    return np.concatenate([np.zeros((1, seen.shape[1]), np.int64), (1 + seen % np.uint64(rows - 1)).astype(np.int64)])
+
+
+def leaves(hashes: np.ndarray, classes: np.ndarray, splits: int) -> np.ndarray:
+    """The leaf of each word: its class, halved ``splits`` times by the bits of its hash."""
+    return classes.astype(np.int64) << splits | (hashes >> np.uint64(64 - splits)).astype(np.int64)
+
+
+@dataclass
+class WordModel:
+    """How a class is halved, over and over, until few words are left.
+
+    ``counted`` has the log odds of the upper half at each node by the word
+    counts, and ``learned`` what each context adds to them, in hashed rows."""
+
+    counted: np.ndarray
+    learned: np.ndarray
+    splits: int
+
+    def paths(self, leaf: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """On the way to each leaf: the log odds of the upper halves, whether the
+        way goes there, and the rows of ``learned`` used."""
+        level = np.arange(self.splits)[:, None]
+        inner = leaf & ((1 << self.splits) - 1)
+        node = leaf >> self.splits << self.splits | 1 << level | inner >> (self.splits - level)
+        mark = node.astype(np.uint32) * np.uint32(0x9E3779B1)
+        rows = ((seen >> np.uint64(32)).astype(np.uint32)[:, None] ^ mark) * np.uint32(0x85EBCA6B)
+        rows = (rows >> np.uint32(33 - len(self.learned).bit_length())).astype(np.int64)
+        return self.counted[node] + self.learned[rows].sum(axis=0), (inner >> (self.splits - 1 - level) & 1).astype(bool), rows
+
+    def log_chances(self, leaf: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each leaf's chance within its class."""
+        odds, upper, _ = self.paths(leaf, seen)
+        return -np.log(1 + np.exp(np.where(upper, -odds, odds))).sum(axis=0, dtype=np.float64)
+
+    def add_slopes(self, leaf: np.ndarray, seen: np.ndarray, sums: np.ndarray) -> None:
+        """Add to ``sums`` the derivatives of the log chances by ``learned`` and,
+        if it has a second row, the negated second derivatives."""
+        odds, upper, rows = self.paths(leaf, seen)
+        chance = 1 / (1 + np.exp(-odds))
+        for total, slope in zip(sums, (upper - chance, chance * (1 - chance)), strict=False):
+            for own in rows:
+                np.add.at(total, own.ravel(), slope.ravel())
+
+    def step(self, slopes: np.ndarray, bends: np.ndarray) -> WordModel:
+        """The model after a damped Newton step."""
+        move = np.clip(_WORD_RATE * slopes / (bends + _WORD_DAMP), -_WORD_MOVE, _WORD_MOVE)
+        return WordModel(self.counted, self.learned + move.astype(np.float32), self.splits)
+
+
+def count_odds(counts: np.ndarray, splits: int) -> np.ndarray:
+    """The log odds of the upper half at each node, from the tokens of each leaf.
+
+    In each class, leaves without tokens count as much as held-out texts will
+    find there, by the leaves that have a single one (Good-Turing)."""
+    odds = np.zeros((len(counts) >> splits, 1 << splits), np.float32)
+    level = counts.reshape(len(odds), -1)
+    once, never = (np.maximum((level == n).sum(axis=1, keepdims=True), 1) for n in (1, 0))
+    level = level + np.minimum(once / never, 0.5)
+    for k in reversed(range(splits)):
+        odds[:, 1 << k:2 << k] = np.log(level[:, 1::2] / level[:, ::2])
+        level = level[:, ::2] + level[:, 1::2]
+    return odds.ravel()
 
 
 def details_key(piece: int) -> int:
@@ -66,12 +136,12 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total / total.sum(axis=1, keepdims=True)
 
 
-def learn(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
+def learn(weights: np.ndarray, tokens: Tokens, seen: np.ndarray, rate: float) -> None:
     """One pass of gradient steps over the tokens, changing ``weights``.
 
     A row's step is the mean of its tokens' gradients, damped while it has few.
     Fresh weights begin with the shares of the classes."""
-    rows = features(tokens, len(weights))
+    rows = features(seen, len(weights))
     if not weights.any():
         weights[0] = np.log(np.bincount(tokens.classes, minlength=weights.shape[1]) + 1.0)
     for at in range(0, len(tokens.hashes), _STEP):
@@ -85,29 +155,16 @@ def learn(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
             weights[own[order[first]]] -= rate * np.add.reduceat(error[order], first) / (uses + 10)
 
 
-def train(docs: DataFrame, rows: int, classes: int, rounds: int, rate: float) -> tuple[np.ndarray, int]:
-    """Fit the class weights on all of ``docs`` (``mark``, ``text``), and count its tokens.
+def add_up(docs: DataFrame, work: Callable[[Iterator[pa.Array]], tuple[int, np.ndarray]], strips: int = 16) -> tuple[int, np.ndarray | None]:
+    """Sum over all tasks what ``work`` returns for the texts of a task: a number
+    of tokens and an array.  Executors add up the arrays, in strips."""
+    names, schema = ["strip", "seen", "sums"], "strip int, seen bigint, sums binary"
 
-    Each round takes another part of the documents.  Every task starts from the
-    common weights and learns from its share; the mean of the changes, weighted
-    by tokens and added up on the executors, updates the common weights.
-    """
-    weights = np.zeros((rows, classes), np.float32)
-    strips, n_tokens = 16, 0
-
-    def work(start: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = start.copy(), 0
-            for whole in batches:
-                for batch in pieces(whole, "text"):
-                    tokens = read_tokens(batch.column("text"), classes)
-                    learn(own, tokens, rate)
-                    seen += len(tokens.hashes)
-            if seen:
-                change = np.array_split((own - start) * np.float32(seen), strips)
-                yield pa.RecordBatch.from_arrays([pa.array(range(strips), pa.int32()), pa.array([seen] * strips, pa.int64()),
-                                                  pa.array([x.tobytes() for x in change], pa.binary())], ["strip", "seen", "change"])
-        return run
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, sums = work(batch.column("text") for whole in batches for batch in pieces(whole, "text"))
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(range(strips), pa.int32()), pa.array([seen] * strips, pa.int64()), pa.array(
+                [x.astype(np.float32).tobytes() for x in np.array_split(sums, strips)], pa.binary())], names)
 
     def add(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list] = {}
@@ -115,33 +172,68 @@ def train(docs: DataFrame, rows: int, classes: int, rounds: int, rate: float) ->
             for row in batch.to_pylist():
                 own = sums.setdefault(row["strip"], [0, 0])
                 own[0] += row["seen"]
-                own[1] = own[1] + np.frombuffer(row["change"], np.float32).astype(np.float64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([x[0] for x in sums.values()], pa.int64()),
-             pa.array([x[1].astype(np.float32).tobytes() for x in sums.values()], pa.binary())], ["strip", "seen", "change"])
+                own[1] = own[1] + np.frombuffer(row["sums"], np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x[0] for x in sums.values()], pa.int64()),
+                                          pa.array([x[1].astype(np.float32).tobytes() for x in sums.values()], pa.binary())], names)
+
+    found = sorted(docs.select("text").mapInArrow(run, schema).repartition(strips, "strip").mapInArrow(add, schema).collect())
+    return (found[0].seen, np.concatenate([np.frombuffer(r.sums, np.float32) for r in found])) if found else (0, None)
+
 
-    schema = "strip int, seen bigint, change binary"
+def train(docs: DataFrame, rows: int, classes: int, rounds: int, rate: float, splits: int, word_rows: int) -> tuple[np.ndarray, WordModel, int]:
+    """Fit the class weights and the word model on all of ``docs`` (``mark``,
+    ``text``), and count their tokens.
+
+    Each round takes another part of the documents.  For the classes, every task
+    starts from the common weights and learns from its share; the mean of the
+    changes, weighted by tokens, updates the common weights.  For the words
+    within a class, the slopes of all tasks add up to one Newton step.
+    """
+    def count(texts: Iterator[pa.Array]) -> tuple[int, np.ndarray]:
+        sums = np.zeros(classes << splits, np.int64)
+        for text in texts:
+            tokens = read_tokens(text, classes)
+            sums += np.bincount(leaves(tokens.hashes, tokens.classes, splits), minlength=len(sums))
+        return int(sums.sum()), sums
+
+    n_tokens, counts = add_up(docs, count)
+    weights = np.zeros((rows, classes), np.float32)
+    words = WordModel(count_odds(np.zeros(classes << splits) if counts is None else counts, splits), np.zeros(word_rows, np.float32), splits)
+
+    def work(texts: Iterator[pa.Array]) -> tuple[int, np.ndarray]:
+        own, slopes, n = weights.copy(), np.zeros((2 if bends is None else 1, word_rows), np.float32), 0
+        for text in texts:
+            tokens = read_tokens(text, classes)
+            seen, leaf = contexts(tokens), leaves(tokens.hashes, tokens.classes, splits)
+            learn(own, tokens, seen, rate)
+            for at in range(0, len(leaf), _BLOCK):
+                words.add_slopes(leaf[at:at + _BLOCK], seen[:, at:at + _BLOCK], slopes)
+            n += len(leaf)
+        return n, np.append((own - weights) * np.float32(n), slopes)
+
+    bends = None  # the rounds are alike, so the second derivatives of the first one serve all
     for turn in range(rounds):
-        part = docs.where(F.pmod("mark", F.lit(rounds)) == turn).select("text")
-        changes = part.mapInArrow(work(weights), schema).repartition(strips, "strip").mapInArrow(add, schema).collect()
-        if changes:
-            flat = [np.frombuffer(r.change, np.float32) / r.seen for r in sorted(changes, key=lambda r: r.strip)]
-            weights = weights + np.concatenate(flat).reshape(weights.shape)
-            n_tokens += changes[0].seen
-    return weights, n_tokens
+        seen, sums = add_up(docs.where(F.pmod("mark", F.lit(rounds)) == turn), work)
+        if seen:
+            weights, slopes = weights + sums[:weights.size].reshape(weights.shape) / np.float32(seen), sums[weights.size:].reshape(-1, word_rows)
+            bends = slopes[1] if bends is None else bends
+            words = words.step(slopes[0], bends)
+    return weights, words, n_tokens
 
 
 def score_documents(docs: DataFrame, rows: int = 1 << 13, classes: int = 32, rounds: int = 3, rate: float = 1.0,
-                    part_tokens: int = 3_000_000) -> DataFrame:
+                    part_tokens: int = 3_000_000, splits: int = 12, word_rows: int = 1 << 19) -> DataFrame:
     """Score whole texts by a language model learned from four fifths of them.
 
     A document is held out when crc32 of its id as text leaves 1 modulo 5.  The
-    chance of a token is that of its class after the preceding words (a
-    maximum-entropy model with hashed n-gram and skip features, see
-    :func:`features`) times that of the token within its class, by the counts
-    in all training documents.  The words are dealt out by hash in packed
-    arrays of about ``part_tokens``, counted, and the logarithms sent back to their
-    documents, so no task or the driver ever holds the vocabulary.
+    chance of a token is that of its class after the preceding words times that
+    of the token within its class after the same words.  Both are maximum-entropy
+    models with hashed n-gram and skip features (see :func:`contexts`).  As no
+    task can hold the vocabulary, a class is halved ``splits`` times
+    (:class:`WordModel`, with ``word_rows`` weights, a power of two); the few words
+    that then still share a leaf are told apart by their counts in all training
+    documents.  For these, the words are dealt out by leaf in packed arrays of
+    about ``part_tokens``, counted, and the logarithms sent back to their documents.
 
     Returns per document ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (those seen in training), ``train_tokens``,
@@ -155,7 +247,7 @@ def score_documents(docs: DataFrame, rows: int = 1 << 13, classes: int = 32, rou
     crc = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     docs = docs.select("doc_id", (crc % 5 == 1).alias("held_out"), F.floor(crc / 5).alias("mark"), "text",
                        F.monotonically_increasing_id().alias("row"))
-    weights, trained = train(docs.where(~F.col("held_out")), rows, classes, rounds, rate)
+    weights, words, trained = train(docs.where(~F.col("held_out")), rows, classes, rounds, rate, splits, word_rows)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), trained * 5 // 4 // part_tokens + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,21 +255,22 @@ def score_documents(docs: DataFrame, rows: int = 1 << 13, classes: int = 32, rou
         for whole in batches:
             for batch in pieces(whole, "text"):
                 tokens = read_tokens(batch.column("text"), classes)
-                context = features(tokens, rows)
-                chance = np.concatenate([class_chances(weights, context[:, at:at + _BLOCK])[np.arange(min(_BLOCK, len(tokens.hashes) - at)),
-                                                                                           tokens.classes[at:at + _BLOCK]]
-                                         for at in range(0, len(tokens.hashes), _BLOCK)])
-                logs = np.add.reduceat(np.log10(chance, dtype=np.float64), tokens.bounds[:-1])
+                seen, leaf = contexts(tokens), leaves(tokens.hashes, tokens.classes, splits)
+                chance = np.empty(len(leaf))
+                for at in range(0, len(leaf), _BLOCK):
+                    own = slice(at, at + _BLOCK)
+                    shares = class_chances(weights, features(seen[:, own], rows))
+                    chance[own] = np.log(shares[np.arange(len(shares)), tokens.classes[own]]) + words.log_chances(leaf[own], seen[:, own])
+                logs = np.add.reduceat(chance / np.log(10), tokens.bounds[:-1])
                 trains = ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-                found, sizes, uses = [], np.zeros((batch.num_rows, classes), np.int64), []
-                for k, (a, b) in enumerate(zip(tokens.bounds[:-1], tokens.bounds[1:], strict=True)):
+                found, uses = [], []
+                for a, b in zip(tokens.bounds[:-1], tokens.bounds[1:], strict=True):
                     _, first, times = np.unique(tokens.hashes[a:b], return_index=True, return_counts=True)
                     found.append(a + first)
                     uses.append(times)
-                    sizes[k] = np.bincount(tokens.classes[a:b], minlength=classes)
                 own = np.repeat(np.arange(len(found), dtype=np.uint32), [len(x) for x in found])
                 found, uses = np.concatenate(found), np.concatenate(uses).astype(np.uint32)
-                part = ((tokens.hashes[found] >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+                part = ((mix(leaf[found].astype(np.uint64)) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 order = np.argsort(part.astype(np.uint32), kind="stable")
                 found, uses, own, part = found[order], uses[order], own[order], part[order]
                 piece = batch.column("row")[0].as_py()
@@ -188,17 +281,17 @@ def score_documents(docs: DataFrame, rows: int = 1 << 13, classes: int = 32, rou
                     who = own[a:b][first]
                     out.append((int(part[a]), piece, who.tobytes(), np.diff(first, append=b - a).astype(np.uint32).tobytes(),
                                 trains[who].tobytes(), tokens.hashes[found[a:b]].tobytes(), uses[a:b].tobytes(), tokens.classes[found[a:b]].tobytes(), None))
-                info = [{"doc_id": i, "held_out": not t, "class_score": s, "sizes": n.tolist()} for i, t, s, n in
-                        zip(batch.column("doc_id").to_pylist(), trains.tolist(), logs.tolist(), sizes, strict=True)]
+                info = [{"doc_id": i, "held_out": not t, "leaf_score": s, "n_tokens": n} for i, t, s, n in
+                        zip(batch.column("doc_id").to_pylist(), trains.tolist(), logs.tolist(), np.diff(tokens.bounds).tolist(), strict=True)]
                 out.append((details_key(piece), piece, *[None] * 6, info))
                 yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in out], dealt)
 
     names = ["part", "piece", "docs", "counts", "trains", "hashes", "uses", "classes", "info"]
     info_type = pa.list_(pa.struct([("doc_id", to_arrow_type(docs.schema["doc_id"].dataType)), ("held_out", pa.bool_()),
-                                    ("class_score", pa.float64()), ("sizes", pa.list_(pa.int64()))]))
+                                    ("leaf_score", pa.float64()), ("n_tokens", pa.int64())]))
     dealt = pa.schema([("part", pa.int32()), ("piece", pa.int64()), *((n, pa.binary()) for n in names[2:-1]), ("info", info_type)])
-    info = f"array<struct<doc_id:{ids},held_out:boolean,class_score:double,sizes:array<bigint>>>"
-    counted = pa.schema([("piece", pa.int64()), ("docs", pa.binary()), ("logs", pa.binary()), ("known", pa.binary()),
+    info = f"array<struct<doc_id:{ids},held_out:boolean,leaf_score:double,n_tokens:bigint>>"
+    counted = pa.schema([("piece", pa.int64()), ("docs", pa.binary()), ("logs", pa.binary()), ("rests", pa.binary()), ("known", pa.binary()),
                          ("info", info_type), ("totals", pa.list_(pa.int64()))])
 
     def count(table: pa.Table) -> pa.Table:
@@ -214,43 +307,41 @@ def score_documents(docs: DataFrame, rows: int = 1 << 13, classes: int = 32, rou
         ranked = hashes[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         times = np.add.reduceat((uses * trains)[order], first)
-        kinds = np.concatenate(read("classes", np.uint8))[order[first]]
-        totals = np.append(np.bincount(kinds, times, classes), np.bincount(kinds, times > 0, classes)).astype(np.int64)
-        own = np.empty(len(hashes), np.int64)
-        own[order] = np.repeat(times, np.diff(first, append=len(hashes)))
+        totals = [int(times.sum()), int((times > 0).sum())]
+        # A part has all words of its leaves.
+        _, leaf = np.unique(leaves(ranked[first], np.concatenate(read("classes", np.uint8))[order[first]], splits), return_inverse=True)
+        norms = np.log10(np.bincount(leaf, times) + 0.5 * (np.bincount(leaf, times > 0) + 1))[leaf]
+        own, norm = np.empty(len(hashes), np.int64), np.empty(len(hashes))
+        own[order], norm[order] = (np.repeat(x, np.diff(first, append=len(hashes))) for x in (times, norms))
         starts, cuts = np.cumsum(sizes) - sizes, np.cumsum([len(x) for x in each])[:-1]
-        logs = np.split(np.add.reduceat(uses * np.log10(own + 0.5), starts), cuts)
-        known = np.split(np.add.reduceat(uses * (own > 0), starts), cuts)
-        rows_out = [{"piece": p.as_py(), "docs": d.tobytes(), "logs": s.tobytes(), "known": k.tobytes()}
-                    for p, d, s, k in zip(table.column("piece"), each, logs, known, strict=True)]
-        return pa.Table.from_pylist([*rows_out, {"piece": -1 - int(ranked[0] >> np.uint64(2)), "totals": totals.tolist()}], counted)
+        logs, rests, known = (np.split(np.add.reduceat(uses * x, starts), cuts) for x in (np.log10(own + 0.5), np.log10(own + 0.5) - norm, own > 0))
+        rows_out = [{"piece": p.as_py(), "docs": d.tobytes(), "logs": s.tobytes(), "rests": x.tobytes(), "known": k.tobytes()}
+                    for p, d, s, x, k in zip(table.column("piece"), each, logs, rests, known, strict=True)]
+        return pa.Table.from_pylist([*rows_out, {"piece": -1 - int(ranked[0] >> np.uint64(2)), "totals": totals}], counted)
 
-    scored = pa.schema([*info_type.value_type, ("logs", pa.float64()), ("known", pa.int64()), ("totals", pa.list_(pa.int64()))])
+    scored = pa.schema([*info_type.value_type, ("logs", pa.float64()), ("rests", pa.float64()), ("known", pa.int64()), ("totals", pa.list_(pa.int64()))])
 
     def gather(table: pa.Table) -> pa.Table:
         """Add up the logarithms of each document of a piece."""
         rows_in = table.to_pylist()
         documents = [x for r in rows_in for x in r["info"] or ()]
-        logs, known = np.zeros(len(documents)), np.zeros(len(documents), np.int64)
+        logs, rests, known = np.zeros(len(documents)), np.zeros(len(documents)), np.zeros(len(documents), np.int64)
         for r in rows_in:
             if r["docs"] is not None:
                 who = np.frombuffer(r["docs"], np.uint32)
                 logs[who] += np.frombuffer(r["logs"], np.float64)
+                rests[who] += np.frombuffer(r["rests"], np.float64)
                 known[who] += np.frombuffer(r["known"], np.int64)
-        out = [x | {"logs": a, "known": b} for x, a, b in zip(documents, logs.tolist(), known.tolist(), strict=True)]
+        out = [x | {"logs": a, "rests": b, "known": c} for x, a, b, c in zip(documents, logs.tolist(), rests.tolist(), known.tolist(), strict=True)]
         return pa.Table.from_pylist([*out, *({"totals": r["totals"]} for r in rows_in if r["totals"])], scored)
 
     found = stage(docs.select("doc_id", "held_out", "text", "row")
                   .mapInArrow(deal, f"part int, piece bigint, docs binary, counts binary, trains binary, hashes binary, uses binary, classes binary, info {info}")
-                  .groupBy("part").applyInArrow(count, f"piece bigint, docs binary, logs binary, known binary, info {info}, totals array<bigint>")
-                  .groupBy("piece").applyInArrow(gather, f"doc_id {ids}, held_out boolean, class_score double, sizes array<bigint>, "
-                                                         "logs double, known bigint, totals array<bigint>"), "language_scores")
-    sums = found.where("totals is not null").agg(*[F.sum(F.col("totals")[k]) for k in range(2 * classes)]).first()
-    used, kinds = np.array([x or 0 for x in sums[:classes]]), np.array([x or 0 for x in sums[classes:]])
-    base = float(np.log10(used.sum() + 0.5 * (kinds.sum() + 1)))
-    within = F.array(*[F.lit(float(x)) for x in np.log10(used + 0.5 * (kinds + 1))])
-    n_tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)
-    norm = F.aggregate(F.zip_with("sizes", within, lambda n, x: n * x), F.lit(0.0), lambda a, x: a + x)
+                  .groupBy("part").applyInArrow(count, f"piece bigint, docs binary, logs binary, rests binary, known binary, info {info}, totals array<bigint>")
+                  .groupBy("piece").applyInArrow(gather, f"doc_id {ids}, held_out boolean, leaf_score double, n_tokens bigint, "
+                                                         "logs double, rests double, known bigint, totals array<bigint>"), "language_scores")
+    used, kinds = (x or 0 for x in found.where("totals is not null").agg(F.sum(F.col("totals")[0]), F.sum(F.col("totals")[1])).first())
+    base = math.log10(used + 0.5 * (kinds + 1))
     return found.where("totals is null").select(
-        "doc_id", "held_out", n_tokens.alias("n_tokens"), F.col("known").alias("n_known"), F.lit(int(used.sum())).cast("long").alias("train_tokens"),
-        (F.col("logs") - n_tokens * base).alias("base_score"), (F.col("class_score") + F.col("logs") - norm).alias("score"))
+        "doc_id", "held_out", "n_tokens", F.col("known").alias("n_known"), F.lit(used).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * base).alias("base_score"), (F.col("leaf_score") + F.col("rests")).alias("score"))
