@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
@@ -71,6 +72,25 @@ def test_large_micro_batches_are_spread_over_more_tasks(spark, odd_dir, monkeypa
     assert parts and parts[0] > 20 and spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+@pytest.mark.parametrize("run", [jobs.run_stream_orders])
+def test_no_task_sorts_many_more_quotes_than_its_share(run, spark, odd_dir, tmp_path, monkeypatch):
+    largest, running = [], engine.blocked_running
+
+    def watch(*args, **options):
+        out = running(*args, **options)
+        tasks = out.groupBy(F.spark_partition_id()).agg(F.count("*").alias("quotes"), F.max("_earlier")).collect()
+        largest.append(max(t.quotes for t in tasks))
+        return out
+
+    monkeypatch.setattr(engine, "blocked_running", watch)
+    table = _arrival_sorted(os.path.join(odd_dir, "ticks.parquet"))
+    share = table.num_rows // 40
+    monkeypatch.setattr(jobs, "TASK_QUOTES", share)
+    _write_chunks(table, str(tmp_path), [f"part-{i}.parquet" for i in range(4)])
+    run(spark, str(tmp_path), load(spark, odd_dir, "candles"))
+    assert largest and max(largest) < 3 * share
+
+
 def test_late_tick_in_next_batch_changes_nothing(spark, tmp_path):
     def at(h, m, s=0):
         return dt.datetime(2024, 1, 2, h, m, s, tzinfo=UTC)
