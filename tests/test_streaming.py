@@ -72,7 +72,7 @@ def test_large_micro_batches_are_spread_over_more_tasks(spark, odd_dir, monkeypa
     assert parts and parts[0] > 20 and spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-@pytest.mark.parametrize("run", [jobs.run_stream_orders, jobs.run_stream_signals])
+@pytest.mark.parametrize("run", [jobs.run_stream_orders, jobs.run_stream_signals, jobs.run_trading_session])
 def test_no_task_sorts_many_more_quotes_than_its_share(run, spark, odd_dir, tmp_path, monkeypatch):
     largest, running = [], engine.blocked_running
 
