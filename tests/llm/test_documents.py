@@ -225,6 +225,36 @@ def test_chances_within_a_class_add_up_to_one():
         assert np.exp(words.log_chances(leaf, seen)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_each_kind_of_context_has_its_own_part_of_the_word_weights():
+    rng, size = np.random.default_rng(2), 1 << 12
+    words = language.WordModel(np.zeros(2 << 5, np.float32), np.zeros(size, np.float32), 5)
+    leaf, seen = rng.integers(0, 2 << 5, 500), rng.integers(0, 1 << 63, (4, 500), np.uint64)
+    assert all(rows.max() < size // 4 for rows in words.paths(leaf, seen)[2])
+    whole, slopes = np.zeros((1, size), np.float32), []
+    words.add_slopes(leaf, seen, whole)
+    for kind in range(4):  # only this kind differs between the tokens
+        part = np.zeros((1, size), np.float32)
+        words.add_slopes(leaf, np.where(np.arange(4)[:, None] == kind, seen, np.uint64(0)), part)
+        slopes.append(part.reshape(4, -1)[kind])
+    assert np.concatenate(slopes) == pytest.approx(whole[0], abs=1e-4)
+
+
+@pytest.mark.parametrize("classes", [5, 6])
+def test_a_learning_step_moves_each_row_by_its_damped_mean_error(classes):
+    rng = np.random.default_rng(3)
+    weights = rng.normal(size=(9, classes)).astype(np.float32)
+    tokens = language.Tokens(np.zeros(300, np.uint64), rng.integers(0, classes, 300).astype(np.uint8), np.array([0, 300]))
+    seen = rng.integers(0, 1 << 63, (4, 300), np.uint64)
+    want, rows = weights.astype(float), language.features(seen, len(weights))
+    chances = np.exp(want[rows].sum(axis=0))
+    error = chances / chances.sum(axis=1, keepdims=True) - np.eye(classes)[tokens.classes]
+    for own in rows:
+        for row in set(own.tolist()):
+            want[row] -= 0.5 * error[own == row].sum(axis=0) / ((own == row).sum() + 10)
+    language.learn(weights, tokens, seen, 0.5)
+    assert weights == pytest.approx(want, abs=1e-4)
+
+
 def test_first_pieces_of_partitions_are_in_different_groups():
     keys = {language.details_key(partition << 33) for partition in range(1000)}
     assert len(keys) > 990 and all(-2**31 <= k < 0 for k in keys)

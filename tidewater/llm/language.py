@@ -69,36 +69,44 @@ class WordModel:
     """How a class is halved, over and over, until few words are left.
 
     ``counted`` has the log odds of the upper half at each node by the word
-    counts, and ``learned`` what each context adds to them, in hashed rows."""
+    counts, and ``learned`` what each context adds to them, in hashed rows.  Each
+    kind of context has its own part of ``learned``, small enough for a
+    processor's cache."""
 
     counted: np.ndarray
     learned: np.ndarray
     splits: int
 
-    def paths(self, leaf: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def paths(self, leaf: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """On the way to each leaf: the log odds of the upper halves, whether the
-        way goes there, and the rows of ``learned`` used."""
-        level = np.arange(self.splits)[:, None]
+        way goes there, and for each context the rows of its part of ``learned``."""
+        level, leaf = np.arange(self.splits, dtype=np.int32)[:, None], leaf.astype(np.int32)
         inner = leaf & ((1 << self.splits) - 1)
         node = leaf >> self.splits << self.splits | 1 << level | inner >> (self.splits - level)
-        mark = node.astype(np.uint32) * np.uint32(0x9E3779B1)
-        rows = ((seen >> np.uint64(32)).astype(np.uint32)[:, None] ^ mark) * np.uint32(0x85EBCA6B)
-        rows = (rows >> np.uint32(33 - len(self.learned).bit_length())).astype(np.int64)
-        return self.counted[node] + self.learned[rows].sum(axis=0), (inner >> (self.splits - 1 - level) & 1).astype(bool), rows
+        mark = node.view(np.uint32) * np.uint32(0x9E3779B1)
+        odds, used = self.counted[node], []
+        for own, learned in zip((seen >> np.uint64(32)).astype(np.uint32), self.learned.reshape(len(seen), -1), strict=True):
+            rows = own ^ mark
+            rows *= np.uint32(0x85EBCA6B)
+            rows >>= np.uint32(33 - len(learned).bit_length())
+            used.append(rows.astype(np.int64))
+            odds += learned[used[-1]]
+        return odds, inner >> (self.splits - 1 - level) & 1, used
 
     def log_chances(self, leaf: np.ndarray, seen: np.ndarray) -> np.ndarray:
         """The natural logarithm of each leaf's chance within its class."""
         odds, upper, _ = self.paths(leaf, seen)
-        return -np.log(1 + np.exp(np.where(upper, -odds, odds))).sum(axis=0, dtype=np.float64)
+        odds *= (1 - 2 * upper).astype(np.float32)
+        return -np.log(1 + np.exp(odds, out=odds)).sum(axis=0, dtype=np.float64)
 
     def add_slopes(self, leaf: np.ndarray, seen: np.ndarray, sums: np.ndarray) -> None:
         """Add to ``sums`` the derivatives of the log chances by ``learned`` and,
         if it has a second row, the negated second derivatives."""
-        odds, upper, rows = self.paths(leaf, seen)
+        odds, upper, used = self.paths(leaf, seen)
         chance = 1 / (1 + np.exp(-odds))
-        for total, slope in zip(sums, (upper - chance, chance * (1 - chance)), strict=False):
-            for own in rows:
-                np.add.at(total, own.ravel(), slope.ravel())
+        for total, slope in zip(sums, (upper.astype(np.float32) - chance, chance * (1 - chance)), strict=False):
+            for part, rows in zip(total.reshape(len(used), -1), used, strict=True):
+                np.add.at(part, rows.ravel(), slope.ravel())
 
     def step(self, slopes: np.ndarray, bends: np.ndarray) -> WordModel:
         """The model after a damped Newton step."""
@@ -129,11 +137,12 @@ def details_key(piece: int) -> int:
 
 def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The softmax over classes for the tokens with these feature rows."""
-    total = weights[rows[0]]
+    total = weights.take(rows[0], axis=0)
     for own in rows[1:]:
-        total += weights[own]
-    np.exp(total - total.max(axis=1, keepdims=True), out=total)
-    return total / total.sum(axis=1, keepdims=True)
+        total += weights.take(own, axis=0)
+    np.exp(np.clip(total, -80, 80, out=total), out=total)  # stays within single precision
+    total /= (total @ np.ones(total.shape[1], total.dtype))[:, None]
+    return total
 
 
 def learn(weights: np.ndarray, tokens: Tokens, seen: np.ndarray, rate: float) -> None:
@@ -144,15 +153,18 @@ def learn(weights: np.ndarray, tokens: Tokens, seen: np.ndarray, rate: float) ->
     rows = features(seen, len(weights))
     if not weights.any():
         weights[0] = np.log(np.bincount(tokens.classes, minlength=weights.shape[1]) + 1.0)
+    # Two neighbouring weights are changed at once, as the halves of a complex number.
+    pair = np.float32 if weights.shape[1] % 2 else np.complex64
+    cells = weights.reshape(-1).view(pair)
+    column = np.arange(len(cells) // len(weights))
     for at in range(0, len(tokens.hashes), _STEP):
         part = rows[:, at:at + _STEP]
         error = class_chances(weights, part)
         error[np.arange(len(error)), tokens.classes[at:at + _STEP]] -= 1
-        for own in part:
-            order = np.argsort(own.astype(np.uint16) if len(weights) <= 65536 else own, kind="stable")
-            first = np.flatnonzero(np.diff(own[order], prepend=-1))
-            uses = np.diff(first, append=len(order))[:, None]
-            weights[own[order[first]]] -= rate * np.add.reduceat(error[order], first) / (uses + 10)
+        weights[0] -= rate * error.sum(axis=0) / (len(error) + 10)
+        for own in part[1:]:
+            size = (rate / (np.bincount(own)[own] + 10)).astype(np.float32)
+            np.subtract.at(cells, (own[:, None] * len(column) + column).ravel(), (error * size[:, None]).ravel().view(pair))
 
 
 def add_up(docs: DataFrame, work: Callable[[Iterator[pa.Array]], tuple[int, np.ndarray]], strips: int = 16) -> tuple[int, np.ndarray | None]:
@@ -271,7 +283,7 @@ def score_documents(docs: DataFrame, rows: int = 1 << 13, classes: int = 32, rou
                 own = np.repeat(np.arange(len(found), dtype=np.uint32), [len(x) for x in found])
                 found, uses = np.concatenate(found), np.concatenate(uses).astype(np.uint32)
                 part = ((mix(leaf[found].astype(np.uint64)) >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                order = np.argsort(part.astype(np.uint32), kind="stable")
+                order = np.argsort(part.astype(np.uint16 if parts <= 1 << 16 else np.uint32), kind="stable")
                 found, uses, own, part = found[order], uses[order], own[order], part[order]
                 piece = batch.column("row")[0].as_py()
                 edges = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1, append=-1))
