@@ -1,5 +1,7 @@
 """Merging batches of sales gives the same table as cleaning them all at once."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
@@ -127,3 +129,26 @@ def test_changes_applied_in_turn_give_the_cleaned_table(spark, odd_dir):
             del table[row.unique_id]
     want = clean(load(spark, odd_dir, "housing")).select(feed.columns[2:])
     assert {r[0]: tuple(r) for r in want.collect()} == table
+
+
+def test_only_linked_parcels_are_compared_batch_by_batch(spark):
+    from tidewater.sources import HOUSING
+
+    def sale(uid, parcel, address, price, deed, batch):
+        day = dt.datetime(2020, 1, 5)
+        return (uid, parcel, "LAND", address, day, price, deed, "No", None, None, 1.0, None, 1.0, 1.0, 2.0, 1990, 3, 2, 1, batch)
+
+    known = [sale(1, "plain", "1 ELM ST, A", 5.0, "d1", None), sale(2, "lacking", None, 5.0, "d2", None),
+             sale(3, "other", None, 5.0, "d3", None), sale(9, "copies", "9 ELM ST, A", 5.0, "d9", None)]
+    new = [sale(4, "plain", "1 ELM ST, A", 6.0, "d4", 0), sale(5, "lacking", "2 ELM ST, A", 6.0, "d5", 1),
+           sale(6, "copies", "9 ELM ST, A", 5.0, "d9", 2), sale(8, None, None, float("nan"), "d8", 0), sale(7, None, None, float("nan"), "d8", 1),
+           sale(None, "plain", "1 ELM ST, A", 7.0, "d6", 1), sale(10, "late", "3 ELM ST, A", 7.0, "d7", None)]
+    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HOUSING)
+    known = spark.createDataFrame([r[:-1] for r in known], names)
+    new = spark.createDataFrame(new, f"{names}, batch_seq long")
+    moments = {tuple(r) for r in inc.linked_moments(new.where("batch_seq IS NOT NULL"), known).collect()}
+    assert moments == {("lacking", -1), ("lacking", 1), ("copies", -1), ("copies", 2), (None, -1), (None, 0), (None, 1)}
+    changes = {(r.batch_seq, r.change, r.unique_id, r.PropertySplitAddress) for r in inc.row_changes(new, known).collect()}
+    assert changes == {(0, "insert", 4, "1 ELM ST"), (1, "insert", 5, "2 ELM ST"), (1, "update", 2, "2 ELM ST"),
+                       (2, "insert", 6, "9 ELM ST"), (2, "delete", 9, "9 ELM ST"),
+                       (0, "insert", 8, None), (1, "insert", 7, None), (1, "delete", 8, None)}

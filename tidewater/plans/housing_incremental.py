housing_incremental_clean: compare only linked parcels batch by batch

Symptom: merging batches into the cleaned sales table shuffled 408 MB for a housing table of 10 MB, and read 461 MB back.
Evidence: every parcel was cleaned anew as it stood after each batch, and all these copies of its whole rows were shuffled three times, though most sales can't change how another one is cleaned.
Fix: a narrow aggregate first finds the parcels where a sale lacks its address or two sales may be copies. Only these are compared batch by batch; other new sales are cleaned once and inserted, and other stored sales are left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 847 s, shuffle 3.92 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 221 -> 221 MB; at 6 GB of input CPU 2452 -> 2115 s, shuffle 25.80 -> 15.72 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 7.91 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 562 -> 436 MB; with hot keys, at 1 GB of input CPU 778 -> 758 s, shuffle 4.04 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.70 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 221 MB.

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.cleaning import deduplicate
-from tidewater.plans.housing import DATE, ID, PARCEL, clean
+from tidewater.plans.housing import ADDRESS, DATE, ID, PARCEL, clean
 from tidewater.session import run_dir
 from tidewater.sources import load
 from tidewater.sources.files import Files
@@ -70,22 +70,43 @@ def _commit(spark: SparkSession, location: str, number: int, entry: dict) -> Non
     Files(spark).write_text(f"{location}/manifest/{number:010d}.json", json.dumps(entry))
 
 
+def linked_moments(new: DataFrame, known: DataFrame) -> DataFrame:
+    """When to compare the sales of linked parcels, where one sale can change how
+    another is cleaned: a sale lacks its address, or two may be copies.
+
+    One row per linked parcel of ``new`` (``_parcel``) and batch that brought it
+    sales (``_moment``, -1 for the time before).  Only the few columns that tell
+    this are shuffled.  The result starts from ``new``, so that the planner
+    expects it to be no larger than the batch."""
+    moments = new.select(F.col(PARCEL).alias("_parcel"), F.explode(F.array(F.lit(-1).cast("long"), SEQ)).alias("_moment"))
+    of_parcel = F.col(PARCEL).eqNullSafe(F.col("_parcel"))
+    keys = [PARCEL, "sale_price", "legal_reference"]
+    lacks = (F.col(ADDRESS).isNull() & F.col(PARCEL).isNotNull()).alias("lacks")
+    sales = known.select(*keys, lacks).join(moments.select("_parcel").distinct(), of_parcel, "left_semi")
+    linked = (sales.unionByName(new.select(*keys, lacks)).groupBy(*keys)
+              .agg(F.count("*").alias("sales"), F.bool_or("lacks").alias("lacks")).where("sales > 1 OR lacks"))
+    return moments.join(linked, of_parcel, "left_semi").distinct()
+
+
 def row_changes(new: DataFrame, known: DataFrame) -> DataFrame:
     """What each batch does to the cleaned table.
 
     ``new`` holds raw rows with the number of their batch (``batch_seq``),
-    ``known`` all earlier raw rows of the same parcels.  A parcel is cleaned as
-    it stood after each batch that brought it sales, all states in one pass;
-    then each row's states are compared in turn.
+    ``known`` the earlier raw rows, at least those of the same parcels.  Most
+    sales have no influence on another one: they are cleaned once and inserted.
+    A linked parcel is cleaned as it stood after each batch that brought it
+    sales, all states in one pass; then each row's states are compared in turn.
 
     Returns a row for each batch and sale that it added, changed or removed:
     ``batch_seq``, ``change`` (``insert``, ``update``, ``delete``) and the
     cleaned columns, for a delete the last ones.
     """
-    rows = known.withColumn(SEQ, F.lit(-1).cast("long")).unionByName(new)
-    moments = rows.select(F.col(PARCEL).alias("_parcel"), F.col(SEQ).alias("_moment")).distinct()
-    same = F.col(PARCEL).eqNullSafe(F.col("_parcel")) & (F.col(SEQ) <= F.col("_moment"))
-    states = rows.join(moments, same).drop("_parcel", SEQ)
+    new = new.where(F.col(SEQ).isNotNull())
+    moments = linked_moments(new, known)
+    of_parcel = F.col(PARCEL).eqNullSafe(F.col("_parcel"))
+    placed = new.join(moments, of_parcel & (F.col(SEQ) <= F.col("_moment")), "left")
+    single = clean(placed.where("_moment IS NULL").drop("_parcel", "_moment"), [SEQ]).where(F.col(ID).isNotNull())
+    states = known.join(moments, of_parcel).drop("_parcel").unionByName(placed.where("_moment IS NOT NULL").drop("_parcel", SEQ))
     cleaned = clean(states, ["_moment"])
     names = [c for c in cleaned.columns if c not in ("_moment", "slot")]
     cleaned = cleaned.select("_moment", ID, F.struct(*names).alias("_row"))
@@ -93,7 +114,8 @@ def row_changes(new: DataFrame, known: DataFrame) -> DataFrame:
     steps = states.select("_moment", ID).join(cleaned, ["_moment", ID], "left").withColumn("_before", F.lag("_row").over(turn))
     change = (F.when(F.col("_before").isNull(), "insert").when(F.col("_row").isNull(), "delete").otherwise("update"))
     steps = steps.where((F.col("_moment") >= 0) & ~F.col("_row").eqNullSafe(F.col("_before")))
-    return steps.select(F.col("_moment").alias(SEQ), change.alias("change"), F.inline(F.array(F.coalesce("_row", "_before"))))
+    compared = steps.select(F.col("_moment").alias(SEQ), change.alias("change"), F.inline(F.array(F.coalesce("_row", "_before"))))
+    return compared.unionByName(single.select(SEQ, F.lit("insert").alias("change"), *names))
 
 
 def merge_batches(spark: SparkSession, rows: DataFrame, location: str) -> None:
@@ -121,8 +143,6 @@ def merge_batches(spark: SparkSession, rows: DataFrame, location: str) -> None:
     raw = _write_raw(rows, version)
     if raw:
         new = spark.read.schema(rows.schema).parquet(f"{version}/raw")
-        parcels = new.select(F.col(PARCEL).alias("_parcel")).distinct()
-        known = known.join(parcels, F.col(PARCEL).eqNullSafe(F.col("_parcel")), "left_semi")
         row_changes(new, known).write.parquet(f"{version}/changes")
     _commit(spark, location, len(entries), {"batches": seen.batches, "version": version, "raw": raw, "compacted": False})
 
