@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,24 @@ def test_sweep_summarises_the_backtest(spark, sf001, backtest):
         assert row.total_pl == pytest.approx(path.iloc[-1]) and row.max_drawdown == pytest.approx(fall)
 
 
+def test_sweep_reads_the_quotes_once(spark, sf001):
+    plan = accounts.strategy_parameter_sweep(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "FileScan" in plan and not re.search(r"FileScan parquet \[[^]]*\bbid#", plan)
+
+
+def test_longer_bars_equal_bars_of_the_quotes(spark):
+    at = lambda minute: dt.datetime(2025, 3, 10, 9, minute)
+    ticks = spark.createDataFrame(
+        [(3, "A", at(7), 1.0, 2.0), (2, "A", at(7), 3.0, 4.0), (1, "A", at(1), None, 2.0), (4, "A", at(59), 5.0, 6.0), (5, "A", at(59), 7.0, None),
+         (6, "B", None, 1.0, 2.0), (7, "B", at(15), 1.0, 2.0), (8, None, at(14), 1.0, 2.0), (9, None, at(14), float("nan"), 2.0)],
+        "tick_id long, instrument string, ts timestamp, bid double, ask double")
+    five = accounts.quotes_per_bar(ticks, dt.timedelta(minutes=5))
+    for n in (5, 15, 60):
+        every = dt.timedelta(minutes=n)
+        got, want = (sorted(map(str, df.collect())) for df in (accounts.longer_bars(five, every), accounts.quotes_per_bar(ticks, every)))
+        assert got == want
+
+
 def test_profit_belongs_to_the_position_before_the_fill(spark, sf001, orders):
     fills = pd.read_parquet(f"{sf001}/fills.parquet")
     want = {}

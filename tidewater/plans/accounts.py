strategy_parameter_sweep: read the quotes once for all bar lengths

Symptom: backtesting three bar lengths read 33.1 million rows from 4.5 million quotes and 0.5 million candles.
Evidence: the plan reduced the quotes to bars anew for each bar length, and again where trades look up their prices, each time sorting them all.
Fix: the quotes are reduced once, to five-minute bars for the given lengths, and stored. Longer bars are put together from these, since first and last quotes combine exactly. One more scan, of the instrument names only, stays, and so do the three of the candles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 401 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 0.75 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1964 -> 825 s, shuffle 0.30 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 19.16 -> 4.45 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 530 -> 373 s, shuffle 0.05 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 0.75 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,6 +7,7 @@ so a window holds an instrument's bars, not its ticks.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,8 @@ from tidewater.operators.indicators import IndicatorSpec, with_indicators
 from tidewater.operators.scan import blocked_running
 from tidewater.plans import trading
 from tidewater.plans.trading import BY, EVERY, UNITS
-from tidewater.sources import load
+from tidewater.session import run_dir
+from tidewater.sources import load, write_table
 
 SPEC = IndicatorSpec(ema_lengths=(5, 10, 20), rsi_length=14, macd=None)
 SWEEP_MINUTES = (5, 15, 60)
@@ -46,6 +48,13 @@ def quotes_per_bar(ticks: DataFrame, every: dt.timedelta = EVERY) -> DataFrame:
     return _two_sided(ticks).groupBy(*BY, start).agg(F.min(quote).alias("first"), F.max(quote).alias("last"))
 
 
+def longer_bars(per_bar: DataFrame, every: dt.timedelta) -> DataFrame:
+    """:func:`quotes_per_bar` for bars that are a whole number of the bars in
+    ``per_bar`` long, without another look at the quotes."""
+    start = F.timestamp_micros(bucket_start_micros("bar_start", every)).alias("bar_start")
+    return per_bar.groupBy(*BY, start).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def trades(orders: DataFrame, quotes: DataFrame, by: Sequence[str], quote_by: Sequence[str],
            units: int = UNITS) -> DataFrame:
     """Execute ``orders`` (with their close-outs) and pair them into trades.
@@ -97,12 +106,17 @@ def strategy_parameter_sweep(spark: SparkSession, folder: str, minutes: Sequence
                              lengths: Sequence[tuple[int, int, int]] = SWEEP_LENGTHS) -> DataFrame:
     """Backtest every bar length with every set of average lengths: trades,
     winners, total profit or loss and the furthest fall from an earlier high,
-    per instrument.  All averages of a bar length come from one pass."""
+    per instrument.  All averages of a bar length come from one pass.
+
+    The quotes are reduced once, to the longest bars that make up every bar
+    length, and stored; each bar length is put together from those."""
     candles, ticks = load(spark, folder, "candles"), load(spark, folder, "ticks")
+    shared = dt.timedelta(minutes=math.gcd(*minutes))
+    reduced = write_table(quotes_per_bar(ticks, shared), run_dir(spark, "strategy_parameter_sweep"))
     series, quotes = None, None
     for n in minutes:
         every = dt.timedelta(minutes=n)
-        per_bar = quotes_per_bar(ticks, every)
+        per_bar = longer_bars(reduced, every)
         real = per_bar.select(*BY, (F.col("bar_start") + F.make_dt_interval(mins=F.lit(n))).alias("bar_end"),
                               ((F.col("last.ask") + F.col("last.bid")) / 2).alias("close"))
         live = B.fill_gaps(real, BY, every, drop_last=True, decision="is_decision")
