@@ -1,6 +1,7 @@
 """Merging batches of sales gives the same table as cleaning them all at once."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from tests.compare import assert_same, spark_rows
 from tidewater.plans.housing import clean
 from tidewater.plans import housing_incremental as inc
 from tidewater.plans.housing_incremental import committed_batches, merge_batch, read_cleaned
-from tidewater.sources import load
+from tidewater.sources import HOUSING, load
 
 
 def test_batches_in_any_split_equal_full_clean(spark, odd_dir, tmp_path):
@@ -25,7 +26,6 @@ def test_batches_in_any_split_equal_full_clean(spark, odd_dir, tmp_path):
 
 def test_later_batch_fills_and_replaces_survivor(spark, tmp_path):
     from tests.test_cleaning import ROWS
-    from tidewater.sources import HOUSING
 
     rows = [(uid, parcel, "LAND", prop, date, price, legal, flag, "OWNER", owner, 1.0,
              "GENERAL", 1.0, 1.0, 2.0, 1990, 3, 2, 1)
@@ -131,24 +131,36 @@ def test_changes_applied_in_turn_give_the_cleaned_table(spark, odd_dir):
     assert {r[0]: tuple(r) for r in want.collect()} == table
 
 
-def test_only_linked_parcels_are_compared_batch_by_batch(spark):
-    from tidewater.sources import HOUSING
+SALES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HOUSING) + ", batch_seq long"
+
+
+def sale(uid, parcel, address, price, deed, batch):
+    day = dt.datetime(2020, 1, 5)
+    return (uid, parcel, "LAND", address, day, price, deed, "No", None, None, 1.0, None, 1.0, 1.0, 2.0, 1990, 3, 2, 1, batch)
 
-    def sale(uid, parcel, address, price, deed, batch):
-        day = dt.datetime(2020, 1, 5)
-        return (uid, parcel, "LAND", address, day, price, deed, "No", None, None, 1.0, None, 1.0, 1.0, 2.0, 1990, 3, 2, 1, batch)
 
+def test_only_linked_parcels_are_compared_batch_by_batch(spark):
     known = [sale(1, "plain", "1 ELM ST, A", 5.0, "d1", None), sale(2, "lacking", None, 5.0, "d2", None),
              sale(3, "other", None, 5.0, "d3", None), sale(9, "copies", "9 ELM ST, A", 5.0, "d9", None)]
     new = [sale(4, "plain", "1 ELM ST, A", 6.0, "d4", 0), sale(5, "lacking", "2 ELM ST, A", 6.0, "d5", 1),
            sale(6, "copies", "9 ELM ST, A", 5.0, "d9", 2), sale(8, None, None, float("nan"), "d8", 0), sale(7, None, None, float("nan"), "d8", 1),
            sale(None, "plain", "1 ELM ST, A", 7.0, "d6", 1), sale(10, "late", "3 ELM ST, A", 7.0, "d7", None)]
-    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HOUSING)
-    known = spark.createDataFrame([r[:-1] for r in known], names)
-    new = spark.createDataFrame(new, f"{names}, batch_seq long")
+    known, new = spark.createDataFrame(known, SALES).drop("batch_seq"), spark.createDataFrame(new, SALES)
     moments = {tuple(r) for r in inc.linked_moments(new.where("batch_seq IS NOT NULL"), known).collect()}
     assert moments == {("lacking", -1), ("lacking", 1), ("copies", -1), ("copies", 2), (None, -1), (None, 0), (None, 1)}
     changes = {(r.batch_seq, r.change, r.unique_id, r.PropertySplitAddress) for r in inc.row_changes(new, known).collect()}
     assert changes == {(0, "insert", 4, "1 ELM ST"), (1, "insert", 5, "2 ELM ST"), (1, "update", 2, "2 ELM ST"),
                        (2, "insert", 6, "9 ELM ST"), (2, "delete", 9, "9 ELM ST"),
                        (0, "insert", 8, None), (1, "insert", 7, None), (1, "delete", 8, None)}
+
+
+def test_a_removed_sale_can_come_back(spark):
+    rows = [sale(1, "p", None, 5.0, "d", 0), sale(10, "p", "B ST, X", 9.0, "e", 0), sale(2, "p", "B ST, X", 5.0, "d", 1),
+            sale(11, "p", "A ST, X", 9.0, "f", 2), sale(0, "p", "A ST, X", 5.0, "d", 3), sale(12, "p", "0 ST, X", 9.0, "g", 4)]
+    new = spark.createDataFrame(rows, SALES)
+    found = inc.row_changes(new, new.drop("batch_seq").limit(0))
+    assert sorted((r.batch_seq, r.change, r.unique_id, r.PropertySplitAddress) for r in found.collect()) == [
+        (0, "insert", 1, "B ST"), (0, "insert", 10, "B ST"), (2, "insert", 2, "B ST"), (2, "insert", 11, "A ST"), (2, "update", 1, "A ST"),
+        (3, "delete", 1, "A ST"), (3, "insert", 0, "A ST"), (4, "insert", 1, "0 ST"), (4, "insert", 12, "0 ST")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not re.search("Join .*unique_id", plan)  # states are compared without joining them to themselves

housing_change_feed: find removed sales without joining all states

Symptom: telling what each month's sales changed shuffled 364 MB for a housing table of 10 MB, and read 402 MB back.
Evidence: to notice that a sale had gone, every state of every sale was joined to its cleaned row, which shuffled the whole rows once more before they were compared.
Fix: each state now knows the next batch of its parcel, so a sale that is missing there was removed. The comparison itself shows this, and the join is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 622 -> 546 s, shuffle 4.05 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.65 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 369 -> 185 MB; at 6 GB of input CPU 2114 -> 1504 s, shuffle 24.56 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 4.02 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 405 MB; with hot keys, at 1 GB of input CPU 759 -> 638 s, shuffle 7.59 -> 4.05 GB, spill 0.12 -> 0.00 GB, read 0.62 -> 0.66 GB, longest task 78 -> 62 s, peak JVM execution memory of a task 3574 -> 3641 MB.

@@ -102,19 +102,24 @@ def row_changes(new: DataFrame, known: DataFrame) -> DataFrame:
     cleaned columns, for a delete the last ones.
     """
     new = new.where(F.col(SEQ).isNotNull())
-    moments = linked_moments(new, known)
+    moments = linked_moments(new, known).withColumn("_next", F.lead("_moment").over(Window.partitionBy("_parcel").orderBy("_moment")))
     of_parcel = F.col(PARCEL).eqNullSafe(F.col("_parcel"))
     placed = new.join(moments, of_parcel & (F.col(SEQ) <= F.col("_moment")), "left")
-    single = clean(placed.where("_moment IS NULL").drop("_parcel", "_moment"), [SEQ]).where(F.col(ID).isNotNull())
+    single = clean(placed.where("_moment IS NULL").drop(*moments.columns), [SEQ]).where(F.col(ID).isNotNull())
     states = known.join(moments, of_parcel).drop("_parcel").unionByName(placed.where("_moment IS NOT NULL").drop("_parcel", SEQ))
-    cleaned = clean(states, ["_moment"])
-    names = [c for c in cleaned.columns if c not in ("_moment", "slot")]
-    cleaned = cleaned.select("_moment", ID, F.struct(*names).alias("_row"))
+    cleaned = clean(states, ["_moment"]).where(F.col(ID).isNotNull())
+    names = [c for c in cleaned.columns if c not in ("_moment", "_next", "slot")]
+    cleaned = cleaned.select("_moment", "_next", ID, F.struct(*names).alias("_row"))
     turn = Window.partitionBy(ID).orderBy("_moment")
-    steps = states.select("_moment", ID).join(cleaned, ["_moment", ID], "left").withColumn("_before", F.lag("_row").over(turn))
-    change = (F.when(F.col("_before").isNull(), "insert").when(F.col("_row").isNull(), "delete").otherwise("update"))
-    steps = steps.where((F.col("_moment") >= 0) & ~F.col("_row").eqNullSafe(F.col("_before")))
-    compared = steps.select(F.col("_moment").alias(SEQ), change.alias("change"), F.inline(F.array(F.coalesce("_row", "_before"))))
+    # A row that isn't there at its parcel's next moment was removed then.
+    before = F.when(F.lag("_next").over(turn) == F.col("_moment"), F.lag("_row").over(turn))
+    removed = ~F.lead("_moment").over(turn).eqNullSafe(F.col("_next"))
+    steps = cleaned.withColumns({"_before": before, "_removed": removed})
+    change = F.when((F.col("_moment") >= 0) & ~F.col("_row").eqNullSafe(F.col("_before")),
+                    F.when(F.col("_before").isNull(), "insert").otherwise("update"))
+    events = F.array(F.struct(F.col("_moment").alias(SEQ), change.alias("change")),
+                     F.struct(F.col("_next").alias(SEQ), F.when(F.col("_removed"), "delete").alias("change")))
+    compared = steps.select("_row", F.inline(events)).where("change IS NOT NULL").select(SEQ, "change", "_row.*")
     return compared.unionByName(single.select(SEQ, F.lit("insert").alias("change"), *names))
 
 
